@@ -25,7 +25,7 @@ from garoa.workspace import new_folder
 def raw_snapshot_preview(spark: SparkSession, data_dir: str, rows: int = 10, out: str | None = None) -> DataFrame:
     """Store all raw daily rows as the table ``raw.clima_diario_snapshot`` and show a few, with its size."""
     table = Table(spark, f"{out or new_folder(spark, 'snapshot')}/clima_diario_snapshot")
-    snapshot = table.replace(Dataset(spark, data_dir).raw(DAILY))
+    snapshot = table.store(Dataset(spark, data_dir).raw(DAILY))
     catalog.register(table, "raw.clima_diario_snapshot", snapshot.schema, "Copy of the raw daily rows", "raw")
     return snapshot.limit(rows).withColumn("snapshot_rows", F.lit(snapshot.count()).cast("long"))
 
@@ -42,7 +42,7 @@ def raw_drift_union(spark: SparkSession, data_dir: str, out: str | None = None)
     """Store the standard and the drifted daily rows under one schema that keeps the added columns."""
     data = Dataset(spark, data_dir)
     rows = union_layouts({"standard": data.raw(DAILY), "drifted": data.drifted_daily()}, DAILY.raw_schema)
-    return Table(spark, f"{out or new_folder(spark, 'drift')}/all_layouts", ("data_referencia",)).replace(rows)
+    return Table(spark, f"{out or new_folder(spark, 'drift')}/all_layouts", ("data_referencia",)).store(rows)
 
 
 def location_list_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -79,7 +79,7 @@ def hourly_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_version_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each revision of a daily observation with its period of validity."""
     history = versions.version_history(Dataset(spark, data_dir).typed_daily())
-    return Table(spark, f"{out or new_folder(spark, 'versions')}/daily_versions").replace(history)
+    return Table(spark, f"{out or new_folder(spark, 'versions')}/daily_versions").store(history)
 
 
 def restate_late_months(

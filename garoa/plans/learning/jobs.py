@@ -70,4 +70,4 @@ def forecast_bias_correction(spark: SparkSession, data_dir: str, test_from: date
 
 def _report(scores: DataFrame, name: str, out: str | None) -> None:
     table = Table(scores.sparkSession, f"{out or new_folder(scores.sparkSession, 'model')}/{name}")
-    log.info("%s: %s", table.path, table.replace(scores).first().asDict())
+    log.info("%s: %s", table.path, table.store(scores).first().asDict())

@@ -22,7 +22,7 @@ def daily_quarantine(spark: SparkSession, data_dir: str, out: str | None = None)
     _, quarantined = side_by_side(
         spark,
         lambda: Table(spark, f"{folder}/accepted").replace(tested.where(is_sound).drop("broken_rules")),
-        lambda: Table(spark, f"{folder}/quarantine").replace(tested.where(~is_sound)),
+        lambda: Table(spark, f"{folder}/quarantine").store(tested.where(~is_sound)),
     )
     return quarantined
 

@@ -1,8 +1,11 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Spark settings that suit these jobs. The library works in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,15 +13,54 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_lock = threading.Lock()
+_users: Counter[SparkSession] = Counter()
+_applied: dict[SparkSession, list[str]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("garoa").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def table_settings(spark: SparkSession) -> Iterator[None]:
+    """Defaults for tables with a folder per day, in force while any thread is inside this block.
+
+    Whatever the session sets itself is respected, and the session is left as it was found.
+    """
+    with _lock:
+        if not _users[spark]:
+            unset = {key: value for key, value in _table_defaults(spark).items() if spark.conf.get(key, None) is None}
+            for key, value in unset.items():
+                spark.conf.set(key, value)
+            _applied[spark] = list(unset)
+        _users[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _users[spark] -= 1
+            if not _users[spark]:
+                del _users[spark]
+                for key in _applied.pop(spark):
+                    spark.conf.unset(key)
+
+
+def _table_defaults(spark: SparkSession) -> dict[str, str]:
+    return {
+        # Spark would list every folder in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # Few bytes can still be many files; merged into one task, they would be created one by one.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # The default, INT96, has no statistics to skip row groups by.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }

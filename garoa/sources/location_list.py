@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from garoa.operators.locations import merge_list, parse_list
 from garoa.operators.skew import with_position
-from garoa.schemas import LOCATIONS
+from garoa.schemas import LIST_LINES, LOCATIONS, STRING, struct_of
 from garoa.sources.tables import Table
 from garoa.workspace import materialize
 
+REJECTED_LINES = struct_of(LIST_LINES, reject_reason=STRING)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line_no`` and ``line`` of a text file, or of a folder's files in name order. It must exist."""
@@ -29,12 +31,22 @@ class LocationStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = Table(spark, f"{root}/locations/current")
-        self.rejected_lines = Table(spark, f"{root}/locations/rejected_lines")
+        self._rejected = Table(spark, f"{root}/locations/rejected_lines")
+
+    def read(self) -> DataFrame:
+        """The locations. Without a stored list this is an error, lest a collector run for nobody."""
+        if not self.table.exists():
+            raise FileNotFoundError(f"no location list has been stored at {self.table.path}")
+        return self.table.read(LOCATIONS)
+
+    def rejected(self) -> DataFrame:
+        """The lines that were set aside when the last list was read."""
+        return self._rejected.read(REJECTED_LINES)
 
     def validate(self, lines: DataFrame) -> DataFrame:
         """Parse a list and store its rejected lines with their text and reason."""
         parsed = materialize(parse_list(lines))
-        self.rejected_lines.replace(parsed.dropna(subset="reject_reason").select("line_no", "line", "reject_reason"))
+        self._rejected.replace(parsed.dropna(subset="reject_reason")[REJECTED_LINES.names])
         return parsed.drop("line")
 
     def upsert(self, lines: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from garoa.session import table_settings
 from garoa.sources import files
 from garoa.workspace import materialize
 
@@ -28,35 +29,30 @@ class Table:
         """Whether anything was ever written."""
         return files.exists(self.spark, self.path)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """All rows. With a schema, columns come in its order and an unwritten table is empty."""
-        if schema is None:
-            return self.spark.read.parquet(self.path)
-        if not self.exists():
-            return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+    def read(self, schema: StructType) -> DataFrame:
+        """All rows, with the columns of ``schema`` in its order. An unwritten table is empty."""
+        return self._load([self.path], schema)
 
     def read_partitions(self, partitions: Iterable[Partition], schema: StructType) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
-        folders = [self.folder_of(partition) for partition in partitions]
-        folders = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not folders:
-            return empty(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return self._load([self.folder_of(partition) for partition in partitions], schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._writer(rows).mode("append").save(self.path)
+        self._save(rows, "append")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._save(rows, "overwrite", partitionOverwriteMode="static")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        self.replace(rows)
         return self.read(rows.schema)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows and leave the others alone."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def restate(self, partitions: Iterable[Partition], rows: DataFrame) -> None:
         """Make ``partitions`` hold exactly ``rows``: those left without rows are emptied."""
@@ -79,11 +75,19 @@ class Table:
         values = [NULL_PARTITION if value is None else value for value in partition]
         return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        if not present:
+            return empty(self.spark, schema)
+        with table_settings(self.spark):
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)[schema.names]
+
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         if self.partition_by:
             # Unlike repartition, a rebalance both merges small partitions and splits a flooded one.
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.format("parquet").option("compression", "snappy").partitionBy(*self.partition_by)
+        with table_settings(rows.sparkSession):
+            rows.write.save(self.path, "parquet", mode, list(self.partition_by), compression="snappy", **options)
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:

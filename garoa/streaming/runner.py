@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from garoa.session import table_settings
 from garoa.sources.drift import decode_mixed_files
 from garoa.sources.tables import Table
 
+_WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, mixed_layouts: bool = False) -> DataFrame:
     """The rows of each ``*.parquet`` file that appears anywhere under ``path``, once.
@@ -17,23 +20,25 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, mixed_layou
     which is slower; it can be switched on or off between runs without losing the stream's position.
     """
     reader = _reader(spark).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
-    if mixed_layouts:
-        files = reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-        return decode_mixed_files(files.load(_as_pattern(path)), schema)
-    return reader.schema(schema).parquet(_as_pattern(path))
+    with table_settings(spark):
+        if mixed_layouts:
+            return decode_mixed_files(reader.load(_as_pattern(path), "binaryFile", _WHOLE_FILES), schema)
+        return reader.schema(schema).parquet(_as_pattern(path))
 
 
 def stream_table(table: Table, schema: StructType) -> DataFrame:
     """The rows that are appended to a table."""
     # Spark moves partition columns to the end once it sees them, which may be after the stream has started.
     stored = StructType(sorted(schema, key=lambda field: field.name in table.partition_by))
-    return _reader(table.spark).schema(stored).parquet(table.path).select(*schema.names)
+    with table_settings(table.spark):
+        return _reader(table.spark).schema(stored).parquet(table.path).select(*schema.names)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream that stops when it has caught up or, given an ``interval``, keeps polling."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with table_settings(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:
