@@ -65,14 +65,13 @@ def parse_integer(text: Column, kind: str) -> Column:
 
 def shortest_text(number: Column) -> Column:
     """The shortest text that reads back as the same double: ``25.0``, ``1.0E-4``, ``NaN``."""
-    plain = number.cast("string")
-    return F.when(F.octet_length(plain) > 17, let(number, _without_surplus_digits)).otherwise(plain)
+    has_exponent = (number != 0) & ((F.abs(number) < 1e-3) | (F.abs(number) >= 1e7))
+    return F.when(has_exponent, let(number, _without_surplus_digits)).otherwise(number.cast("string"))
 
 
 def _without_surplus_digits(number: Column) -> Column:
     """Before version 19, Java prints a few doubles too long, such as 2.0E23 as 1.9999999999999998E23."""
-    plain = number.cast("string")
-    shorter = [F.format_string(f"%.{decimals}E", number) for decimals in (14, 15, 16)]
+    shorter = [F.format_string(f"%.{decimals}e", number) for decimals in (14, 15, 16)]
     exact = F.coalesce(*[F.when(text.try_cast("double") == number, text) for text in shorter])
-    tidy = F.regexp_replace(exact, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
-    return F.when(plain.contains("E"), F.coalesce(tidy, plain)).otherwise(plain)
+    tidy = F.regexp_replace(exact, r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
+    return F.coalesce(tidy, number.cast("string"))

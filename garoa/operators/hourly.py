@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from garoa.functions import weather
 from garoa.functions.clock import calendar_parts, hour_at, hour_number
-from garoa.operators.runs import explode_steps, with_run
+from garoa.operators.runs import PLACE_SERIES, by_place, explode_steps, with_run
 from garoa.schemas import MONTH, PLACE
 
 
@@ -49,9 +49,9 @@ def day_period_profile(hourly: DataFrame) -> DataFrame:
 
 def stuck_temperature_runs(hourly: DataFrame, min_hours: int = 6) -> DataFrame:
     """Stretches of at least ``min_hours`` consecutive hours with one temperature: a frozen source."""
-    series = (*PLACE, "temperatura_c")
+    series = (*PLACE_SERIES, "temperatura_c")
     return (
-        with_run(hourly.dropna(subset="temperatura_c"), series, hour_number("data_hora"))
+        with_run(by_place(hourly.dropna(subset="temperatura_c")), series, hour_number("data_hora"))
         .groupBy(*series, "run")
         .agg(
             F.min("data_hora").alias("first_hour"),

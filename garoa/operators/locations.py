@@ -30,7 +30,7 @@ def parse_list(lines: DataFrame) -> DataFrame:
     Every other line keeps its ``line_no`` and ``line``. It gets either the five location columns or a
     ``reject_reason``: field_count, bad_code or bad_coordinates.
     """
-    text = F.regexp_replace("line", r"\A﻿|\r\z", "")
+    text = F.regexp_replace("line", r"\A\ufeff|\r\z", "")
     entries = lines.withColumn("text", text).where((F.trim("text") != "") & (F.col("text") != HEADER))
     fields = entries.withColumns({name: _field(number) for number, name in enumerate(LOCATIONS.names, 1)})
     typed = fields.withColumns(
@@ -77,23 +77,28 @@ def merge_list(locations: DataFrame, parsed: DataFrame) -> DataFrame:
     return old.join(new, "codigo_ibge", "full").select("codigo_ibge", *merged, action.alias("merge_action"))
 
 
-def attach_codes(readings: DataFrame, locations: DataFrame, states: Mapping[str, str] = STATE_CODES) -> DataFrame:
-    """Give typed readings the ``codigo_ibge`` of the one location that fits, and say how in ``matched_by``.
+def match_places(places: DataFrame, locations: DataFrame, states: Mapping[str, str] = STATE_CODES) -> DataFrame:
+    """For each distinct typed place, the ``codigo_ibge`` of the one location that fits, and ``matched_by``.
 
     The whole place is tried first, then name and state. Several candidates leave the code null.
     """
-    listed = type_places(locations, "codigo_ibge", states)
+    listed = type_places(locations, ["codigo_ibge"], states)
     name = ("municipio", "uf")
-    matched = lookup_join(readings, _candidates(listed, PLACE, "place"), PLACE, "left")
+    matched = join_on(places.select(*PLACE).distinct(), _candidates(listed, PLACE, "place"), PLACE, "left")
     matched = lookup_join(matched, _candidates(listed.dropna(subset=name), name, "name"), name, "left")
     match = F.coalesce("place", "name")
     return matched.select(
-        *readings.columns,
+        *PLACE,
         match["code"].alias("codigo_ibge"),
         F.coalesce(match["method"], F.lit("unknown")).alias("matched_by"),
     )
 
 
+def attach_codes(hourly: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add the columns of :func:`match_places` to deduplicated readings."""
+    return lookup_join(hourly, matches, PLACE, "left", skewed=False)
+
+
 def trace_unkeyed_rows(raw_daily: DataFrame, locations: DataFrame) -> DataFrame:
     """Count raw rows without a code or a readable date by the request that would fetch them again."""
     totals = (F.sum("row_count").alias("row_count"), F.max("last_landed_at").alias("last_landed_at"))

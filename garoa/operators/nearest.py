@@ -49,7 +49,7 @@ def _spots(points: DataFrame, wanted: int) -> DataFrame:
 def _with_search_radius(spots: DataFrame, wanted: int) -> DataFrame:
     """Add a ``radius``, in Earth radii, with ``wanted`` spots inside, and the grid ``level`` to match."""
     curve = spots.withColumn("curve", geo.z_order(*map(F.col, _SPOT)))
-    stretches = materialize(curve.repartitionByRange("curve").withColumn("stretch", F.spark_partition_id()))
+    stretches = curve.repartitionByRange("curve").withColumn("stretch", F.spark_partition_id())
     nearby = Window.partitionBy("stretch").orderBy("curve").rowsBetween(-2 * wanted, 2 * wanted)
     distances = F.transform("nearby", lambda other: _distance_to(other["latitude"], other["longitude"]))
     bound_km = F.get(F.sort_array(distances), wanted - 1) + _TIE_MARGIN_KM

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from garoa.functions.parsing import finite, parse_date
+from garoa.functions.parsing import finite, once, parse_date
 from garoa.functions.states import STATE_CODES, look_up, probable_state
 from garoa.functions.weather import PLAUSIBLE_CELSIUS
 from garoa.grains import DAILY, HOURLY
@@ -46,7 +46,8 @@ def daily_rules(states: Mapping[str, str] = STATE_CODES) -> dict[str, Column]:
 
 def with_broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Add ``broken_rules``: the names of the rules that hold, joined by commas; empty for a sound row."""
-    return rows.withColumn("broken_rules", F.concat_ws(",", *[F.when(test, name) for name, test in rules.items()]))
+    broken = [F.when(test, name) for name, test in rules.items()]
+    return rows.withColumn("broken_rules", once(F.concat_ws(",", *broken)))
 
 
 def zero_fill_impact(typed: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def reconcile_grains(daily: DataFrame, hourly: DataFrame, tolerance: float = 1.0
         .when(F.greatest(*map(F.abs, differences)) > tolerance, "mismatch")
         .otherwise("agree")
     )
-    compared = lookup_join(daily, days, (*PLACE, "data")).withColumns(differences)
+    compared = _with_place_days(daily, days).withColumns(differences)
     return compared.select(*DAILY_KEY, "hour_count", *differences, verdict.alias("verdict"))
 
 
@@ -115,8 +116,8 @@ def wind_unit_check(daily: DataFrame, hourly: DataFrame) -> DataFrame:
         .agg(F.when(F.count("velocidade_vento_ms") == 24, F.max("velocidade_vento_ms")).alias("hourly_peak"))
         .where("hourly_peak > 0")
     )
-    compared = lookup_join(daily.where("vento_velocidade_max_kmh > 0"), peaks, (*PLACE, "data"))
-    ratios = materialize(compared.select("uf", (F.col("vento_velocidade_max_kmh") / F.col("hourly_peak")).alias("ratio")))
+    compared = _with_place_days(daily.where("vento_velocidade_max_kmh > 0"), peaks)
+    ratios = materialize(compared.selectExpr("uf", "vento_velocidade_max_kmh / hourly_peak AS ratio"))
     median = F.col("median")
     return exact_median(ratios, ["uf"], "ratio").select(
         "uf",
@@ -124,3 +125,10 @@ def wind_unit_check(daily: DataFrame, hourly: DataFrame) -> DataFrame:
         median.alias("median_ratio"),
         F.when(F.abs(median - 1) < F.abs(median - KMH_PER_MS), "kmh").otherwise("ms").alias("hourly_unit"),
     )
+
+
+def _with_place_days(daily: DataFrame, place_days: DataFrame) -> DataFrame:
+    """Join on place and date. Daily history is far longer than hourly, so its other dates are dropped first."""
+    place_days, day = materialize(place_days), F.unix_date("data")
+    first, last = place_days.agg(F.min(day), F.max(day)).first()
+    return lookup_join(daily.where(day.between(F.lit(first), F.lit(last))), place_days, (*PLACE, "data"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from garoa.functions.clock import hour_at, hour_number
 from garoa.functions.weather import HEAVY_RAIN_MM
-from garoa.operators.runs import with_run
+from garoa.operators.runs import PLACE_SERIES, by_place, with_run
 from garoa.schemas import PLACE
 
 ALERT_WINDOW_HOURS, ALERT_SLIDE_HOURS = 24, 6
@@ -18,9 +18,9 @@ EVENT_GAP_HOURS = 3
 
 def peak_intensity(hourly: DataFrame, durations: Sequence[int] = (1, 3, 6, 24)) -> DataFrame:
     """Each place's heaviest rainfall over each duration in clock hours, and when it first ended."""
-    by_hour = Window.partitionBy(*PLACE).orderBy("hour_no")
+    by_hour = Window.partitionBy(*PLACE_SERIES).orderBy("hour_no")
     readings = hourly.dropna(subset="precipitacao_mm").select(*PLACE, hour_number("data_hora").alias("hour_no"), "precipitacao_mm")
-    totals = readings.withColumns(
+    totals = by_place(readings).withColumns(
         {f"total_{hours}": F.sum("precipitacao_mm").over(by_hour.rangeBetween(1 - hours, 0)) for hours in durations}
     )
 
@@ -32,7 +32,8 @@ def peak_intensity(hourly: DataFrame, durations: Sequence[int] = (1, 3, 6, 24))
             hour_at(-best["earliness"]).alias("last_hour"),
         )
 
-    return totals.groupBy(*PLACE).agg(F.array(*map(peak, durations)).alias("peaks")).select(*PLACE, F.inline("peaks"))
+    peaks = totals.groupBy(*PLACE_SERIES).agg(F.array(*map(peak, durations)).alias("peaks"))
+    return peaks.select(*PLACE, F.inline("peaks"))
 
 
 def alerts(hourly: DataFrame, limit_mm: float = HEAVY_RAIN_MM) -> DataFrame:
@@ -61,10 +62,10 @@ def alerts(hourly: DataFrame, limit_mm: float = HEAVY_RAIN_MM) -> DataFrame:
 
 def events(hourly: DataFrame) -> DataFrame:
     """Each place's rain events: wet hours that follow one another by at most three hours."""
-    wet = hourly.where("precipitacao_mm > 0")
+    wet = by_place(hourly.where("precipitacao_mm > 0"))
     return (
-        with_run(wet, PLACE, hour_number("data_hora"), EVENT_GAP_HOURS)
-        .groupBy(*PLACE, "run")
+        with_run(wet, PLACE_SERIES, hour_number("data_hora"), EVENT_GAP_HOURS)
+        .groupBy(*PLACE_SERIES, "run")
         .agg(
             F.min("data_hora").alias("first_hour"),
             F.max("data_hora").alias("last_hour"),
@@ -72,7 +73,7 @@ def events(hourly: DataFrame) -> DataFrame:
             F.sum("precipitacao_mm").alias("total_mm"),
             F.max("precipitacao_mm").alias("peak_hour_mm"),
         )
-        .drop("run")
+        .drop("place_hash", "run")
     )
 
 

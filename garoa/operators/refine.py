@@ -72,9 +72,9 @@ def type_hourly(rows: DataFrame, states: Mapping[str, str] = STATE_CODES) -> Dat
     return typed.withColumns(calendar_parts("data_hora")).select(*HOURLY_COLUMNS, *TRAILING_COLUMNS)
 
 
-def type_places(rows: DataFrame, keep: str, states: Mapping[str, str] = STATE_CODES) -> DataFrame:
-    """The column ``keep`` and the place of raw rows or locations, spelled as silver spells it."""
-    return rows.withColumnsRenamed(_PUBLISHED_NAMES).select(keep, *_typed_place(states))
+def type_places(rows: DataFrame, keep: Sequence[str], states: Mapping[str, str] = STATE_CODES) -> DataFrame:
+    """The columns ``keep`` and the place of raw rows or locations, spelled as silver spells it."""
+    return rows.withColumnsRenamed(_PUBLISHED_NAMES).select(*keep, *_typed_place(states))
 
 
 def _typed_place(states: Mapping[str, str]) -> list[Column]:

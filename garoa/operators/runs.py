@@ -7,9 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from garoa.schemas import PLACE
+
+PLACE_SERIES = ("place_hash", *PLACE)
 _STEPS_PER_ARRAY = 10_000
 
 
+def by_place(rows: DataFrame) -> DataFrame:
+    """Shuffle once for all following windows and groupings over ``PLACE_SERIES``.
+
+    Spark does not reuse a partitioning on floating-point keys, so the rows go by a hash of the place.
+    """
+    return rows.withColumn("place_hash", F.xxhash64(*PLACE)).repartition("place_hash")
+
+
 def with_run(rows: DataFrame, series: Sequence[str], step: Column, max_gap: int = 1) -> DataFrame:
     """Add ``run``, which rows of a series share as long as their steps are at most ``max_gap`` apart."""
     in_order = Window.partitionBy(*series).orderBy("_step")

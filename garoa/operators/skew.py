@@ -27,18 +27,22 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join possibly skewed ``facts`` to a ``lookup`` that has few rows per key; null equals null.
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", skewed: bool = True
+) -> DataFrame:
+    """Join ``facts`` to a ``lookup`` that has few rows per key; null equals null.
 
     The lookup is computed once and measured. Up to ``spark.garoa.broadcastBytes`` it is broadcast and
-    the facts stay where they are. Beyond that both sides are shuffled, with hot keys salted.
-    ``how`` is inner, left, left_semi or left_anti.
+    the facts stay where they are. Beyond that both sides are shuffled, and hot keys are salted unless
+    the facts are known not to be ``skewed``. ``how`` is inner, left, left_semi or left_anti.
     """
     lookup = materialize(lookup)
     limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     if _measured_bytes(lookup) <= limit:
         return join_on(facts, F.broadcast(lookup), keys, how)
-    return _salted_join(facts, lookup, keys, how)
+    if skewed:
+        return _salted_join(materialize(facts), lookup, keys, how)
+    return join_on(facts, lookup.hint("merge"), keys, how)
 
 
 def _measured_bytes(rows: DataFrame) -> int:
@@ -66,14 +70,17 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     fingerprint = F.xxhash64(*keys)
     # The frequent-items pass reports at most 1 / HOT_KEY_SHARE keys and misses no hot one.
     hot_keys = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    ways = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(fingerprint.isin(hot_keys), ways).otherwise(1)
+    salts = F.when(fingerprint.isin(hot_keys), _shuffle_partitions(facts)).otherwise(1)
     # Salting by input partition separates identical rows and, unlike rand(), repeats on a task retry.
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def split_flooded(
     rows: DataFrame,
     keys: Sequence[str],
@@ -124,7 +131,9 @@ def overlapping_blocks(numbered: DataFrame, size: int, before: int = 0, after: i
     is right for the rows with ``block = home``, and every input row is among those exactly once.
     """
     first, home, last = (F.expr(f"(position + {offset}) div {size}") for offset in (-after, 0, before))
-    return numbered.withColumn("home", home).withColumn("block", F.explode(F.sequence(first, last)))
+    blocks = numbered.withColumn("home", home).withColumn("block", F.explode(F.sequence(first, last)))
+    # Repeated rows compress so well that adaptive execution would merge the blocks into one task again.
+    return blocks.repartition(_shuffle_partitions(blocks), "block")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

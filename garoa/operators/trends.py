@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa.functions.weather import mean_temperature
-from garoa.operators.skew import MAX_GROUP_ROWS, join_on, overlapping_blocks, split_flooded, with_position
-from garoa.schemas import DAILY_KEY, MONTH, PLACE, TRAILING_COLUMNS, TREND_FIGURES, TREND_MEASURES
+from garoa.operators.skew import MAX_GROUP_ROWS, lookup_join, overlapping_blocks, split_flooded, with_position
+from garoa.schemas import DAILY_KEY, PLACE, SERIES_MONTH, TRAILING_COLUMNS, TREND_FIGURES, TREND_MEASURES
 
 SHORT_FRAME, LONG_FRAME = 7, 30
 
@@ -33,19 +33,15 @@ def deduplicated_trends(daily: DataFrame) -> DataFrame:
 
 def _whole_series(rows: DataFrame, order: Sequence[str] = _TOTAL_ORDER) -> DataFrame:
     framed = _with_frames(rows, ("codigo_ibge",), order)
-    month_total = F.sum("chuva_mm").over(Window.partitionBy("codigo_ibge", *MONTH))
+    month_total = F.sum("chuva_mm").over(Window.partitionBy(*SERIES_MONTH))
     return _published(framed.withColumn("chuva_mes_total", month_total))
 
 
 def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     numbered = with_position(rows, ("codigo_ibge", *_TOTAL_ORDER))
-    blocks = overlapping_blocks(numbered, block_rows, before=LONG_FRAME - 1)
-    framed = _with_frames(blocks, ("block", "codigo_ibge"), ("position",)).where("block = home")
-
-    month = ("codigo_ibge", *MONTH)
-    parts = overlapping_blocks(numbered, block_rows).groupBy("block", *month).agg(F.sum("chuva_mm").alias("part"))
-    totals = parts.select("block", *month, F.sum("part").over(Window.partitionBy(*month)).alias("chuva_mes_total"))
-    return _published(join_on(framed, totals, ("block", *month)))
+    totals = numbered.groupBy(*SERIES_MONTH).agg(F.sum("chuva_mm").alias("chuva_mes_total"))
+    blocks = overlapping_blocks(lookup_join(numbered, totals, SERIES_MONTH), block_rows, before=LONG_FRAME - 1)
+    return _published(_with_frames(blocks, ("block", "codigo_ibge"), ("position",)).where("block = home"))
 
 
 def _with_frames(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:

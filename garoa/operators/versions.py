@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from garoa.functions.clock import calendar_parts
 from garoa.operators.latest import DAILY_PRECEDENCE, greatest_per_key, has_daily_key
-from garoa.operators.skew import MAX_GROUP_ROWS, overlapping_blocks, split_flooded, with_position
+from garoa.operators.skew import MAX_GROUP_ROWS, lookup_join, overlapping_blocks, split_flooded, with_position
 from garoa.schemas import DAILY_KEY, DAILY_VALUES, MONTH, SILVER_DAILY
 
+_LANDING = (*DAILY_KEY, "valid_from")
+
 
 def version_history(typed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Each revision of an observation with the span in which it was the newest known.
@@ -17,33 +19,35 @@ def version_history(typed: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> D
     Landings that repeat their predecessor's values start no version. An observation landed more than
     ``max_group_rows`` times is worked through in blocks, with the same result.
     """
-    rows = typed.where(has_daily_key()).select(*DAILY_KEY, F.col("ingested_at").alias("valid_from"), *DAILY_VALUES)
+    rows = typed.where(has_daily_key()).withColumnRenamed("ingested_at", "valid_from").select(*_LANDING, *DAILY_VALUES)
     return split_flooded(rows, DAILY_KEY, max_group_rows, _whole_histories, _histories_in_blocks)
 
 
 def _whole_histories(rows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*DAILY_KEY).orderBy("valid_from")
-    starts = _with_change_flag(_one_per_landing(rows), in_order).where("changed")
-    return _published(
-        starts.withColumns({"version_no": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)})
-    )
+    landings = _one_per_landing(rows.repartition(*DAILY_KEY))
+    starts = _with_change_flag(landings, in_order).where("changed")
+    validity = {"version_no": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
+    return _published(starts.withColumns(validity))
 
 
 def _histories_in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    order = (*DAILY_KEY, "valid_from")
     in_block = Window.partitionBy("block", *DAILY_KEY).orderBy("position")
-    landings = overlapping_blocks(with_position(_one_per_landing(rows), order), block_rows, before=1)
-    starts = with_position(_with_change_flag(landings, in_block).where("changed AND block = home")[rows.columns], order)
-    closed = overlapping_blocks(starts, block_rows, after=1).withColumn("valid_to", F.lead("valid_from").over(in_block))
+    landings = overlapping_blocks(with_position(_one_per_landing(rows), _LANDING), block_rows, before=1)
+    changes = _with_change_flag(landings, in_block).where("changed AND block = home")
+    starts = with_position(changes.select(*rows.columns), _LANDING)
 
-    pieces = overlapping_blocks(starts, block_rows).groupBy("block", *DAILY_KEY).agg(F.min("position").alias("first"))
-    origins = pieces.withColumn("first", F.min("first").over(Window.partitionBy(*DAILY_KEY)))
-    numbered = closed.where("block = home").join(origins, ["block", *DAILY_KEY])
-    return _published(numbered.withColumn("version_no", (F.col("position") - F.col("first") + 1).cast("int")))
+    firsts = starts.groupBy(*DAILY_KEY).agg(F.min("position").alias("first"))
+    blocks = overlapping_blocks(lookup_join(starts, firsts, DAILY_KEY), block_rows, after=1)
+    validity = {
+        "version_no": (F.col("position") - F.col("first") + 1).cast("int"),
+        "valid_to": F.lead("valid_from").over(in_block),
+    }
+    return _published(blocks.withColumns(validity).where("block = home"))
 
 
 def _one_per_landing(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, (*DAILY_KEY, "valid_from"), DAILY_VALUES)
+    return greatest_per_key(rows, _LANDING, DAILY_VALUES)
 
 
 def _with_change_flag(landings: DataFrame, in_order: WindowSpec) -> DataFrame:

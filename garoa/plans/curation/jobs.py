@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.grains import DAILY, HOURLY
-from garoa.operators import latest, locations, versions
+from garoa.operators import latest, locations, refine, versions
 from garoa.plans.defaults import FIRST_LOAD_UNTIL
-from garoa.schemas import HOURLY_COLUMNS, HOURLY_MEASURES
+from garoa.schemas import HOURLY_COLUMNS, HOURLY_MEASURES, PLACE
 from garoa.sources import catalog
 from garoa.sources.daily_store import DailyStore
 from garoa.sources.dataset import Dataset
@@ -62,8 +62,9 @@ def location_list_upsert(spark: SparkSession, data_dir: str, out: str | None = N
 def hourly_attach_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give hourly readings the location code they lack, without confusing towns that share a name."""
     data = Dataset(spark, data_dir)
-    readings = data.hourly(*HOURLY_MEASURES).select(*HOURLY_COLUMNS)
-    return locations.attach_codes(readings, data.locations(), data.state_codes)
+    places = refine.type_places(data.raw(HOURLY).select(*PLACE).distinct(), [], data.state_codes)
+    matches = locations.match_places(places, data.locations(), data.state_codes)
+    return locations.attach_codes(data.hourly(*HOURLY_MEASURES).select(*HOURLY_COLUMNS), matches)
 
 
 def daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:

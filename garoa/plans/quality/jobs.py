@@ -87,4 +87,4 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_most_relanded_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that flood a day's hourly folder through repeated landings."""
     data = Dataset(spark, data_dir)
-    return sketches.flooding_places(refine.type_places(data.raw(HOURLY), "data_referencia", data.state_codes))
+    return sketches.flooding_places(refine.type_places(data.raw(HOURLY), ["data_referencia"], data.state_codes))

@@ -2,7 +2,7 @@
 WITH points AS (
     SELECT codigo_ibge, radians(latitude) AS north, radians(longitude) AS east
     FROM municipios
-    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WHERE isfinite(latitude + longitude) AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 ),
 pairs AS (
     SELECT a.codigo_ibge, b.codigo_ibge AS neighbour_code,

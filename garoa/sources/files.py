@@ -13,10 +13,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute path with its file system's scheme."""
     system, location = _resolve(spark, path)
-    return system.exists(location) and system.getFileStatus(location).isFile()
+    return system.makeQualified(location).toString()
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -27,7 +27,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def escape(path: str) -> str:
     """``path`` with its glob characters made literal."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from garoa.session import table_settings
+from garoa.sources import files
 from garoa.sources.drift import decode_mixed_files
 from garoa.sources.tables import Table
 
@@ -22,8 +23,8 @@ def stream_files(spark: SparkSession, path: str, schema: StructType, mixed_layou
     reader = _reader(spark).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
     with table_settings(spark):
         if mixed_layouts:
-            return decode_mixed_files(reader.load(_as_pattern(path), "binaryFile", _WHOLE_FILES), schema)
-        return reader.schema(schema).parquet(_as_pattern(path))
+            return decode_mixed_files(reader.load(_awaited(spark, path), "binaryFile", _WHOLE_FILES), schema)
+        return reader.schema(schema).parquet(_awaited(spark, path))
 
 
 def stream_table(table: Table, schema: StructType) -> DataFrame:
@@ -46,7 +47,9 @@ def _reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def _as_pattern(path: str) -> str:
-    """A pattern that matches just ``path``. Unlike a plain path, it may name a file, or nothing yet."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/{{{name}}}" if parent and not parent.endswith(":/") else path
+def _awaited(spark: SparkSession, path: str) -> str:
+    """Spark refuses a path that does not exist yet, but waits for a pattern to match."""
+    if files.exists(spark, path):
+        return path
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    return f"{files.escape(parent)}/{{{files.escape(name)}}}"

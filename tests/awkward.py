@@ -42,7 +42,7 @@ MISSING = [None, nan, inf, -inf]
 LANDINGS = [datetime(2025, 10, 31, 3, tzinfo=timezone.utc) + timedelta(days=days) for days in (0, 1, 2, 3, 4, 9)]
 
 LIST_LINES = [
-    "﻿codigo_ibge;nome;nome_uf;latitude;longitude\r",
+    "\ufeffcodigo_ibge;nome;nome_uf;latitude;longitude\r",
     "1;São Brás;São Paulo;-23.50;-46.5",
     '2;"Nome; com ""aspas""";;-23.5 ; -46.5\r',
     "",
@@ -50,7 +50,7 @@ LIST_LINES = [
     "\t",
     " 20 ;Primeiro;Pará;90;-180",
     '"20";Último "citado";"";"1.5";2',
-    "﻿21;Com marca; Pará ;0;0",
+    "\ufeff21;Com marca; Pará ;0;0",
     "6;Vila Nula;;1;1",
     '22;"Aberto;Pará;1;1',
     '23;"Fecha"cedo;Pará;1;1',
