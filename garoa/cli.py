@@ -147,7 +147,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _collector(spark: SparkSession, options: argparse.Namespace) -> Collector:
     locations = LocationStore(spark, options.root).read()
-    return Collector(spark, options.root, locations, _service(spark, options), marker_per_grain=options.marker_per_grain)
+    return Collector(
+        spark, options.root, locations, _service(spark, options), marker_per_grain=options.marker_per_grain
+    )
 
 
 def _service(spark: SparkSession, options: argparse.Namespace) -> WeatherService:

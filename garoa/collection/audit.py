@@ -32,7 +32,10 @@ def payload_fields(calls: DataFrame) -> DataFrame:
         calls.where("status = 200")
         .withColumn("document", payloads.json_object(F.col("body")))
         .withColumn("units", once(payloads.units_of(F.col("document"), member)))
-        .select(*CALL_KEY, F.transform(F.map_entries(payloads.arrays_of(F.col("document"), member)), summary).alias("fields"))
+        .select(
+            *CALL_KEY,
+            F.transform(F.map_entries(payloads.arrays_of(F.col("document"), member)), summary).alias("fields"),
+        )
         .dropDuplicates(list(CALL_KEY))
         .select("grain", "endpoint", "data_referencia", F.inline("fields"))
         .dropna(subset="length")

@@ -53,12 +53,14 @@ class LiveService:
             log.append(self._fetch(still_open, logged(step), grain, ARCHIVE, step))
             if policy.fallback:
                 archive = judge_calls(logged(step).where(F.col("endpoint") == ARCHIVE), grain)
-                unserved = still_open.join(archive.where(calls_for_forecast(F.col("verdict"))), REQUEST_KEY, "left_semi")
+                unserved = still_open.join(
+                    archive.where(calls_for_forecast(F.col("verdict"))), REQUEST_KEY, "left_semi"
+                )
                 log.append(self._fetch(unserved, logged(step), grain, FORECAST, step))
             if attempt == policy.attempts[-1]:
                 break
             unsettled = settle(logged(step), grain, step, still_open).where(F.col("outcome") == EXHAUSTED)
-            still_open = materialize(unsettled.select(*still_open.columns))
+            still_open = materialize(unsettled.select(*still_open.columns).dropna(subset=["latitude", "longitude"]))
             if still_open.isEmpty():
                 break
             self.sleep(policy.wait_after(attempt))
@@ -86,4 +88,6 @@ class LiveService:
             **({"start_date": day, "end_date": day} if endpoint == ARCHIVE else {"past_days": F.lit(1)}),
         }
         start = f"{base}{'&' if '?' in base else '?'}{grain.member}={','.join(grain.arrays)}"
-        return F.concat(F.lit(start), *[F.concat(F.lit(f"&{name}="), value.cast("string")) for name, value in parameters.items()])
+        return F.concat(
+            F.lit(start), *[F.concat(F.lit(f"&{name}="), value.cast("string")) for name, value in parameters.items()]
+        )

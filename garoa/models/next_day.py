@@ -65,7 +65,9 @@ def predict_rain(daily: DataFrame, test_from: date) -> DataFrame:
         *_season(),
     ]
     usable = daily.dropna(subset="chuva_mm")
-    training, test = _examples(usable, wet.alias("teve_chuva"), _mean_before(wet, 1).alias("previous"), features, test_from)
+    training, test = _examples(
+        usable, wet.alias("teve_chuva"), _mean_before(wet, 1).alias("previous"), features, test_from
+    )
     base_rate = training.agg(F.avg("teve_chuva")).first()[0]
     test = test.withColumn("base_rate", F.lit(0.5 if base_rate is None else base_rate))
     if base_rate in (None, 0.0, 1.0):
@@ -89,7 +91,10 @@ def _examples(
     daily: DataFrame, target: Column, previous: Column, features: Sequence[Column], test_from: date
 ) -> tuple[DataFrame, DataFrame]:
     """Training and test examples: the days whose previous day is known too."""
-    examples = daily.withColumn("day_no", F.unix_date("data")).select(*DAILY_KEY, target, previous, F.array(*features).alias("features"))
+    examples = (
+        daily.withColumn("day_no", F.unix_date("data"))
+        .select(*DAILY_KEY, target, previous, F.array(*features).alias("features"))
+    )
     examples = materialize(examples.dropna(subset="previous")).withColumn("features", array_to_vector("features"))
     return examples.where(F.col("data") < test_from), examples.where(F.col("data") >= test_from)
 

@@ -50,11 +50,16 @@ def anomaly_patterns(anomalies: DataFrame, count: int = 3, tolerance: float = 1e
     loadings = _loadings(columns, days, weights, _completion(anchors, days, weights))
     shares = F.lit([float(share) for share in np.pad(explained / total, (0, count - len(explained)))])
     return loadings.select("codigo_ibge", F.posexplode("loadings").alias("index", "loading")).select(
-        (F.col("index") + 1).alias("pattern_no"), "codigo_ibge", "loading", shares[F.col("index")].alias("explained_share")
+        (F.col("index") + 1).alias("pattern_no"),
+        "codigo_ibge",
+        "loading",
+        shares[F.col("index")].alias("explained_share"),
     )
 
 
-def _leading_directions(columns: DataFrame, days: np.ndarray, count: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def _leading_directions(
+    columns: DataFrame, days: np.ndarray, count: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Weights W for which the columns of Aᵀ W are the patterns, and the sum of squares that each explains."""
     image = np.random.default_rng(0).standard_normal((len(days), min(len(days), count + _SPARE_DIRECTIONS)))
     captured = 0.0
@@ -98,7 +103,9 @@ def _completion(anchors: pa.Table, days: np.ndarray, weights: np.ndarray) -> dic
     return dict(zip(anchors["codigo_ibge"].to_pylist(), spare))
 
 
-def _loadings(columns: DataFrame, days: np.ndarray, weights: np.ndarray, completion: dict[int, np.ndarray]) -> DataFrame:
+def _loadings(
+    columns: DataFrame, days: np.ndarray, weights: np.ndarray, completion: dict[int, np.ndarray]
+) -> DataFrame:
     shared = columns.sparkSession.sparkContext.broadcast((days, weights))
     zeros = np.zeros(len(completion) - weights.shape[1])
 

@@ -30,7 +30,10 @@ def impute_weather_codes(daily: DataFrame, test_from: date, depth: int = 7) -> D
     signals = [F.col("precipitacao_total_mm"), F.col("neve_mm"), F.col("radiacao_solar_mj_m2"), F.col("temp_min_c")]
     signals += [weather.temperature_range(), F.cos(weather.season_angle(F.col("data")))]
     features = array_to_vector(F.array(*[F.coalesce(finite(signal), F.lit(_MISSING)) for signal in signals]))
-    days = materialize(daily.dropna(subset="precipitacao_total_mm")).select(*DAILY_KEY, WEATHER_CODE, features.alias("features"))
+    days = (
+        materialize(daily.dropna(subset="precipitacao_total_mm"))
+        .select(*DAILY_KEY, WEATHER_CODE, features.alias("features"))
+    )
     is_training = (F.col("data") < test_from) & F.isnotnull(WEATHER_CODE)
     training, rest = days.where(is_training), days.where(~is_training)
 
@@ -42,4 +45,6 @@ def impute_weather_codes(daily: DataFrame, test_from: date, depth: int = 7) -> D
         labelled = training.withColumn("label", F.array_position(codes, F.col(WEATHER_CODE)) - 1).where("label >= 0")
         tree = DecisionTreeClassifier(maxDepth=depth, maxBins=128, minInstancesPerNode=5, seed=0)
         scored = tree.fit(labelled).transform(rest)
-    return scored.select(*DAILY_KEY, WEATHER_CODE, F.get(codes, F.col("prediction").cast("int")).alias("predicted_code"))
+    return scored.select(
+        *DAILY_KEY, WEATHER_CODE, F.get(codes, F.col("prediction").cast("int")).alias("predicted_code")
+    )

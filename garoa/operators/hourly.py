@@ -70,7 +70,10 @@ def interpolate_temperature(hourly: DataFrame, max_span_hours: int = 6) -> DataF
     ``max_span_hours`` apart) or missing.
     """
     in_order = Window.partitionBy(*PLACE).orderBy("hour_no")
-    known = hourly.dropna(subset="temperatura_c").select(*PLACE, hour_number("data_hora").alias("hour_no"), "temperatura_c")
+    known = (
+        hourly.dropna(subset="temperatura_c")
+        .select(*PLACE, hour_number("data_hora").alias("hour_no"), "temperatura_c")
+    )
     segments = known.withColumns(
         {
             "span": F.coalesce(F.lead("hour_no").over(in_order) - F.col("hour_no"), F.lit(1)),

@@ -108,7 +108,7 @@ def trace_unkeyed_rows(raw_daily: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("data_referencia", *LOCATIONS.names)
         .agg(F.count("*").alias("row_count"), F.max("landed_at").alias("last_landed_at"))
     )
-    traced = join_on(unkeyed, _candidates(locations, ATTRIBUTES, "list"), ATTRIBUTES, "left")
+    traced = lookup_join(unkeyed, _candidates(locations, ATTRIBUTES, "list"), ATTRIBUTES, "left")
     found_by = F.when(has_code, "own_code").otherwise(F.coalesce("list.method", F.lit("unknown")))
     code = F.coalesce("codigo_ibge", "list.code")
     return traced.groupBy("data_referencia", code.alias("codigo_ibge"), found_by.alias("found_by")).agg(*totals)

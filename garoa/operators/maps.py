@@ -72,7 +72,9 @@ def heat_regions(daily: DataFrame, nearest: DataFrame, above_c: float = weather.
 
 def rain_systems(daily: DataFrame, above_mm: float = weather.HEAVY_RAIN_MM) -> DataFrame:
     """Systems of one-degree cells with heavy precipitation that touch in space and from day to day."""
-    cell_day = _cell_day(F.unix_date("data").cast("long"), *(F.floor(name) + _SIDE // 2 for name in ("latitude", "longitude")))
+    cell_day = _cell_day(
+        F.unix_date("data").cast("long"), *(F.floor(name) + _SIDE // 2 for name in ("latitude", "longitude"))
+    )
     wet = materialize(
         daily.where((F.col("precipitacao_total_mm") > above_mm) & on_globe()).select(
             cell_day.alias("node"), "data", "codigo_ibge", "precipitacao_total_mm"
@@ -80,7 +82,9 @@ def rain_systems(daily: DataFrame, above_mm: float = weather.HEAVY_RAIN_MM) -> D
     )
     cells = materialize(wet.select(F.lit(0).cast("long").alias("graph"), "node").distinct())
     forward = [step for step in (_cell_day(*move) for move in product(_STEPS, repeat=3)) if step > 0]
-    touching = cells.select("graph", F.col("node").alias("a"), F.explode(F.array(*[F.col("node") + step for step in forward])).alias("b"))
+    touching = cells.select(
+        "graph", F.col("node").alias("a"), F.explode(F.array(*[F.col("node") + step for step in forward])).alias("b")
+    )
     edges = touching.join(cells.select(F.col("node").alias("b")), "b", "left_semi")
     labels = _with_component(cells, materialize(edges)).drop("graph")
     systems = (

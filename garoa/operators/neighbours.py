@@ -40,7 +40,10 @@ def fill_missing_days(daily: DataFrame, nearest: DataFrame, measures: Sequence[s
     """Estimate each absent or null value within a location's history by inverse squared distance weighting."""
     values = materialize(daily.select(*DAILY_KEY, *measures))
     lacking = F.array_compact(F.array(*[F.when(F.isnull(name), index) for index, name in enumerate(measures)]))
-    holes = fill_calendar(values, ["codigo_ibge"], "data").where(F.array_contains(F.array(*map(F.isnull, measures)), True))
+    holes = (
+        fill_calendar(values, ["codigo_ibge"], "data")
+        .where(F.array_contains(F.array(*map(F.isnull, measures)), True))
+    )
 
     def donation(other: Column) -> Column:
         value = F.try_element_at(other["days"], F.col("data"))[F.col("measure")]

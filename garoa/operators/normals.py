@@ -55,7 +55,10 @@ def clipped_baseline(daily: DataFrame, deviations: float = 3.0) -> DataFrame:
 
         def next_state(kept: Column) -> Column:
             unchanged = F.size(kept) == F.size(state["kept"])
-            return F.when(unchanged, state.withField("settled", F.lit(True))).otherwise(_summary(kept, state["passes"] + 1))
+            return (
+                F.when(unchanged, state.withField("settled", F.lit(True)))
+                .otherwise(_summary(kept, state["passes"] + 1))
+            )
 
         return F.when(state["settled"], state).otherwise(let(inliers, next_state))
 

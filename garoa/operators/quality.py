@@ -67,7 +67,9 @@ def zero_fill_impact(typed: DataFrame) -> DataFrame:
     return months.select("uf", *MONTH, F.inline("figures"))
 
 
-def unmapped_state_names(raw_daily: DataFrame, raw_hourly: DataFrame, states: Mapping[str, str] = STATE_CODES) -> DataFrame:
+def unmapped_state_names(
+    raw_daily: DataFrame, raw_hourly: DataFrame, states: Mapping[str, str] = STATE_CODES
+) -> DataFrame:
     """The state spellings that silver turns into null, with the state that was probably meant."""
     daily, hourly = (
         rows.select(F.lit(grain.name).alias("grain"), F.col(column).alias("state_text"), "data_referencia")

@@ -19,7 +19,10 @@ EVENT_GAP_HOURS = 3
 def peak_intensity(hourly: DataFrame, durations: Sequence[int] = (1, 3, 6, 24)) -> DataFrame:
     """Each place's heaviest rainfall over each duration in clock hours, and when it first ended."""
     by_hour = Window.partitionBy(*PLACE_SERIES).orderBy("hour_no")
-    readings = hourly.dropna(subset="precipitacao_mm").select(*PLACE, hour_number("data_hora").alias("hour_no"), "precipitacao_mm")
+    readings = (
+        hourly.dropna(subset="precipitacao_mm")
+        .select(*PLACE, hour_number("data_hora").alias("hour_no"), "precipitacao_mm")
+    )
     totals = by_place(readings).withColumns(
         {f"total_{hours}": F.sum("precipitacao_mm").over(by_hour.rangeBetween(1 - hours, 0)) for hours in durations}
     )

@@ -74,7 +74,9 @@ def soil_water_balance(daily: DataFrame, capacity_mm: float = 100.0, evaporation
     gain = F.col("precipitacao_total_mm") - evaporation_mm_per_mj * F.col("radiacao_solar_mj_m2")
     months = (
         daily.where("precipitacao_total_mm >= 0 AND radiacao_solar_mj_m2 >= 0")
-        .select("codigo_ibge", F.trunc("data", "month").alias("month"), F.struct("data", gain.alias("gain")).alias("day"))
+        .select(
+            "codigo_ibge", F.trunc("data", "month").alias("month"), F.struct("data", gain.alias("gain")).alias("day")
+        )
         .repartition("codigo_ibge")
         .groupBy("codigo_ibge", "month")
         .agg(F.sort_array(F.collect_list("day")).alias("days"))
@@ -85,7 +87,9 @@ def soil_water_balance(daily: DataFrame, capacity_mm: float = 100.0, evaporation
         after(F.col("days"), full).alias("most"),
     )
     earlier = Window.partitionBy("codigo_ibge").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.aggregate("effects", full, lambda level, month: _limited(level + month["gain"], month["least"], month["most"]))
+    opening = F.aggregate(
+        "effects", full, lambda level, month: _limited(level + month["gain"], month["least"], month["most"])
+    )
     days = (
         months.withColumn("effects", F.collect_list(effect).over(earlier))
         .withColumn("opening", opening)

@@ -16,7 +16,9 @@ def hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's typical night, morning, afternoon and evening by month."""
-    return hourly.day_period_profile(Dataset(spark, data_dir).hourly("temperatura_c", "umidade_relativa", "precipitacao_mm"))
+    return hourly.day_period_profile(
+        Dataset(spark, data_dir).hourly("temperatura_c", "umidade_relativa", "precipitacao_mm")
+    )
 
 
 def stuck_temperature_runs(spark: SparkSession, data_dir: str) -> DataFrame:

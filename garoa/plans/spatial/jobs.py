@@ -15,7 +15,9 @@ def nearest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily maxima against those of nearby locations, flagging sharp disagreements."""
-    return neighbours.temperature_check(Dataset(spark, data_dir).daily("temp_max_c"), nearest_locations(spark, data_dir))
+    return neighbours.temperature_check(
+        Dataset(spark, data_dir).daily("temp_max_c"), nearest_locations(spark, data_dir)
+    )
 
 
 def neighbour_fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:

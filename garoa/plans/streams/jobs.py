@@ -66,7 +66,9 @@ def stream_grain_arrival_join(spark: SparkSession, data_dir: str, out: str | Non
 def stream_api_health(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The weather service's timeouts, throttling, errors and response time in ten-minute windows."""
     calls = Dataset(spark, data_dir).calls().select(*CALL_KEY, "requested_at", "status", "elapsed_ms")
-    return replay(ServiceHealth(spark, out or new_folder(spark, "stream")), [calls], lambda stream: stream, "requested_at")
+    return replay(
+        ServiceHealth(spark, out or new_folder(spark, "stream")), [calls], lambda stream: stream, "requested_at"
+    )
 
 
 def _replayed(kind: type[MaintainedTable], grain: Grain, data: Dataset, out: str | None) -> DataFrame:

@@ -19,11 +19,16 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Snappy Parquet files, optionally partitioned by calendar columns."""
+    """A folder of Snappy Parquet files, optionally partitioned by calendar columns.
+
+    Rows are shuffled into their partitions before a write, which gives few files and splits a flooded
+    partition over many tasks. Turn ``rebalance`` off for rows that already come partition by partition.
+    """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
+    rebalance: bool = True
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -83,8 +88,7 @@ class Table:
             return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)[schema.names]
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        if self.partition_by:
-            # Unlike repartition, a rebalance both merges small partitions and splits a flooded one.
+        if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         with table_settings(rows.sparkSession):
             rows.write.save(self.path, "parquet", mode, list(self.partition_by), compression="snappy", **options)

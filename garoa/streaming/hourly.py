@@ -37,7 +37,9 @@ class DistinctReadings(MaintainedTable):
     partitioning = struct_of(BY_DAY, batch=LONG)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(_with_day(batch.dropna(subset="data_hora").select(*HOURLY_COLUMNS).distinct(), "data_hora"))
+        readings = materialize(
+            _with_day(batch.dropna(subset="data_hora").select(*HOURLY_COLUMNS).distinct(), "data_hora")
+        )
         passed = Journal(self.spark, self.table.path, BY_DAY.names, readings.schema)
         days = [tuple(day) for day in readings.select("data").distinct().collect()]
         seen = passed.read(days).where(F.col("batch") < batch_id).select(*HOURLY_COLUMNS)

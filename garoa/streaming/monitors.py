@@ -34,7 +34,11 @@ class GrainArrivals(JournaledTable):
     together_hours = 24
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        first = batch.dropna(subset="data").groupBy(*PLACE, "data").agg(*[F.min(name).alias(name) for name in _LANDINGS])
+        first = (
+            batch.dropna(subset="data")
+            .groupBy(*PLACE, "data")
+            .agg(*[F.min(name).alias(name) for name in _LANDINGS])
+        )
         return first.withColumns(calendar_parts("data")).drop("dia")
 
     def refresh(self, journal: Journal, touched: set[Partition], batch_id: int) -> None:

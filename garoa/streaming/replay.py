@@ -41,5 +41,5 @@ def replay(
     arrivals = prepare(*[stream_files(table.spark, inbox.path, log.schema) for inbox, log in zip(inboxes, logs)])
     for wave in zip(*[in_waves(log, arrival, waves) for log in logs]):
         side_by_side(table.spark, *[partial(inbox.append, rows) for inbox, rows in zip(inboxes, wave)])
-        table.follow(arrivals).awaitTermination()
+        table.catch_up(arrivals)
     return table.read()

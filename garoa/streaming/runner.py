@@ -35,11 +35,16 @@ def stream_table(table: Table, schema: StructType) -> DataFrame:
         return _reader(table.spark).schema(stored).parquet(table.path).select(*schema.names)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Start a stream that stops when it has caught up or, given an ``interval``, keeps polling."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Run a stream until it has taken in all that was there when it started."""
     with table_settings(spark):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def keep_running(spark: SparkSession, writer: DataStreamWriter, interval: str) -> StreamingQuery:
+    """Start a stream that looks for new input every ``interval``, such as "1 minute", until stopped."""
+    with table_settings(spark):
+        return writer.trigger(processingTime=interval).start()
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:

@@ -14,6 +14,7 @@ from tests.comparison import run_sql
 from tests.rows import frame, values
 
 TEST_FROM = date(2025, 9, 1)
+PLAUSIBLE = "abs(temp_max_c) <= 60 AND abs(temp_min_c) <= 60"
 
 
 def daily_rows(data_dir, condition):
@@ -30,19 +31,21 @@ def days_after_a_known_day(rows):
 
 
 def test_seasonal_curves_are_least_squares_fits(spark, larger_sample_dir):
-    usable = daily_rows(larger_sample_dir, "abs(temp_max_c) <= 60 AND abs(temp_min_c) <= 60")
+    usable = daily_rows(larger_sample_dir, PLAUSIBLE)
     expected = {}
     for code, days in usable.groupby("codigo_ibge"):
         if len(days) >= 180:
             angle = 2 * np.pi * np.array([(day - date(1970, 1, 1)).days for day in days.data]) / 365.25
             fit, squares, *_ = np.linalg.lstsq(np.c_[np.ones(len(days)), np.cos(angle), np.sin(angle)], days.temp_media)
-            expected[code] = pytest.approx((len(days), *fit, np.hypot(*fit[1:]), np.sqrt(squares[0] / len(days))), abs=1e-8)
+            expected[code] = pytest.approx(
+                (len(days), *fit, np.hypot(*fit[1:]), np.sqrt(squares[0] / len(days))), abs=1e-8
+            )
     assert {row[0]: row[1:] for row in jobs.seasonal_curve_fit(spark, larger_sample_dir).collect()} == expected
 
 
 def test_climate_zones_are_tight_clusters(spark, larger_sample_dir):
     found = jobs.climate_zones(spark, larger_sample_dir).toPandas().set_index("codigo_ibge").sort_index()
-    usable = "abs(temp_max_c) <= 60 AND abs(temp_min_c) <= 60 AND precipitacao_total_mm >= 0 AND radiacao_solar_mj_m2 >= 0"
+    usable = f"{PLAUSIBLE} AND precipitacao_total_mm >= 0 AND radiacao_solar_mj_m2 >= 0"
     days = daily_rows(larger_sample_dir, usable).eval("spread = temp_max_c - temp_min_c").groupby("codigo_ibge")
     means = days[["temp_media", "spread", "precipitacao_total_mm", "radiacao_solar_mj_m2"]].mean()[days.size() >= 30]
     np.testing.assert_allclose(found[list(zones.FEATURES)], means)
@@ -64,9 +67,11 @@ def test_zones_for_too_few_distinct_locations(spark, temperatures, used):
 
 def test_the_temperature_model_beats_repeating_yesterday(spark, larger_sample_dir, tmp_path):
     found = jobs.next_day_temperature_model(spark, larger_sample_dir, out=str(tmp_path)).toPandas()
-    examples = days_after_a_known_day(daily_rows(larger_sample_dir, "abs(temp_max_c) <= 60 AND abs(temp_min_c) <= 60"))
+    examples = days_after_a_known_day(daily_rows(larger_sample_dir, PLAUSIBLE))
     assert keys(found) == keys(examples[examples.data >= TEST_FROM])
-    errors = [np.sqrt(np.square(found[name] - found.actual_c).mean(skipna=False)) for name in ("predicted_c", "previous_c")]
+    errors = [
+        np.sqrt(np.square(found[name] - found.actual_c).mean(skipna=False)) for name in ("predicted_c", "previous_c")
+    ]
     assert errors[0] <= 0.97 * errors[1]
     assert spark.read.parquet(str(tmp_path / "temperature_scores")).first()[1:] == pytest.approx(errors)
 
@@ -82,12 +87,17 @@ def test_the_rain_model_beats_the_base_rate(spark, larger_sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rain_scores")).first()[1:] == pytest.approx(scores)
 
 
-@pytest.mark.parametrize("predict, estimate", [(next_day.predict_maximum, "predicted_c"), (next_day.predict_rain, "probability")])
+@pytest.mark.parametrize(
+    "predict, estimate", [(next_day.predict_maximum, "predicted_c"), (next_day.predict_rain, "probability")]
+)
 def test_a_prediction_ignores_its_own_and_later_days(spark, sample_dir, predict, estimate):
     measures, day = ("temp_max_c", "temp_min_c", "chuva_mm"), date(2025, 10, 1)
     daily = Dataset(spark, sample_dir).daily(*measures)
     altered = daily.withColumns({name: F.col(name) + (F.col("data") >= day).cast("int") * 3 for name in measures})
-    before, after = (dict(values(predict(rows, TEST_FROM).where(F.col("data") == day), "codigo_ibge", estimate)) for rows in (daily, altered))
+    before, after = (
+        dict(values(predict(rows, TEST_FROM).where(F.col("data") == day), "codigo_ibge", estimate))
+        for rows in (daily, altered)
+    )
     assert before and after == pytest.approx(before)
 
 
@@ -133,11 +143,18 @@ def test_patterns_match_a_full_decomposition(spark, larger_sample_dir, as_on_a_c
 
 
 def anomalies_of(spark, matrix):
-    rows = [(code, date(2025, 1, 1) + timedelta(days=day), value) for (day, code), value in np.ndenumerate(np.array(matrix, float))]
+    rows = [
+        (code, date(2025, 1, 1) + timedelta(days=day), value)
+        for (day, code), value in np.ndenumerate(np.array(matrix, float))
+    ]
     return frame(spark, "codigo_ibge bigint, data date, anomaly_c double", rows)
 
 
-@pytest.mark.parametrize("matrix", [[[1, 2, 0, -3], [-1, -2, 0, 3]], np.random.default_rng(0).normal(size=(90, 120))], ids=["one direction", "noise"])
+@pytest.mark.parametrize(
+    "matrix",
+    [[[1, 2, 0, -3], [-1, -2, 0, 3]], np.random.default_rng(0).normal(size=(90, 120))],
+    ids=["one direction", "noise"],
+)
 def test_patterns_of_hard_matrices(spark, matrix):
     anomalies = anomalies_of(spark, matrix)
     assert_leading_patterns(patterns.anomaly_patterns(anomalies).toPandas(), anomalies.toPandas())

@@ -25,7 +25,11 @@ def evaluate(spark, kind, expression, inputs):
     "kind, expression, cases",
     [
         ("double", weather.rain_flag, {0: 0, 0.25: 1, None: 0}),
-        ("double", weather.rain_class, {0: "baixa", 5: "baixa", 5.25: "moderada", 20: "moderada", 20.25: "alta", None: "alta"}),
+        (
+            "double",
+            weather.rain_class,
+            {0: "baixa", 5: "baixa", 5.25: "moderada", 20: "moderada", 20.25: "alta", None: "alta"},
+        ),
         (
             "double",
             lambda x: weather.temperature_class(x, weather.DAILY_BANDS),
@@ -39,16 +43,39 @@ def evaluate(spark, kind, expression, inputs):
         (
             "int",
             weather.day_period,
-            {4: "madrugada", 5: "manha", 11: "manha", 12: "tarde", 17: "tarde", 18: "noite", 23: "noite", None: "madrugada"},
+            {
+                4: "madrugada",
+                5: "manha",
+                11: "manha",
+                12: "tarde",
+                17: "tarde",
+                18: "noite",
+                23: "noite",
+                None: "madrugada",
+            },
         ),
         (
             "string",
             parsing.parse_date,
-            {" 2024-02-29 ": date(2024, 2, 29), "2025-02-29": None, "2025": None, "0000-01-01": None, "2025-01-01\n": None},
+            {
+                " 2024-02-29 ": date(2024, 2, 29),
+                "2025-02-29": None,
+                "2025": None,
+                "0000-01-01": None,
+                "2025-01-01\n": None,
+            },
+        ),
+        (
+            "string",
+            lambda x: parsing.parse_integer(x, "int"),
+            {"3": 3, "3.0": 3, "3.5": None, "NaN": None, "3e10": None},
         ),
-        ("string", lambda x: parsing.parse_integer(x, "int"), {"3": 3, "3.0": 3, "3.5": None, "NaN": None, "3e10": None}),
         ("string", lambda x: parsing.parse_integer(x, "bigint"), {str(2**62 + 1): 2**62 + 1, "1100015.0": 1100015}),
-        ("string", probable_state, {" sao paulo": "SP", "PARÁ": "PA", "Paraná": "PR", "rj": "RJ", "Parana City": None}),
+        (
+            "string",
+            probable_state,
+            {" sao paulo": "SP", "PARÁ": "PA", "Paraná": "PR", "rj": "RJ", "Parana City": None},
+        ),
     ],
 )
 def test_expression(spark, kind, expression, cases):
@@ -100,7 +127,10 @@ def test_an_hour_that_daylight_saving_skipped_is_kept(spark, configure):
 
 
 def test_on_a_dry_day_everyone_is_wettest(spark):
-    rows = [{**dict.fromkeys(schemas.EXTREME_MEASURES, float(n)), "precipitacao_total_mm": 0.0, "codigo_ibge": n} for n in (1, 2, 3)]
+    rows = [
+        {**dict.fromkeys(schemas.EXTREME_MEASURES, float(n)), "precipitacao_total_mm": 0.0, "codigo_ibge": n}
+        for n in (1, 2, 3)
+    ]
     extremes = daily_extremes(refine.silver_daily(raw_daily(spark, *rows, {"data": None})))
     assert extremes.count() == 8
     assert sorted(values(extremes.where("tipo_extremo = 'chuva_maior'"), "codigo_ibge")) == [1, 2, 3]

@@ -20,10 +20,17 @@ def data_dir(request):
 
 
 def test_percentiles_are_within_one_percent_in_rank(spark, data_dir):
-    sql = f"SELECT uf, hour(data_hora) AS hora, list(temperatura_c) AS known FROM ({statement('hourly_latest')}) WHERE temperatura_c IS NOT NULL GROUP BY ALL"
+    sql = f"""
+        SELECT uf, hour(data_hora) AS hora, list(temperatura_c) AS known
+        FROM ({statement("hourly_latest")})
+        WHERE temperatura_c IS NOT NULL
+        GROUP BY ALL
+    """
     groups = {(row["uf"], row["hora"]): np.array(row["known"]) for row in run_sql(data_dir, sql).to_pylist()}
     estimates = approx_temperature_percentiles(spark, data_dir).collect()
-    assert {(row.uf, row.hora): row.reading_count for row in estimates} == {key: len(known) for key, known in groups.items()}
+    assert {
+        (row.uf, row.hora): row.reading_count for row in estimates
+    } == {key: len(known) for key, known in groups.items()}
     for row in estimates:
         known = groups[row.uf, row.hora]
         for fraction, estimate in zip((0.05, 0.5, 0.95), row[-3:]):
@@ -39,7 +46,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
             for label in (f"{moment:%Y-%m-%d}", f"{moment:%Y-%m}", "all"):
                 periods[label].append(((row["municipio"], row["uf"], row["latitude"], row["longitude"]), moment))
     estimates = approx_distinct_coverage(spark, data_dir).collect()
-    assert {row.period_label: row.row_count for row in estimates} == {label: len(rows) for label, rows in periods.items()}
+    assert {
+        row.period_label: row.row_count for row in estimates
+    } == {label: len(rows) for label, rows in periods.items()}
     for row in estimates:
         readings = set(periods[row.period_label])
         assert row.readings_estimate == pytest.approx(len(readings), rel=0.05, abs=2)
@@ -77,4 +86,6 @@ def test_a_flood_is_found_among_more_places_than_the_sketch_tracks(spark):
         latitude.alias("latitude"),
         F.when(F.col("id") % 100 == 0, -0.0).otherwise(0.0).alias("longitude"),
     )
-    assert values(sketches.flooding_places(places), "latitude", "rows_estimate") == [(None, pytest.approx(2000, abs=500))]
+    assert values(
+        sketches.flooding_places(places), "latitude", "rows_estimate"
+    ) == [(None, pytest.approx(2000, abs=500))]

@@ -39,13 +39,20 @@ def test_the_broadcast_limit_counts_bytes_not_rows(spark, configure):
 def test_positions_follow_the_order_and_split_identical_rows(spark, as_on_a_cluster):
     rows = spark.range(0, 3000, numPartitions=12).select(F.when(F.col("id") % 3 == 0, -F.col("id")).alias("value"))
     numbered = with_position(rows, ["value"])
-    assert values(numbered.sort("position"), "position", "value") == list(enumerate([None] * 2000 + [*range(-2997, 1, 3)]))
+    assert values(numbered.sort("position"), "position", "value") == list(
+        enumerate([None] * 2000 + [*range(-2997, 1, 3)])
+    )
     assert largest_partition(numbered) < 1000
 
 
 def test_exact_median_equals_the_plain_one(spark, as_on_a_cluster):
     rng = random.Random(0)
-    groups = {key: [float(rng.randrange(50)) for _ in range(size)] for key, size in {None: 400, "a": 1, "b": 2, "c": 31}.items()}
+    groups = {
+        key: [float(rng.randrange(50)) for _ in range(size)]
+        for key, size in {None: 400, "a": 1, "b": 2, "c": 31}.items()
+    }
     rows = [(key, value) for key, group in groups.items() for value in [*group, None]]
     medians = exact_median(frame(spark, "key string, value double", rows), ["key"], "value")
-    assert set(map(tuple, medians.collect())) == {(key, len(group), statistics.median(group)) for key, group in groups.items()}
+    assert set(map(tuple, medians.collect())) == {
+        (key, len(group), statistics.median(group)) for key, group in groups.items()
+    }

@@ -13,20 +13,28 @@ from tests.rows import frame, values
 
 def kilometres(a, b):
     (lat_a, lon_a), (lat_b, lon_b) = map(radians, a), map(radians, b)
-    return 2 * 6371 * asin(min(1, sqrt(sin((lat_b - lat_a) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin((lon_b - lon_a) / 2) ** 2)))
+    return 2 * 6371 * asin(
+        min(1, sqrt(sin((lat_b - lat_a) / 2) ** 2 + cos(lat_a) * cos(lat_b) * sin((lon_b - lon_a) / 2) ** 2))
+    )
 
 
 def scattered(count, centre, spread):
     rng = random.Random(count)
-    return [(centre[0] + rng.uniform(-spread, spread), centre[1] + 2 * rng.uniform(-spread, spread)) for _ in range(count)]
+    return [
+        (centre[0] + rng.uniform(-spread, spread), centre[1] + 2 * rng.uniform(-spread, spread)) for _ in range(count)
+    ]
 
 
 LAYOUTS = {
     "fewer than six": [(0, 0), (0, 180), (-45, 10)],
     "one spot": [(1.5, 2.5)] * 40,
     "regular grid with ties": [(north, east) for north in range(-4, 5) for east in range(-4, 5)],
-    "poles and date line": [(90, east) for east in range(-180, 181, 30)] + [(north, east) for north in range(5) for east in (-180, -179.9, 179.9, 180)],
-    "clusters of every size": scattered(150, (-23, -46), 1e-4) + scattered(151, (-23, -46), 1) + scattered(30, (0, 0), 90) + [(-23, -46)] * 160,
+    "poles and date line": [(90, east) for east in range(-180, 181, 30)] + [
+        (north, east) for north in range(5) for east in (-180, -179.9, 179.9, 180)
+    ],
+    "clusters of every size": scattered(
+        150, (-23, -46), 1e-4
+    ) + scattered(151, (-23, -46), 1) + scattered(30, (0, 0), 90) + [(-23, -46)] * 160,
     "closer than a millimetre": scattered(40, (10, 10), 1e-8),
 }
 

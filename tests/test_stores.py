@@ -22,12 +22,21 @@ from tests.rows import later, raw_daily, raw_hourly, values
 
 def test_whole_days_replace_and_replays_add(spark, tmp_path):
     def landing(day, celsius, origin):
-        return {"data_referencia": date(2025, 10, day), "temperatura_c": celsius, "landed_at": later(celsius), "origem": origin}
+        return {
+            "data_referencia": date(2025, 10, day),
+            "temperatura_c": celsius,
+            "landed_at": later(celsius),
+            "origem": origin,
+        }
 
     zone = RawZone(spark, str(tmp_path), HOURLY)
     zone.apply_landings(raw_hourly(spark, *[landing(day, day, "incremental") for day in (1, 2, 3)]))
     untouched = set(tmp_path.glob("raw/clima/horario/date=2025-10-03/*.parquet"))
-    zone.apply_landings(raw_hourly(spark, landing(1, 4, "replay"), landing(1, 5, "backfill"), landing(1, 6, "replay"), landing(2, 7, "replay")))
+    zone.apply_landings(
+        raw_hourly(
+            spark, landing(1, 4, "replay"), landing(1, 5, "backfill"), landing(1, 6, "replay"), landing(2, 7, "replay")
+        )
+    )
     assert sorted(values(zone.read(), "temperatura_c")) == [2, 3, 5, 6, 7]
     assert untouched and untouched <= set(tmp_path.rglob("*.parquet"))
 
@@ -60,7 +69,9 @@ def test_a_merge_leaves_other_months_alone_and_can_be_repeated(spark, tmp_path):
     store.load(type_daily(raw_daily(spark, {"data": "2025-09-01", "chuva_mm": 1.0}, {"chuva_mm": 2.0})))
     september = set(tmp_path.glob("daily/ano=2025/mes=9/*.parquet"))
     revision = type_daily(raw_daily(spark, {"chuva_mm": 3.0, "landed_at": later(1)}))
-    assert values(store.merge(revision), "mes", "days_revised", "rain_before_mm", "rain_after_mm") == [(10, 1, 2.0, 3.0)]
+    assert values(
+        store.merge(revision), "mes", "days_revised", "rain_before_mm", "rain_after_mm"
+    ) == [(10, 1, 2.0, 3.0)]
     assert store.merge(revision).isEmpty()
     assert sorted(values(store.read(), "chuva_mm")) == [1.0, 3.0]
     assert september and september <= set(tmp_path.rglob("*.parquet"))

@@ -32,7 +32,9 @@ def test_rows_leave_the_frames(spark):
 
 
 @pytest.mark.parametrize("block_rows, listed", [(7, 1000), (100, 1000), (40, 1)])
-def test_flooded_series_are_split_without_changing_a_figure(awkward_data, as_on_a_cluster, monkeypatch, block_rows, listed):
+def test_flooded_series_are_split_without_changing_a_figure(
+    awkward_data, as_on_a_cluster, monkeypatch, block_rows, listed
+):
     monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", listed)
     silver = refine.silver_daily(awkward_data.raw(DAILY).repartition(5), awkward_data.state_codes)
     expected = run_sql(awkward_data.folder, statement("gold_daily_trends"))
@@ -46,7 +48,9 @@ def test_flooded_version_histories_are_split_without_changing_a_version(awkward_
 
 
 def test_a_return_to_earlier_values_is_a_new_version(spark):
-    rows = raw_daily(spark, *[{"temp_max_c": heat, "landed_at": later(n)} for n, heat in enumerate([None, None, 2.0, None])])
+    rows = raw_daily(
+        spark, *[{"temp_max_c": heat, "landed_at": later(n)} for n, heat in enumerate([None, None, 2.0, None])]
+    )
     history = version_history(refine.type_daily(rows)).sort("version_no")
     assert values(history, "version_no", "temp_max_c") == [(1, None), (2, 2.0), (3, None)]
     assert values(history, "valid_to") == [*values(history, "valid_from")[1:], None]
