@@ -114,8 +114,9 @@ def pleasant_destinations(daily: DataFrame, locations: DataFrame, top: int = 10,
 
 def wind_rose(daily: DataFrame) -> DataFrame:
     """Per state and compass sector, how often and how hard the wind blows. Sector 0 is centred on north."""
-    direction, width = F.col("vento_direcao_dominante_graus"), 360 / WIND_SECTORS
-    sector = (F.floor((direction + width / 2) / width) % WIND_SECTORS).cast("int")
+    direction = F.col("vento_direcao_dominante_graus")
+    half_sectors = F.floor(direction / (180 / WIND_SECTORS))
+    sector = ((half_sectors + 1) / 2).cast("int") % WIND_SECTORS
     sectors = (
         daily.where(direction.between(0, 360) & (F.col("vento_velocidade_max_kmh") >= 0))
         .groupBy("uf", sector.alias("sector"))
