@@ -30,7 +30,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def finite(number: Column) -> Column:
     """``number``, with NaN and the infinities turned into null."""
-    return F.when(F.abs(number) < float("inf"), number)
+    # x - x is 0 for a finite x and NaN otherwise. Unlike a condition, this lets Spark parse x only once.
+    return F.nanvl(number - (number - number), F.lit(None))
 
 
 def cast_if_shaped(text: Column, shape: str, kind: str) -> Column:

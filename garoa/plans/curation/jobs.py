@@ -54,8 +54,8 @@ def location_list_upsert(spark: SparkSession, data_dir: str, out: str | None = N
     """Merge the revised list into a stored copy of the location table and tell what happened to each code."""
     data = Dataset(spark, data_dir)
     store = LocationStore(spark, out or new_folder(spark, "locations"))
-    if not store.table.exists():
-        store.table.replace(data.locations())
+    if not store.version():
+        store.save(data.locations())
     return store.upsert(data.list_lines())
 
 

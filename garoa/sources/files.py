@@ -1,4 +1,4 @@
-"""Questions about paths on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute path with its file system's scheme."""
     system, location = _resolve(spark, path)

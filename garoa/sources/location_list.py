@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from garoa.operators.locations import merge_list, parse_list
 from garoa.operators.skew import with_position
 from garoa.schemas import LIST_LINES, LOCATIONS, STRING, struct_of
+from garoa.sources import files
 from garoa.sources.tables import Table
 from garoa.workspace import materialize
 
@@ -27,17 +28,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 class LocationStore:
-    """The location table under ``root``, and the rejected lines of the last list."""
+    """The location table under ``root``, and the rejected lines of the last list.
+
+    Every change is written as a new version, so a merge that stops halfway leaves the previous one in use.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = Table(spark, f"{root}/locations/current")
-        self._rejected = Table(spark, f"{root}/locations/rejected_lines")
+        self._spark, self._folder = spark, f"{root}/locations"
+        self._rejected = Table(spark, f"{self._folder}/rejected_lines")
+
+    def version(self) -> int:
+        """The number of the newest completely written version, 0 if there is none."""
+        complete = files.matching(self._spark, f"{files.escape(self._folder)}/version=*/_SUCCESS")
+        return max((int(path.split("/")[-2].removeprefix("version=")) for path in complete), default=0)
 
     def read(self) -> DataFrame:
         """The locations. Without a stored list this is an error, lest a collector run for nobody."""
-        if not self.table.exists():
-            raise FileNotFoundError(f"no location list has been stored at {self.table.path}")
-        return self.table.read(LOCATIONS)
+        version = self.version()
+        if not version:
+            raise FileNotFoundError(f"no location list has been stored in {self._folder}")
+        return self._table(version).read(LOCATIONS)
+
+    def save(self, locations: DataFrame) -> None:
+        """Make ``locations`` the table."""
+        self._table(self.version() + 1).replace(locations.select(*LOCATIONS.names))
 
     def rejected(self) -> DataFrame:
         """The lines that were set aside when the last list was read."""
@@ -51,6 +65,9 @@ class LocationStore:
 
     def upsert(self, lines: DataFrame) -> DataFrame:
         """Merge a list's accepted lines into the table; return every location with its ``merge_action``."""
-        merged = materialize(merge_list(self.table.read(LOCATIONS), self.validate(lines)))
-        self.table.replace(merged.drop("merge_action"))
+        merged = materialize(merge_list(self._table(self.version()).read(LOCATIONS), self.validate(lines)))
+        self.save(merged)
         return merged
+
+    def _table(self, version: int) -> Table:
+        return Table(self._spark, f"{self._folder}/version={version}")

@@ -70,13 +70,21 @@ LIST_LINES = [
 def write_dataset(folder: Path, seed: int = 1) -> None:
     """Write all eight tables into ``folder``."""
     rng = random.Random(seed)
-    runs = [(1, "ambos", LANDINGS[0], None, "2025-11-01"), (2, "diario", LANDINGS[1], None, " 2025-11-09\r\n")]
+    markers = [
+        ("ambos", "2025-10-20"),
+        ("ambos", "2025-10-2"),
+        ("horario", "2025-10-25"),
+        ("ambos", "2025-11-01"),
+        ("diario", " 2025-11-09\r\n"),
+        ("ambos", None),
+    ]
+    runs = [(number, mode, LANDINGS[0], None, marker) for number, (mode, marker) in enumerate(markers)]
     daily = _daily_rows(rng)
     tables = {
         "estados": (schemas.STATES, STATES),
         "municipios": (schemas.LOCATIONS, [*LOCATIONS, NEVER_COLLECTED]),
         "municipios_csv": (schemas.LIST_LINES, list(enumerate(LIST_LINES, 1))),
-        "collector_runs": (schemas.RUNS, [*runs, (3, "ambos", LANDINGS[2], None, None)]),
+        "collector_runs": (schemas.RUNS, runs),
         "api_calls": (schemas.CALLS, _calls(rng)),
         "raw_diario": (schemas.RAW_DAILY, daily),
         "raw_horario": (schemas.RAW_HOURLY, _hourly_rows(rng)),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from garoa import schemas
 from garoa.functions import parsing, weather
 from garoa.functions.states import STATE_CODES, probable_state
+from garoa.grains import DAILY, HOURLY
 from garoa.operators import latest, refine
 from garoa.operators.extremes import daily_extremes
 from garoa.sources.dataset import Dataset
@@ -105,9 +106,9 @@ def test_built_in_states_are_those_of_the_state_table(spark, sample_dir):
 
 
 def test_each_step_gives_its_declared_schema(spark):
-    built = {"diario": raw_daily(spark, {}), "horario": raw_hourly(spark, {})}
+    built = {DAILY: raw_daily(spark, {}), HOURLY: raw_hourly(spark, {})}
     for table in lake_tables(STATE_CODES):
-        built[table.name] = table.build(built[table.source or table.grain.name])
+        built[table.name] = table.build(built[table.source])
         assert built[table.name].dtypes == [(field.name, field.dataType.simpleString()) for field in table.schema]
 
 

@@ -64,6 +64,13 @@ def test_merging_a_list_again_changes_nothing(spark, tmp_path, awkward_data):
     assert ("24;Pouco;Pará;1", "field_count") in values(store.rejected(), "line", "reject_reason")
 
 
+def test_a_half_written_location_table_is_not_used(spark, tmp_path, awkward_data):
+    store = LocationStore(spark, str(tmp_path))
+    store.save(awkward_data.locations())
+    (tmp_path / "locations/version=2").mkdir()
+    assert_same_rows(store.read().toArrow(), awkward_data.locations().toArrow())
+
+
 def test_a_merge_leaves_other_months_alone_and_can_be_repeated(spark, tmp_path):
     store = DailyStore(spark, str(tmp_path / "daily"))
     store.load(type_daily(raw_daily(spark, {"data": "2025-09-01", "chuva_mm": 1.0}, {"chuva_mm": 2.0})))
