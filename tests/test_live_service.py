@@ -8,6 +8,7 @@ from datetime import date
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from garoa import schemas
 from garoa.collection import http, progress
@@ -46,9 +47,8 @@ def service_with(tmp_path, asked):
 
     def make(**options):
         urls = ("https://weather.invalid/archive", "https://weather.invalid/forecast")
-        return LiveService(
-            *urls, str(tmp_path / "calls"), transport=transport, **{"calls_per_second": 1000, "tasks": 2, **options}
-        )
+        usual = {"transport": transport, "calls_per_second": 1000, "tasks": 2}
+        return LiveService(*urls, str(tmp_path / "calls"), **{**usual, **options})
 
     return make
 
@@ -99,6 +99,19 @@ def test_all_tasks_together_keep_to_the_call_rate(spark, service_with):
     assert (times[-1] - times[0]).total_seconds() >= 0.99
 
 
+def test_a_lost_task_leaves_each_answer_stored_once(spark, service_with, configure):
+    def transport(url, timeout_s):
+        if "latitude=9.0" in url and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost")
+        return 200, str(TaskContext.get().attemptNumber())
+
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    requests = requests_at(spark, range(10))
+    calls = service_with(transport=transport).calls(requests, DAILY, PERIOD, RetryPolicy(range(1, 2)))
+    assert sorted(values(calls, "codigo_ibge")) == list(range(1, 11))
+    assert set(values(calls, "body")) == {"0", "1"}
+
+
 def test_an_error_status_is_an_answer(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 503, "busy", {}, io.BytesIO("até já".encode()))
