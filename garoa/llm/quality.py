@@ -25,8 +25,9 @@ MIN_PROBABILITY = 0.5
 # Bounds the table of vote patterns, which is all that leaves the executors, to 3 ** 12 rows.
 MAX_RULES = 12
 
-# Each estimate starts from ten imagined votes, eight of them right, which steadies small and uniform corpora.
-_PRIOR_VOTES, _PRIOR_ACCURACY = 10, 0.8
+# Ten imagined votes steady each estimate on small and uniform corpora. They say that a rule seldom objects to a
+# good document, but passes many bad ones, since junk is usually bad in just a few ways.
+_PRIOR_VOTES, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 10, 0.95, 0.4
 _TOLERANCE, _MAX_STEPS = 1e-7, 100_000
 
 
@@ -104,16 +105,17 @@ def estimate(rules: Sequence[Rule], votes: np.ndarray, counts: np.ndarray) -> La
     """Expectation-maximisation over patterns of ``votes``, one to a row, seen in ``counts`` documents each."""
     says_good, says_bad = (votes == GOOD).astype(float), (votes == BAD).astype(float)
 
-    def accuracy(documents: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def accuracy(documents: np.ndarray, right: np.ndarray, expected: float) -> np.ndarray:
         cast = documents @ (says_good + says_bad)
-        return (documents @ right + _PRIOR_VOTES * _PRIOR_ACCURACY) / (cast + _PRIOR_VOTES)
+        return (documents @ right + _PRIOR_VOTES * expected) / (cast + _PRIOR_VOTES)
 
     # Starting near "all must pass" settles which of the two classes is the good one.
     p_good = 0.5 ** says_bad.sum(axis=1)
     for _ in range(_MAX_STEPS):
         good, bad = counts * p_good, counts * (1 - p_good)
         share = (good.sum() + 1) / (counts.sum() + 2)
-        model = LabelModel(rules, share, accuracy(good, says_good), accuracy(bad, says_bad))
+        on_good, on_bad = accuracy(good, says_good, _PRIOR_ON_GOOD), accuracy(bad, says_bad, _PRIOR_ON_BAD)
+        model = LabelModel(rules, share, on_good, on_bad)
         prior, for_good, for_bad = model.weights()
         earlier, p_good = p_good, 1 / (1 + np.exp(-(prior + says_good @ for_good + says_bad @ for_bad)))
         if np.abs(p_good - earlier).max(initial=0) < _TOLERANCE:
