@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
 
@@ -16,12 +15,12 @@ from garoa.llm.documents import per_text
 from garoa.llm.words import plain_text
 
 UNDETERMINED = "und"
-SAMPLE_ROWS = 256
-EXCERPT_CHARS = 512
-MAX_LANGUAGES = 256
+SAMPLE_ROWS = 512
+EXCERPT_CHARS = 1024
+MAX_LANGUAGES = 128
 MIN_MARGIN = 0.02
 
-_LEVEL = 3
+_LEVEL = 5
 # A long text would soon serve as its own dictionary, so it is compressed block by block.
 _BLOCK_BYTES = 4096
 
@@ -32,32 +31,36 @@ def fit_dictionaries(
     excerpt_chars: int = EXCERPT_CHARS,
     max_languages: int = MAX_LANGUAGES,
 ) -> dict[str, bytes]:
-    """A raw-content dictionary for each ``lang`` of ``labelled(text, lang)``.
+    """A raw-content dictionary for each ``lang`` of ``labelled(text, lang)``, the commonest language first.
 
     Each is made of one excerpt of ``excerpt_chars`` from up to ``sample_rows`` different texts, chosen by hash and so
     whatever the rows' order. Rows without a language or a letter teach nothing. More than ``max_languages``
     languages are an error, so the three parameters bound the model's size.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
-    excerpts = usable.select("lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("excerpt"))
+    labelled = labelled.dropna(subset="lang")
+    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+    if len(languages) > max_languages:
+        raise ValueError(f"more than {max_languages} languages; raise max_languages if they are all meant")
+
+    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("draw"))
     # Spark applies such a limit in every task before the shuffle, so a dominant language sends no more than others.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    sample = excerpts.distinct().withColumn("rank", rank).where(F.col("rank") <= sample_rows)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    chosen = drawn.drop("text").distinct().withColumn("rank", rank).where(F.col("rank") <= sample_rows)
+    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
+    sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
+    sample = sample.select("draw", "lang", F.make_valid_utf8(F.substring("text", start, excerpt_chars))).distinct()
 
-    by_language = defaultdict(list)
-    for row in sample.orderBy("rank", "lang").limit(max_languages * sample_rows + 1).collect():
-        by_language[row.lang].append(row.excerpt)
-    if len(by_language) > max_languages:
-        raise ValueError(f"more than {max_languages} languages; raise max_languages if they are all meant")
-    return {lang: plain_text(pa.array([" ".join(texts)]))[0].as_py().encode() for lang, texts in by_language.items()}
+    excerpts = {row.lang: [] for row in languages}
+    for _, lang, excerpt in sorted(sample.collect()):
+        excerpts[lang].append(excerpt)
+    joined = {lang: pa.array([" ".join(texts)]) for lang, texts in excerpts.items() if texts}
+    return {lang: plain_text(text)[0].as_py().encode() for lang, text in joined.items()}
 
 
 def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """``doc_id, closest, margin, language`` for every row of ``docs``, judged by the whole text and nothing else.
 
-    ``closest`` is the language that compresses the text's words best, the first by name on a tie. ``margin``, from
+    ``closest`` is the language that compresses the text's words best, the earlier one on a tie. ``margin``, from
     0 to 1, is the share of bytes it saves over the runner-up, or over no dictionary if it has no rival. ``language``
     is ``closest`` unless the margin is under ``min_margin``, and then ``und``. A text that is null or has no letter,
     like any text if there is no dictionary, is ``und`` with margin 0. Ids are passed on as they are.
@@ -87,8 +90,10 @@ class _Classifier:
         def size(compressor: zstandard.ZstdCompressor) -> int:
             return sum(map(len, map(compressor.compress, blocks)))
 
-        (best, lang), *rivals = sorted((size(compressor), lang) for lang, compressor in self.compressors.items())
-        return lang, max(0.0, 1 - best / (rivals[0][0] if rivals else size(self.unaided)))
+        sizes = {lang: size(compressor) for lang, compressor in self.compressors.items()}
+        closest = min(sizes, key=sizes.get)
+        best = sizes.pop(closest)
+        return closest, max(0.0, 1 - best / (min(sizes.values()) if sizes else size(self.unaided)))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
