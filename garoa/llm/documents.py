@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from garoa.sources.tables import Table
 from garoa.workspace import new_folder
 
 SLICE_BYTES = 1 << 20
@@ -54,7 +53,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` as a table in the shared folder: computed once, read by column, and of a size that Spark knows."""
-    return Table(rows.sparkSession, new_folder(rows.sparkSession, label)).store(rows)
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:

@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
 
 class TokenCounter:
-    """Counts word by word and remembers recent words, unless some piece reaches from one word into the next."""
+    """Counts word by word and remembers recent words, unless a token can reach from one word into the next."""
 
     def __init__(self, model: UnigramModel):
         self.model = model
@@ -78,7 +78,7 @@ class TokenCounter:
         self.automaton.make_automaton()
         self.alphabet = frozenset(piece for piece in model.scores if len(piece) == 1)
         self.unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        self.by_words = not any("▁" in piece.lstrip("▁") for piece in model.scores)
+        self.by_words = "▁" in self.alphabet and not any("▁" in piece.lstrip("▁") for piece in model.scores)
         self.remembered = lru_cache(_REMEMBERED_WORDS)(self._best_count)
 
     def __call__(self, texts: pa.StringArray) -> list[int]:
