@@ -7,6 +7,7 @@ can be compared cheaply. Tokenizer files are read from ``tokenizer_dir``, by def
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
+# What shared_lines must return, stated for DuckDB.
+SHARED_LINES_SQL = resources.files(__package__).joinpath("shared_lines.sql").read_text(encoding="utf-8")
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
     """A table of the dataset."""
