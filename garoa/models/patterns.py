@@ -71,6 +71,8 @@ def _leading_directions(
         captured += gain
         if gain <= tolerance * captured:
             break
+    else:
+        raise ArithmeticError(f"the patterns did not settle in {_MAX_PASSES} passes; try a larger tolerance")
     leading = np.flatnonzero(energies > _NEGLIGIBLE * energies[-1])[-count:]
     rotation = rotation[:, leading] / np.sqrt(energies[leading])
     explained = np.square(image @ rotation).sum(axis=0)

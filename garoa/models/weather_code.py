@@ -16,8 +16,6 @@ from garoa.workspace import materialize
 
 INPUTS = ("temp_max_c", "temp_min_c", "precipitacao_total_mm", "neve_mm", "radiacao_solar_mj_m2", WEATHER_CODE)
 
-# The WMO table has the codes 0 to 99. Anything rarer than the hundred commonest is noise.
-MAX_CODES = 100
 _MISSING = -1000.0
 
 
@@ -37,12 +35,15 @@ def impute_weather_codes(daily: DataFrame, test_from: date, depth: int = 7) -> D
     is_training = (F.col("data") < test_from) & F.isnotnull(WEATHER_CODE)
     training, rest = days.where(is_training), days.where(~is_training)
 
-    commonest = training.groupBy(WEATHER_CODE).count().orderBy(F.desc("count"), WEATHER_CODE).take(MAX_CODES)
-    codes = F.lit([row[WEATHER_CODE] for row in commonest]).cast("array<int>")
-    if len(commonest) < 2:
+    seen = sorted(row[WEATHER_CODE] for row in training.select(WEATHER_CODE).distinct().collect())
+    codes = F.lit(seen).cast("array<int>")
+    if len(seen) < 2:
         scored = rest.withColumn("prediction", F.lit(0))
     else:
-        labelled = training.withColumn("label", F.array_position(codes, F.col(WEATHER_CODE)) - 1).where("label >= 0")
+        # Without the number of classes, the classifier refuses more than a hundred.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": len(seen)}}
+        label = (F.array_position(codes, F.col(WEATHER_CODE)) - 1).cast("double").alias("label", metadata=classes)
+        labelled = training.select("features", label)
         tree = DecisionTreeClassifier(maxDepth=depth, maxBins=128, minInstancesPerNode=5, seed=0)
         scored = tree.fit(labelled).transform(rest)
     return scored.select(

@@ -43,5 +43,5 @@ def assign_zones(profiles: DataFrame, zones: int = 6, seed: int = 0) -> DataFram
     for start in range(_MAX_STARTS):
         model = KMeans(k=zones, seed=seed + start, maxIter=100, tol=0.01, predictionCol="zone").fit(points)
         if all(model.summary.clusterSizes[: len(model.clusterCenters())]):
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise ArithmeticError(f"{_MAX_STARTS} starts each left a zone empty; try fewer zones or another seed")

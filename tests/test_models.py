@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from garoa.models import next_day, patterns, weather_code, zones
 from garoa.plans.learning import jobs
 from garoa.plans.statements import statement
+from garoa.schemas import SILVER_DAILY
 from garoa.sources.dataset import Dataset
 from tests.comparison import run_sql
 from tests.rows import frame, values
@@ -125,6 +126,19 @@ def test_imputed_codes_beat_the_commonest_code(spark, larger_sample_dir):
     assert (coded.codigo_tempo_wmo == coded.predicted_code).mean() >= baseline + 0.25
 
 
+def test_every_one_of_150_codes_is_learnt(spark):
+    # The codes from 100 on are the rarest, and only they can be told apart.
+    rows = [
+        {"codigo_ibge": 1, "data": day, "precipitacao_total_mm": float(max(code, 99)), "codigo_tempo_wmo": code}
+        for code in range(150)
+        for day in [date(2025, 1, 1)] * (5 if code >= 100 else 6) + [TEST_FROM]
+    ]
+    found = weather_code.impute_weather_codes(frame(spark, SILVER_DAILY, rows), TEST_FROM, depth=30)
+    rare = found.where("codigo_tempo_wmo >= 100")
+    assert min(values(rare, "predicted_code")) >= 100
+    assert rare.where("predicted_code = codigo_tempo_wmo").count() >= 29
+
+
 def assert_leading_patterns(found, anomalies):
     matrix = anomalies.pivot(index="data", columns="codigo_ibge", values="anomaly_c").fillna(0)
     loadings = found.pivot(index="codigo_ibge", columns="pattern_no", values="loading")
@@ -163,3 +177,14 @@ def test_patterns_of_hard_matrices(spark, matrix):
 @pytest.mark.parametrize("matrix", [[[1, 2], [3, 4]], np.zeros((3, 3))], ids=["two locations", "no anomalies"])
 def test_no_patterns_without_enough_to_explain(spark, matrix):
     assert patterns.anomaly_patterns(anomalies_of(spark, matrix)).isEmpty()
+
+
+def test_iterations_that_do_not_settle_are_errors(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "_MAX_PASSES", 1)
+    cells = [(code, date(2025, 1, day), float(code * day % 5)) for code in range(4) for day in range(1, 5)]
+    with pytest.raises(ArithmeticError):
+        patterns.anomaly_patterns(frame(spark, "codigo_ibge bigint, data date, anomaly_c double", cells))
+
+    monkeypatch.setattr(zones, "_MAX_STARTS", 0)
+    with pytest.raises(ArithmeticError):
+        zones.assign_zones(spark.range(9).selectExpr(*[f"double(id) AS {name}" for name in zones.FEATURES]))
