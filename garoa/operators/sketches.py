@@ -55,7 +55,9 @@ def flooding_places(places: DataFrame, min_share: float = 0.015, tracked: int =
     Counts come from a frequent-items sketch and are off by less than 3 / ``tracked`` of the day's rows.
     """
     candidates = min(tracked, round(2 / min_share))
-    leaders = F.call_function("approx_top_k", F.to_json(F.struct(*PLACE)), F.lit(candidates), F.lit(tracked))
+    # Adding zero turns -0.0, which JSON would tell apart, into 0.0.
+    place = F.struct("municipio", "uf", *[(F.col(name) + 0.0).alias(name) for name in ("latitude", "longitude")])
+    leaders = F.call_function("approx_top_k", F.to_json(place), F.lit(candidates), F.lit(tracked))
     days = places.groupBy("data_referencia").agg(leaders.alias("leaders"), F.count("*").alias("day_rows"))
     return (
         days.select("data_referencia", "day_rows", F.inline("leaders"))

@@ -84,8 +84,9 @@ def test_a_flood_is_found_among_more_places_than_the_sketch_tracks(spark):
         F.lit("VILA").alias("municipio"),
         F.lit("PA").alias("uf"),
         latitude.alias("latitude"),
-        F.when(F.col("id") % 100 == 0, -0.0).otherwise(0.0).alias("longitude"),
+        F.lit(["-0.0", "0.0"])[F.sign(F.col("id") % 100).cast("int")].cast("double").alias("longitude"),
     )
+    assert set(map(str, values(places.limit(100), "longitude"))) == {"-0.0", "0.0"}
     assert values(
         sketches.flooding_places(places), "latitude", "rows_estimate"
     ) == [(None, pytest.approx(2000, abs=500))]
