@@ -30,7 +30,7 @@ def payload_fields(calls: DataFrame) -> DataFrame:
     # Bodies are reduced to their summaries before repeats are dropped, so that no body is shuffled.
     return (
         calls.where("status = 200")
-        .withColumn("document", payloads.json_object(F.col("body")))
+        .withColumn("document", payloads.json_object(calls.sparkSession, F.col("body")))
         .withColumn("units", once(payloads.units_of(F.col("document"), member)))
         .select(
             *CALL_KEY,

@@ -5,22 +5,27 @@ Bodies are parsed as VARIANT, which keeps unknown members and tells numbers from
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_OBJECT = "map<string,variant>"
+from garoa.functions.parsing import let
 
+_OBJECT = "map<string,variant>"
+_END_MARK = uuid.uuid4().hex
 
-def json_object(body: Column) -> Column:
-    """The members of a body that is exactly one JSON object, else null."""
-    # The parser ignores whatever follows the first value; inside brackets, trailing text is an error.
-    values = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))).try_cast(f"array<{_OBJECT}>")
-    return F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
 
+def json_object(spark: SparkSession, body: Column) -> Column:
+    """The members of a body that is exactly one JSON object, else null. Of a repeated name, the last counts.
 
-def answer(status: Column, body: Column) -> Column:
-    """The members of a successful call's JSON object, else null."""
-    return F.when(status == 200, json_object(body))
+    Spark accepts repeated names only under a setting that it reads when the query runs, so this leaves
+    ``spark.sql.variant.allowDuplicateKeys`` switched on in the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores whatever follows the first value. It has read the whole body only if it reaches the mark.
+    values = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}":0}}]'))).try_cast(f"array<{_OBJECT}>")
+    return let(values, lambda parsed: F.when(F.map_contains_key(F.get(parsed, 1), _END_MARK), F.get(parsed, 0)))
 
 
 def arrays_of(document: Column, member: Column) -> Column:

@@ -39,11 +39,10 @@ def _temperatures(calls: DataFrame, endpoint: str) -> DataFrame:
     )
     values = F.transform(payloads.array_named(arrays, "temperature_2m"), payloads.number)
     series = F.arrays_zip(times, values).cast("array<struct<time:timestamp_ntz,celsius:double>>")
+    document = payloads.json_object(calls.sparkSession, F.col("body"))
     return (
         calls.where((F.col("grain") == HOURLY.name) & (F.col("endpoint") == endpoint) & (F.col("status") == 200))
-        .withColumn(
-            "arrays", parsing.once(payloads.arrays_of(payloads.json_object(F.col("body")), F.lit(HOURLY.member)))
-        )
+        .withColumn("arrays", parsing.once(payloads.arrays_of(document, F.lit(HOURLY.member))))
         .where(payloads.array_named(arrays, "time").isNotNull() & ~payloads.is_uneven(arrays))
         .select(*REQUEST_KEY, "attempt", series.alias("series"))
         .groupBy(*REQUEST_KEY)
