@@ -13,19 +13,21 @@ from garoa.schemas import MONTH, PLACE
 
 def roll_up_days(hourly: DataFrame) -> DataFrame:
     """Daily figures per place, with the earliest hour of peak heat."""
-    hour = F.hour("data_hora")
-    heat = F.when(F.isnotnull("temperatura_c"), F.struct("temperatura_c", -hour))
-    return hourly.groupBy(*PLACE, F.to_date("data_hora").alias("data")).agg(
+    # A slot per hour keeps the aggregate's buffer fixed in width, which spares it all sorting.
+    by_hour = F.expr(f"array({', '.join(f'max(if(hour = {hour}, temperatura_c, NULL))' for hour in range(24))})")
+    readings = by_place(hourly).withColumn("hour", F.hour("data_hora"))
+    days = readings.groupBy(*PLACE_SERIES, F.to_date("data_hora").alias("data")).agg(
         F.count("*").alias("hour_count"),
         F.min("temperatura_c").alias("temp_min_c"),
         F.max("temperatura_c").alias("temp_max_c"),
         F.avg("temperatura_c").alias("temp_mean_c"),
-        F.max_by(hour, heat).alias("hottest_hour"),
+        (F.array_position(by_hour, F.max("temperatura_c")) - 1).cast("int").alias("hottest_hour"),
         F.avg("umidade_relativa").alias("humidity_mean"),
         F.sum("precipitacao_mm").alias("precipitation_mm"),
         F.count_if(F.col("precipitacao_mm") > 0).alias("wet_hours"),
         F.max("velocidade_vento_ms").alias("wind_max"),
     )
+    return days.drop("place_hash")
 
 
 def day_period_profile(hourly: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa.functions import geo
-from garoa.operators.skew import lookup_join
+from garoa.operators.skew import MAX_GROUP_ROWS, lookup_join, overlapping_blocks, with_position
 from garoa.workspace import materialize
 
 _SPOT = ("latitude", "longitude")
@@ -49,12 +49,14 @@ def _spots(points: DataFrame, wanted: int) -> DataFrame:
 def _with_search_radius(spots: DataFrame, wanted: int) -> DataFrame:
     """Add a ``radius``, in Earth radii, with ``wanted`` spots inside, and the grid ``level`` to match."""
     curve = spots.withColumn("curve", geo.z_order(*map(F.col, _SPOT)))
-    stretches = curve.repartitionByRange("curve").withColumn("stretch", F.spark_partition_id())
-    nearby = Window.partitionBy("stretch").orderBy("curve").rowsBetween(-2 * wanted, 2 * wanted)
+    reach = 2 * wanted
+    stretches = overlapping_blocks(with_position(curve, ("curve", *_SPOT)), MAX_GROUP_ROWS, reach, reach)
+    nearby = Window.partitionBy("block").orderBy("position").rowsBetween(-reach, reach)
     distances = F.transform("nearby", lambda other: _distance_to(other["latitude"], other["longitude"]))
     bound_km = F.get(F.sort_array(distances), wanted - 1) + _TIE_MARGIN_KM
     return (
         stretches.withColumn("nearby", F.collect_list(F.struct(*_SPOT)).over(nearby))
+        .where("block = home")
         .select(*_SPOT, "codes", F.coalesce(bound_km / geo.EARTH_RADIUS_KM, F.lit(_WHOLE_GLOBE)).alias("radius"))
         .withColumn("level", F.ceil(F.log2("radius")))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from garoa.functions.parsing import once
 from garoa.operators.runs import fill_calendar
-from garoa.operators.skew import lookup_join
+from garoa.operators.skew import salted_join
 from garoa.schemas import DAILY_KEY
 from garoa.workspace import materialize
 
@@ -79,7 +79,7 @@ def _with_neighbours(own: DataFrame, nearest: DataFrame, theirs: DataFrame) -> D
     A few locations can be the neighbours of very many, for instance when those share a default coordinate.
     """
     month = ["codigo_ibge", "month"]
-    wanted = own.select(*month).join(nearest, "codigo_ibge")
+    wanted = materialize(own.select(*month).join(nearest, "codigo_ibge"))
     offered = theirs.withColumnRenamed("codigo_ibge", "neighbour_code")
-    found = lookup_join(wanted, offered, ["neighbour_code", "month"], "left")
+    found = salted_join(wanted, offered, ["neighbour_code", "month"], "left")
     return own.join(found.groupBy(*month).agg(F.collect_list(F.struct("distance_km", "days")).alias("around")), month)

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from garoa.operators.skew import shuffle_partitions
 from garoa.schemas import PLACE
 
 PLACE_SERIES = ("place_hash", *PLACE)
-_STEPS_PER_ARRAY = 10_000
+_CHUNK_STEPS = 10_000
 
 
 def by_place(rows: DataFrame) -> DataFrame:
@@ -36,11 +37,20 @@ def with_run(rows: DataFrame, series: Sequence[str], step: Column, max_gap: int
 def explode_steps(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """One row per integer from ``first`` through ``last``, none if the range is reversed.
 
-    A mistyped year can open a hole of centuries, so the range is never held in one array.
+    A mistyped year can open a hole of centuries. So only the start of a range is expanded where its row lies;
+    the rest, if any, is cut into chunks that are dealt out to all tasks.
     """
-    starts = F.when(first <= last, F.sequence(first, last, F.lit(_STEPS_PER_ARRAY)))
-    steps = F.sequence("_start", F.least(F.col("_start") + (_STEPS_PER_ARRAY - 1), last))
-    return rows.withColumn("_start", F.explode(starts)).withColumn(name, F.explode(steps)).drop("_start")
+
+    def expanded(chunks: DataFrame) -> DataFrame:
+        start = F.col("_start")
+        steps = F.when(start <= last, F.sequence(start, F.least(start + (_CHUNK_STEPS - 1), last)))
+        return chunks.withColumn(name, F.explode(steps)).drop("_start")
+
+    second = first + _CHUNK_STEPS
+    later_starts = F.when(second <= last, F.sequence(second, last, F.lit(_CHUNK_STEPS)))
+    # A stated count, because chunks are so small that adaptive execution would give them all to one task.
+    dealt = rows.withColumn("_start", F.explode(later_starts)).repartition(shuffle_partitions(rows))
+    return expanded(rows.withColumn("_start", first)).unionByName(expanded(dealt))
 
 
 def fill_calendar(rows: DataFrame, series: Sequence[str], day: str) -> DataFrame:

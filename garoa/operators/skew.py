@@ -41,7 +41,7 @@ def lookup_join(
     if _measured_bytes(lookup) <= limit:
         return join_on(facts, F.broadcast(lookup), keys, how)
     if skewed:
-        return _salted_join(materialize(facts), lookup, keys, how)
+        return salted_join(materialize(facts), lookup, keys, how)
     return join_on(facts, lookup.hint("merge"), keys, how)
 
 
@@ -65,19 +65,23 @@ def _width(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + 8
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread the facts of each hot key over many tasks and repeat only those keys' lookup rows."""
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread the facts of each hot key over many tasks and repeat only those keys' lookup rows.
+
+    For a lookup that is known to be large: it is neither stored nor measured. The facts are read twice.
+    """
     fingerprint = F.xxhash64(*keys)
     # The frequent-items pass reports at most 1 / HOT_KEY_SHARE keys and misses no hot one.
     hot_keys = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(fingerprint.isin(hot_keys), _shuffle_partitions(facts)).otherwise(1)
+    salts = F.when(fingerprint.isin(hot_keys), shuffle_partitions(facts)).otherwise(1)
     # Salting by input partition separates identical rows and, unlike rand(), repeats on a task retry.
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -133,7 +137,7 @@ def overlapping_blocks(numbered: DataFrame, size: int, before: int = 0, after: i
     first, home, last = (F.expr(f"(position + {offset}) div {size}") for offset in (-after, 0, before))
     blocks = numbered.withColumn("home", home).withColumn("block", F.explode(F.sequence(first, last)))
     # Repeated rows compress so well that adaptive execution would merge the blocks into one task again.
-    return blocks.repartition(_shuffle_partitions(blocks), "block")
+    return blocks.repartition(shuffle_partitions(blocks), "block")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

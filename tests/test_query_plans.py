@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from garoa.collection.outcomes import settle
 from garoa.collection.policy import POLICIES
@@ -12,8 +13,10 @@ from garoa.functions.clock import Period
 from garoa.grains import DAILY, HOURLY
 from garoa.operators import refine
 from garoa.operators.extremes import daily_extremes
+from garoa.operators.hourly import interpolate_temperature
 from garoa.operators.trends import daily_trends
 from garoa.plans.registry import all_jobs
+from tests.rows import raw_hourly, values
 
 
 @pytest.fixture
@@ -64,7 +67,7 @@ def test_recorded_calls_are_filtered_in_the_scan_and_parsed_once(awkward_data, p
         "clipped_temperature_baseline",
         "dry_spells",
         "heat_waves",
-        "hourly_gap_interpolation",
+        "hourly_to_daily",
         "peak_rain_intensity",
         "record_breaking_days",
         "seasonal_curve_fit",
@@ -78,3 +81,24 @@ def test_series_analyses_add_one_shuffle_to_deduplication_and_no_python(spark, a
     assert shuffles(plan) == 2
     assert plan.count("FileScan") == 1
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
+
+
+def test_the_daily_roll_up_sorts_only_to_deduplicate(spark, awkward_dir, plan_of):
+    plan = plan_of(all_jobs()["hourly_to_daily"](spark, awkward_dir))
+    assert "SortAggregate" not in plan and plan.count("- Sort ") == 2
+
+
+def test_interpolation_scans_once_and_shuffles_only_long_gaps_a_third_time(spark, awkward_dir, plan_of):
+    rows = all_jobs()["hourly_gap_interpolation"](spark, awkward_dir)
+    rows.collect()
+    executed = plan_of(rows).partition("Initial Plan")[0]
+    assert shuffles(executed) == 2 and executed.count("FileScan") == 1
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", executed)
+
+
+def test_a_gap_of_centuries_is_spread_over_all_tasks(spark):
+    readings = [{"data_hora": f"{year}-01-01T00:00", "temperatura_c": 20.0} for year in (2025, 2425)]
+    hours = interpolate_temperature(refine.type_hourly(raw_hourly(spark, *readings)))
+    by_task = values(hours.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == 146_097 * 24 + 1
+    assert len(by_task) >= 8 and max(by_task) < sum(by_task) / 7
