@@ -6,19 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from garoa.operators import latest, versions
 from garoa.schemas import MONTH, SILVER_DAILY
-from garoa.sources.tables import Table
+from garoa.sources import files
+from garoa.sources.tables import Partition, Table, in_partitions
 from garoa.workspace import materialize
 
 
 class DailyStore:
-    """One row per location and date, with silver's columns and missing measures null."""
+    """One row per location and date, with silver's columns and missing measures null.
+
+    A merge copies its months aside before it replaces them. Until it has finished, reads use that copy, and the
+    next merge begins by putting it back. A merge that stops has therefore not happened.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, MONTH)
+        self.spark, self.table = spark, Table(spark, path, MONTH)
+        self._saved_rows, self._saved_months = Table(spark, f"{path}/_undo/rows"), Table(spark, f"{path}/_undo/months")
+        self._merging, self._merged = (f"{self._saved_months.path}/_{stage}" for stage in ("merging", "merged"))
 
     def read(self) -> DataFrame:
         """The stored observations."""
-        return self.table.read(SILVER_DAILY)
+        rows = self.table.read(SILVER_DAILY)
+        if months := self._unfinished_months():
+            return rows.where(~in_partitions(MONTH, months)).unionByName(self._saved_rows.read(SILVER_DAILY))
+        return rows
 
     def load(self, typed: DataFrame) -> None:
         """Replace the table with the newest versions among ``typed``."""
@@ -26,7 +36,19 @@ class DailyStore:
 
     def merge(self, typed: DataFrame) -> DataFrame:
         """Merge late and re-landed rows, rewriting only their months. Returns the location months that changed."""
-        months = self.table.partitions_in(typed.where(latest.has_daily_key()))
-        changes = materialize(versions.before_and_after(self.table.read_partitions(months, SILVER_DAILY), typed))
+        if files.exists(self.spark, self._merging):
+            self.table.restate(self._unfinished_months(), self._saved_rows.read(SILVER_DAILY))
+            files.rename(self.spark, self._merging, self._merged)
+
+        months = self._saved_months.store(typed.where(latest.has_daily_key()).select(*MONTH).distinct())
+        before = self._saved_rows.store(self.table.read_partitions(self.table.partitions_in(months), SILVER_DAILY))
+        changes = materialize(versions.before_and_after(before, typed))
+        files.make_folder(self.spark, self._merging)
         self.table.replace_partitions(versions.state_after(changes))
+        files.rename(self.spark, self._merging, self._merged)
         return versions.restated_months(changes)
+
+    def _unfinished_months(self) -> set[Partition]:
+        if not files.exists(self.spark, self._merging):
+            return set()
+        return self.table.partitions_in(self._saved_months.read(SILVER_DAILY))

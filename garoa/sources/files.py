@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use, in a folder that exists."""
+    system, location = _resolve(spark, path)
+    if not system.rename(location, _path_class(spark._jvm)(new_path)):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def read_bytes(spark: SparkSession, path: str, start: int, count: int) -> bytes:
+    """Up to ``count`` bytes of a file, from ``start`` on."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute path with its file system's scheme."""
     system, location = _resolve(spark, path)
@@ -37,5 +56,10 @@ def escape(path: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(spark._jvm)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@cache
+def _path_class(jvm):
+    return jvm.org.apache.hadoop.fs.Path

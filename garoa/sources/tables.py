@@ -1,11 +1,11 @@
-"""Parquet tables: writing whole tables or single partitions, and registering them in the catalog."""
+"""Parquet tables: reading and writing them whole, by partition, or in numbered steps."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,28 @@ class Table:
         """Add rows."""
         self._save(rows, "append")
 
+    def append_once(self, rows: DataFrame, step: int) -> None:
+        """Add rows as the given one of a rising series of steps, such as a stream's batches, however often called.
+
+        The files are written to a hidden folder, the step is marked as taken, and then they are moved into place.
+        A repeated call only moves what is left, and does not compute ``rows``.
+        """
+        spark, incoming, mark = self.spark, f"{self.path}/_incoming", f"{self.path}/_appended-"
+        marks = files.matching(spark, f"{files.escape(mark)}*")
+        if not marks or int(marks[0].rpartition("-")[2]) < step:
+            staging = Table(spark, incoming, ("step", *self.partition_by), self.rebalance and bool(self.partition_by))
+            staging.replace(rows.withColumn("step", F.lit(step)))
+            if marks:
+                files.rename(spark, marks[0], f"{mark}{step}")
+            else:
+                files.make_folder(spark, f"{mark}{step}")
+        depth = len(self.partition_by)
+        for staged in files.matching(spark, f"{files.escape(incoming)}/step={step}/{'*/' * depth}*.parquet"):
+            *partition, name = staged.split("/")[-depth - 1 :]
+            folder = "/".join([self.path, *partition])
+            files.make_folder(spark, folder)
+            files.rename(spark, staged, f"{folder}/{name}")
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._save(rows, "overwrite", partitionOverwriteMode="static")
@@ -94,6 +116,12 @@ class Table:
             rows.write.save(self.path, "parquet", mode, list(self.partition_by), compression="snappy", **options)
 
 
+def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
+    """Whether a row's integer or date ``columns`` are one of ``partitions``. Prunes partitions, and is never null."""
+    path = F.concat_ws("/", *[F.coalesce(F.col(name).cast("string"), F.lit(str(None))) for name in columns])
+    return path.isin(["/".join(map(str, partition)) for partition in partitions])
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)

@@ -84,6 +84,23 @@ def test_a_merge_leaves_other_months_alone_and_can_be_repeated(spark, tmp_path):
     assert september and september <= set(tmp_path.rglob("*.parquet"))
 
 
+def test_a_merge_that_stops_within_its_commit_has_not_happened(spark, tmp_path, monkeypatch):
+    def lose_october(table, rows):
+        replace_partitions(table, rows.where("mes = 11"))
+        Table(spark, table.folder_of((2025, 10))).replace(rows.drop("ano", "mes").limit(0))
+        raise InterruptedError
+
+    store, replace_partitions = DailyStore(spark, str(tmp_path)), Table.replace_partitions
+    store.load(type_daily(raw_daily(spark, {"data": "2025-10-01", "chuva_mm": 1.0}, {"chuva_mm": 2.0})))
+    late = raw_daily(spark, {"chuva_mm": 3.0, "landed_at": later(1)}, {"data": "2025-11-01", "chuva_mm": 4.0})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace_partitions", lose_october)
+        store.merge(type_daily(late))
+    assert sorted(values(store.read(), "chuva_mm")) == [1.0, 2.0]
+    assert sorted(values(store.merge(type_daily(late)), "mes", "rain_after_mm")) == [(10, 4.0), (11, 4.0)]
+    assert sorted(values(store.read(), "chuva_mm")) == [1.0, 3.0, 4.0]
+
+
 def test_a_snapshot_replaces_the_one_before(spark, tmp_path, awkward_data):
     raw = awkward_data.raw(DAILY)
     for _ in range(2):
