@@ -7,7 +7,6 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
-from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -59,9 +58,10 @@ def _call(transport: Transport, url: str | None, timeout_s: float) -> dict:
         return {"error": "the location has no coordinates"}
     try:
         status, body = transport(url, timeout_s)
-    except (OSError, HTTPException) as silence:
-        return {"error": f"{type(silence).__name__}: {silence}"}
-    return {"status": status, "body": body}
+        return {"status": pa.scalar(status, pa.int32()), "body": pa.scalar(body, pa.string())}
+    except Exception as failure:
+        # Whatever goes wrong with one call, also an answer that cannot be stored, must not cost the others theirs.
+        return {"error": f"{type(failure).__name__}: {failure}".encode(errors="replace").decode()}
 
 
 # Ships the task functions with the job, so executors need not have this package installed.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import threading
 import time
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -26,10 +28,11 @@ from garoa.workspace import materialize
 class LiveService:
     """The weather service behind two URLs, called by ``tasks`` tasks that share ``calls_per_second``.
 
+    Passes take turns, so the rate holds for all users of one service together, such as both grains.
     Each attempt is one pass over the requests that are still open, so the wait between attempts is
     spent once for all of them. Answers go straight from the calling task into the table at
-    ``log_path``. A call that is in that log is never made again: reuse the path to resume a run, and
-    take a new one to get fresh answers.
+    ``log_path``, which is committed after about ``commit_every_s`` of calls. A call that is in that log is never
+    made again: reuse the path to resume a run, and take a new one to get fresh answers.
     """
 
     archive_url: str
@@ -39,24 +42,37 @@ class LiveService:
     tasks: int = 8
     transport: http.Transport = http.get
     sleep: Callable[[float], None] = time.sleep
+    commit_every_s: float = 300.0
+    _turn: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
-    def calls(self, requests: DataFrame, grain: Grain, period: Period, policy: RetryPolicy) -> DataFrame:
+    def calls(
+        self, requests: DataFrame, grain: Grain, period: Period, policy: RetryPolicy, time_zone: str = LOCAL_ZONE
+    ) -> DataFrame:
         """Make the calls that ``policy`` allows and return them as stored."""
         log = Table(requests.sparkSession, f"{self.log_path}/{grain.name}")
 
         def logged(scope: RetryPolicy) -> DataFrame:
             return RecordedService(log.read(CALLS)).calls(requests, grain, period, scope)
 
+        def call(wanted: DataFrame, endpoint: str, step: RetryPolicy) -> None:
+            due = wanted.join(logged(step).where(F.col("endpoint") == endpoint), REQUEST_KEY, "left_anti")
+            due = materialize(due.select(*REQUEST_KEY, self._url(grain, endpoint, time_zone).alias("url")))
+            commits = math.ceil(due.count() / max(1, self.calls_per_second * self.commit_every_s))
+            for commit in range(commits):
+                share = due.where(F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(commits)) == commit)
+                with self._turn:
+                    log.append(self._fetch(share, grain, endpoint, step))
+
         still_open = requests.select(*REQUEST_KEY, "latitude", "longitude")
         for attempt in policy.attempts:
             step = replace(policy, attempts=range(attempt, attempt + 1))
-            log.append(self._fetch(still_open, logged(step), grain, ARCHIVE, step))
+            call(still_open, ARCHIVE, step)
             if policy.fallback:
                 archive = judge_calls(logged(step).where(F.col("endpoint") == ARCHIVE), grain)
                 unserved = still_open.join(
                     archive.where(calls_for_forecast(F.col("verdict"))), REQUEST_KEY, "left_semi"
                 )
-                log.append(self._fetch(unserved, logged(step), grain, FORECAST, step))
+                call(unserved, FORECAST, step)
             if attempt == policy.attempts[-1]:
                 break
             unsettled = settle(logged(step), grain, step, still_open).where(F.col("outcome") == EXHAUSTED)
@@ -66,25 +82,23 @@ class LiveService:
             self.sleep(policy.wait_after(attempt))
         return logged(policy)
 
-    def _fetch(self, requests: DataFrame, made: DataFrame, grain: Grain, endpoint: str, step: RetryPolicy) -> DataFrame:
+    def _fetch(self, requests: DataFrame, grain: Grain, endpoint: str, step: RetryPolicy) -> DataFrame:
         interval_s = self.tasks / self.calls_per_second
         fetch = partial(http.fetch_paced, transport=self.transport, interval_s=interval_s, timeout_s=step.timeout_s)
         return (
-            requests.join(made.where(F.col("endpoint") == endpoint), REQUEST_KEY, "left_anti")
-            .repartition(self.tasks, *REQUEST_KEY)
-            .select(*REQUEST_KEY, self._url(grain, endpoint).alias("url"))
+            requests.repartition(self.tasks, *REQUEST_KEY)
             .mapInArrow(fetch, from_arrow_schema(http.ANSWER))
             .withColumns({"grain": F.lit(grain.name), "endpoint": F.lit(endpoint), "attempt": F.lit(step.attempts[0])})
             .select(*CALLS.names)
         )
 
-    def _url(self, grain: Grain, endpoint: str) -> Column:
+    def _url(self, grain: Grain, endpoint: str, time_zone: str) -> Column:
         base = self.archive_url if endpoint == ARCHIVE else self.forecast_url
         day = F.col("data_referencia")
         parameters = {
             "latitude": F.col("latitude"),
             "longitude": F.col("longitude"),
-            "timezone": F.url_encode(F.lit(LOCAL_ZONE)),
+            "timezone": F.url_encode(F.lit(time_zone)),
             **({"start_date": day, "end_date": day} if endpoint == ARCHIVE else {"past_days": F.lit(1)}),
         }
         start = f"{base}{'&' if '?' in base else '?'}{grain.member}={','.join(grain.arrays)}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ class Grain:
     time_column: str
     arrays: Mapping[str, str]
     location_columns: Mapping[str, str]
+    location_key: Sequence[str]
     raw_schema: StructType
 
 
@@ -28,6 +29,7 @@ DAILY = Grain(
     time_column="data",
     arrays=schemas.DAILY_ARRAYS,
     location_columns={},
+    location_key=("codigo_ibge",),
     raw_schema=schemas.RAW_DAILY,
 )
 HOURLY = Grain(
@@ -36,6 +38,7 @@ HOURLY = Grain(
     time_column="data_hora",
     arrays=schemas.HOURLY_ARRAYS,
     location_columns={"nome": "municipio", "nome_uf": "uf"},
+    location_key=schemas.PLACE,
     raw_schema=schemas.RAW_HOURLY,
 )
 

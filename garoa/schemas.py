@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 STRING, DOUBLE, INT, LONG = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType()
 DATE, INSTANT, LOCAL_TIME = T.DateType(), T.TimestampType(), T.TimestampNTZType()
+BOOLEAN = T.BooleanType()
 
 # The weather service's array names and the columns they become, in column order.
 DAILY_ARRAYS = {

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -15,8 +16,10 @@ def spark(tmp_path_factory):
     """A local session that, like a cluster, retries a failed task."""
     settings = {
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of tiny jobs never repay the optimising compiler, and Hadoop starts processes for each local file.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        + " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux"),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -28,13 +31,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Ten locations over two years."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A hundred locations: enough to judge a model."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
+
+
+def _sample(name: str) -> str:
+    return str(Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), name))
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +56,15 @@ def awkward_data(spark, awkward_dir) -> Dataset:
     return Dataset(spark, awkward_dir)
 
 
+@pytest.fixture
+def own_catalog(spark):
+    """Unregister the lakes that a test builds, so that the next can use their names."""
+    yield
+    for (database,) in spark.sql("SHOW DATABASES").collect():
+        for table in spark.sql(f"SHOW TABLES IN {database}").collect():
+            spark.sql(f"DROP TABLE {database}.{table.tableName}")
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -12,11 +12,13 @@ from pyspark import TaskContext
 
 from garoa import schemas
 from garoa.collection import http, progress
+from garoa.collection.collector import Collector
 from garoa.collection.live import LiveService
 from garoa.collection.outcomes import settle
 from garoa.collection.policy import POLICIES, RetryPolicy
 from garoa.functions.clock import Period
 from garoa.grains import DAILY, HOURLY
+from garoa.sources.tables import Table
 from tests.rows import frame, values
 
 PERIOD = Period(date(2025, 11, 11), date(2025, 11, 11))
@@ -99,10 +101,48 @@ def test_all_tasks_together_keep_to_the_call_rate(spark, service_with):
     assert (times[-1] - times[0]).total_seconds() >= 0.99
 
 
+def test_both_grains_share_the_rate_and_the_time_zone_and_a_bad_call_fails_alone(spark, tmp_path, service_with, asked):
+    usual = service_with().transport
+
+    def transport(url, timeout_s):
+        if "latitude=7.0" in url:
+            raise ValueError("no such place")
+        return (200, "\ud800") if "latitude=8.0" in url else usual(url, timeout_s)
+
+    service = service_with(transport=transport, calls_per_second=10)
+    locations = requests_at(spark, [1] * 12 + [7, 8]).drop("data_referencia")
+    policies = {(grain, "backfill"): RetryPolicy(range(1, 2)) for grain in (DAILY, HOURLY)}
+    collector = Collector(spark, str(tmp_path), locations, service, policies=policies, time_zone="America/Noronha")
+    collector.backfill(PERIOD)
+
+    times = sorted(values(spark.read.parquet(service.log_path, recursiveFileLookup=True), "requested_at"))
+    assert len(times) == 28
+    assert all((later - earlier).total_seconds() >= 0.99 for earlier, later in zip(times, times[10:]))
+    assert all("timezone=America%2FNoronha" in url for url in asked.read_text().split())
+    for grain in (DAILY, HOURLY):
+        errors = [error.partition(":")[0] for error in values(collector.rejects(grain).sort("codigo_ibge"), "error")]
+        assert errors == ["ValueError", "UnicodeEncodeError"]
+        assert collector.zone(grain).read().count() == 24
+
+
+def test_a_stop_within_a_pass_keeps_the_answers_so_far(spark, service_with, asked, monkeypatch):
+    def append_and_stop(table, rows):
+        append(table, rows)
+        raise InterruptedError
+
+    append, service = Table.append, service_with(commit_every_s=0.01)
+    request = requests_at(spark, range(10, 40)), DAILY, PERIOD, RetryPolicy(range(1, 2))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", append_and_stop)
+        service.calls(*request)
+    assert 0 < len(asked.read_text().split()) < 20
+    assert service.calls(*request).count() == len(asked.read_text().split()) == 30
+
+
 def test_a_lost_task_leaves_each_answer_stored_once(spark, service_with, configure):
     def transport(url, timeout_s):
         if "latitude=9.0" in url and TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("task lost")
+            raise SystemExit("task lost")
         return 200, str(TaskContext.get().attemptNumber())
 
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
