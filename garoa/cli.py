@@ -1,4 +1,4 @@
-"""The command line: collect, backfill, replay, refresh and the ready-made jobs."""
+"""The command line: collect, backfill, replay, repair, refresh and the ready-made jobs."""
 
 from __future__ import annotations
 
@@ -14,15 +14,19 @@ from pyspark.sql import SparkSession
 from garoa.collection.collector import Collector
 from garoa.collection.live import LiveService
 from garoa.collection.service import RecordedService, WeatherService
-from garoa.functions.clock import Period
+from garoa.deployment import bootstrap
+from garoa.functions.clock import LOCAL_ZONE, Period
 from garoa.grains import BOTH, DAILY, HOURLY, MODES, grains_of
 from garoa.nightly import NightlyRun
 from garoa.plans.registry import all_jobs
 from garoa.schemas import CALLS
 from garoa.session import build_session
+from garoa.sources.catalog import Namespace
 from garoa.sources.location_list import LocationStore, read_lines
 from garoa.sources.raw_zone import RawZone
+from garoa.streaming.daily import LOCATION_BUCKETS
 from garoa.streaming.lake import Lake
+from garoa.streaming.lake_reports import contents
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -46,10 +50,19 @@ def _parser() -> argparse.ArgumentParser:
     source = fetching.add_mutually_exclusive_group(required=True)
     source.add_argument("--service", nargs=2, metavar=("ARCHIVE_URL", "FORECAST_URL"), help="the live endpoints")
     source.add_argument("--recorded", metavar="PATH", help="a stored call log to answer from instead")
-    fetching.add_argument("--calls-per-second", type=float, default=LiveService.calls_per_second, help="per grain")
-    fetching.add_argument("--tasks", type=int, default=LiveService.tasks, help="concurrent calls per grain")
+    fetching.add_argument("--calls-per-second", type=float, default=LiveService.calls_per_second, help="in all")
+    fetching.add_argument("--tasks", type=int, default=LiveService.tasks, help="concurrent calls")
     fetching.add_argument("--call-log", metavar="PATH", help="where live answers go; reuse it to resume a run")
     fetching.add_argument("--marker-per-grain", action="store_true", help="let each grain keep its own progress")
+    fetching.add_argument("--time-zone", default=LOCAL_ZONE, help="decides yesterday and goes with every request")
+
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("--namespace", default="", help="register the tables as NAMESPACE_gold.clima_extremos and so on")
+    named.add_argument("--take-over", action="store_true", help="move names that point at another lake")
+
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("first", type=date.fromisoformat)
+    dated.add_argument("last", type=date.fromisoformat)
 
     by_mode = argparse.ArgumentParser(add_help=False, parents=[fetching])
     by_mode.add_argument("--mode", choices=MODES, default=BOTH)
@@ -65,18 +78,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command("locations", _locations, rooted).add_argument("list", help="semicolon-separated location list")
     command("collect", _collect, by_mode)
-    backfill = command("backfill", _backfill, by_mode)
-    backfill.add_argument("first", type=date.fromisoformat)
-    backfill.add_argument("last", type=date.fromisoformat)
+    command("backfill", _backfill, by_mode, dated)
     command("replay", _replay, by_mode)
-    command("nightly", _nightly, fetching)
+    command("repair", _repair, fetching)
+    command("bootstrap", _bootstrap, fetching, named, dated)
+    nightly = command("nightly", _nightly, fetching, named)
+    nightly.add_argument("--buckets", type=int, default=LOCATION_BUCKETS, help="location groups per month of trends")
 
-    refresh = command("refresh", _refresh, rooted)
+    refresh = command("refresh", _refresh, rooted, named)
     refresh.add_argument("tables", nargs="*", help="such as gold.clima_tendencias; by default all")
     refresh.add_argument("--daily-path", help="raw daily files; by default those under the root")
     refresh.add_argument("--hourly-path", help="raw hourly files; by default those under the root")
     refresh.add_argument("--every", metavar="INTERVAL", help='keep running, for example "5 minutes"')
-    refresh.add_argument("--mixed-layouts", action="store_true", help="accept raw files with retyped columns")
 
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="see the jobs command")
@@ -119,19 +132,30 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{grain.name}: {collector.rejects(grain).count()} requests still fail")
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch the days that are missing from each location's daily history."""
+    _collector(spark, options).repair_daily_gaps().groupBy("outcome").count().show()
+
+
+def _bootstrap(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Deploy for the first time: backfill a date range, collect yesterday and publish all tables."""
+    lake = bootstrap(_collector(spark, options), Period(options.first, options.last), namespace=_namespace(options))
+    contents(lake, by=()).sort("table_name").show(truncate=False)
+
+
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> None:
     """Collect daily observations and carry them into the deduplicated trends."""
-    NightlyRun(_collector(spark, options)).run()
+    NightlyRun(_collector(spark, options), namespace=_namespace(options), buckets=options.buckets).run()
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the bronze, silver and gold tables up to date."""
     daily_path = options.daily_path or RawZone(spark, options.root, DAILY).path
     hourly_path = options.hourly_path or RawZone(spark, options.root, HOURLY).path
-    lake = Lake(spark, options.root, daily_path, hourly_path, mixed_layouts=options.mixed_layouts)
+    lake = Lake(spark, options.root, daily_path, hourly_path, namespace=_namespace(options))
     if options.every:
-        lake.run_continuously(options.every, *options.tables)
-        spark.streams.awaitAnyTermination()
+        with lake.run_continuously(options.every, *options.tables):
+            spark.streams.awaitAnyTermination()
     else:
         lake.refresh(*options.tables)
 
@@ -146,12 +170,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _collector(spark: SparkSession, options: argparse.Namespace) -> Collector:
-    locations = LocationStore(spark, options.root).read()
+    locations, service = LocationStore(spark, options.root).read(), _service(spark, options)
     return Collector(
-        spark, options.root, locations, _service(spark, options), marker_per_grain=options.marker_per_grain
+        spark, options.root, locations, service, marker_per_grain=options.marker_per_grain, time_zone=options.time_zone
     )
 
 
+def _namespace(options: argparse.Namespace) -> Namespace:
+    return Namespace(options.namespace, options.take_over)
+
+
 def _service(spark: SparkSession, options: argparse.Namespace) -> WeatherService:
     if options.recorded:
         return RecordedService(spark.read.schema(CALLS).parquet(options.recorded, recursiveFileLookup=True))

@@ -21,18 +21,23 @@ from garoa.sources.tables import Table
 from garoa.streaming.replay import in_waves
 from garoa.workspace import new_folder
 
+SNAPSHOT = "raw.clima_diario_snapshot"
+
 
 def raw_snapshot_preview(spark: SparkSession, data_dir: str, rows: int = 10, out: str | None = None) -> DataFrame:
     """Store all raw daily rows as the table ``raw.clima_diario_snapshot`` and show a few, with its size."""
     table = Table(spark, f"{out or new_folder(spark, 'snapshot')}/clima_diario_snapshot")
     snapshot = table.store(Dataset(spark, data_dir).raw(DAILY))
-    catalog.register(table, "raw.clima_diario_snapshot", snapshot.schema, "Copy of the raw daily rows", "raw")
+    namespace = catalog.scratch_namespace(spark, [SNAPSHOT])
+    catalog.register(table, SNAPSHOT, snapshot.schema, "Copy of the raw daily rows", "raw", namespace)
     return snapshot.limit(rows).withColumn("snapshot_rows", F.lit(snapshot.count()).cast("long"))
 
 
 def raw_zone_replace_days(spark: SparkSession, data_dir: str, runs: int = 2, out: str | None = None) -> DataFrame:
     """Rebuild the hourly raw zone from its landing log: whole days replace, replays add."""
     zone = RawZone(spark, out or new_folder(spark, "raw-zone"), HOURLY)
+    if zone.exists():
+        raise FileExistsError(f"{zone.path} is in use; the log's replays would be added to it a second time")
     for landings in in_waves(Dataset(spark, data_dir).raw(HOURLY), "landed_at", runs):
         zone.apply_landings(landings)
     return zone.read()

@@ -6,6 +6,8 @@ from garoa.functions.clock import Period
 
 NOW = datetime(2025, 11, 15, 2, 30, tzinfo=timezone.utc)
 BACKFILL_PERIOD = Period(date(2025, 11, 5), date(2025, 11, 11))
+# At NOW it is already the next day here, unlike in São Paulo.
+DEPLOYMENT_ZONE = "America/Noronha"
 FIRST_LOAD_UNTIL = datetime(2025, 11, 3, tzinfo=timezone.utc)
 MODEL_TEST_FROM = date(2025, 9, 1)
 FORECAST_TEST_FROM = date(2025, 11, 12)

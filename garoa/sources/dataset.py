@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from garoa import schemas
 from garoa.grains import DAILY, HOURLY, Grain
 from garoa.operators import latest, refine
+from garoa.sources import files
 
 MAX_STATES = 1000
 
@@ -38,6 +39,10 @@ class Dataset:
         """Daily rows of another collector version, in whatever layout it wrote."""
         return self.spark.read.parquet(self.path_of("raw_diario_drift"))
 
+    def daily_paths_with_drift(self) -> str:
+        """A pattern that matches the daily landing log and the other collector version's rows."""
+        return f"{files.escape(str(self.folder).rstrip('/'))}/{{raw_diario,raw_diario_drift}}.parquet"
+
     def locations(self) -> DataFrame:
         """The location list in use. A missing list is an error."""
         return self._read("municipios", schemas.LOCATIONS)

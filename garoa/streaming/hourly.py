@@ -16,7 +16,7 @@ from garoa.operators.hourly import state_windows
 from garoa.operators.skew import join_on
 from garoa.schemas import DATE, DOUBLE, HOURLY_COLUMNS, LOCAL_TIME, LONG, PLACES, STRING, struct_of
 from garoa.sources.tables import Partition, Table
-from garoa.streaming.maintained import Journal, JournaledTable, MaintainedTable
+from garoa.streaming.maintained import MaintainedTable, State, StatefulTable
 from garoa.workspace import materialize
 
 BY_DAY = struct_of(data=DATE)
@@ -34,19 +34,17 @@ class DistinctReadings(MaintainedTable):
     """
 
     schema = StructType([schemas.SILVER_HOURLY[name] for name in HOURLY_COLUMNS])
-    partitioning = struct_of(BY_DAY, batch=LONG)
+    partitioning = BY_DAY
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         readings = materialize(
             _with_day(batch.dropna(subset="data_hora").select(*HOURLY_COLUMNS).distinct(), "data_hora")
         )
-        passed = Journal(self.spark, self.table.path, BY_DAY.names, readings.schema)
-        days = [tuple(day) for day in readings.select("data").distinct().collect()]
-        seen = passed.read(days).where(F.col("batch") < batch_id).select(*HOURLY_COLUMNS)
-        passed.record(join_on(readings, seen.hint("merge"), HOURLY_COLUMNS, "left_anti"), batch_id)
+        seen = self.table.read_partitions(self.table.partitions_in(readings), self.schema)
+        self.table.append_once(join_on(readings, seen.hint("merge"), HOURLY_COLUMNS, "left_anti"), batch_id)
 
 
-class StateWindows(JournaledTable):
+class StateWindows(StatefulTable):
     """Six-hour figures per state. Readings that land too late go to a side table and change nothing."""
 
     schema = struct_of(
@@ -64,18 +62,17 @@ class StateWindows(JournaledTable):
         deadline = F.timestamp_add("HOUR", F.lit(self.allowed_lateness_hours), "data_hora")
         is_late = clock_time("ingested_at") > deadline
         readings = batch.where(latest.is_whole_hour())
-        Table(self.spark, f"{self.folder}/late/batch={batch_id}").replace(readings.where(is_late))
+        Table(self.spark, f"{self.folder}/late").append_once(readings.where(is_late), batch_id)
         super().update(readings.where(~is_late), batch_id)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _with_day(latest.hourly_values(batch, _RAIN_VERSION), "data_hora")
 
-    def refresh(self, journal: Journal, touched: set[Partition], batch_id: int) -> None:
-        newest = latest.hourly_values(journal.read(touched), ("temperatura_c", "precipitacao_mm"))
-        self.table.replace_partitions(_with_day(state_windows(newest), "window_start"))
+    def refresh(self, state: State, touched: set[Partition], batch_id: int) -> None:
+        self.table.replace_partitions(_with_day(state_windows(state.read(touched)), "window_start"))
 
 
-class RainAlerts(JournaledTable):
+class RainAlerts(StatefulTable):
     """The sliding 24-hour windows with heavy rain. An alert is withdrawn if revisions lower its total."""
 
     schema = struct_of(PLACES, window_start=LOCAL_TIME, total_mm=DOUBLE, hour_count=LONG, peak_hour_mm=DOUBLE)
@@ -84,14 +81,14 @@ class RainAlerts(JournaledTable):
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _with_day(latest.hourly_values(batch, _RAIN_VERSION), "data_hora")
 
-    def refresh(self, journal: Journal, touched: set[Partition], batch_id: int) -> None:
+    def refresh(self, state: State, touched: set[Partition], batch_id: int) -> None:
         # A window lies on the day it starts and the next.
         stale = _shifted(touched, (-1, 0))
-        alerts = rainfall.alerts(_rain(journal, _shifted(stale, (0, 1))))
+        alerts = rainfall.alerts(_rain(state, _shifted(stale, (0, 1))))
         self.table.restate(stale, _on_days(_with_day(alerts, "window_start"), stale))
 
 
-class RainEvents(JournaledTable):
+class RainEvents(StatefulTable):
     """Each place's rain events, stored under the day they begin. Late readings join, split or remove them."""
 
     schema = struct_of(
@@ -102,16 +99,16 @@ class RainEvents(JournaledTable):
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _with_day(latest.hourly_values(batch, _RAIN_VERSION), "data_hora")
 
-    def refresh(self, journal: Journal, touched: set[Partition], batch_id: int) -> None:
+    def refresh(self, state: State, touched: set[Partition], batch_id: int) -> None:
         # Events have no greatest length, so the days read are widened until none runs off their edge.
-        recorded, margin = journal.partitions(), 3
+        margin = 3
         while True:
-            loaded = _shifted(touched, range(-margin, margin + 1)) & recorded
-            events = materialize(_with_day(rainfall.events(_rain(journal, loaded)), "first_hour"))
+            loaded = _shifted(touched, range(-margin, margin + 1))
+            events = materialize(_with_day(rainfall.events(_rain(state, loaded)), "first_hour"))
             reach = _days_in_reach(events)
             stale = _shifted(touched, (0, 1)) | {start for start, days in reach.items() if days & touched}
             needed = stale.union(*[days for start, days in reach.items() if start in stale])
-            if needed & recorded <= loaded:
+            if not state.holding(needed - loaded):
                 break
             margin *= 2
         self.table.restate(stale, _on_days(events, stale))
@@ -125,8 +122,8 @@ def _days_in_reach(events: DataFrame) -> dict[Partition, set[Partition]]:
     return {(day,): _shifted([(day,)], range(before, after + 1)) for day, before, after in spans}
 
 
-def _rain(journal: Journal, days: Iterable[Partition]) -> DataFrame:
-    return latest.hourly_values(journal.read(days), ("precipitacao_mm",))
+def _rain(state: State, days: Iterable[Partition]) -> DataFrame:
+    return state.read(days).select(*schemas.HOURLY_KEY, "precipitacao_mm")
 
 
 def _with_day(rows: DataFrame, local_time: str) -> DataFrame:

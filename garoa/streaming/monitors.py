@@ -9,9 +9,9 @@ from garoa.collection.audit import CALL_KEY, service_health
 from garoa.functions.clock import calendar_parts, clock_time
 from garoa.schemas import DATE, DOUBLE, INSTANT, INT, LONG, PLACE, PLACES, STRING, struct_of
 from garoa.sources.tables import Partition
-from garoa.streaming.daily import BY_MONTH
+from garoa.streaming.daily import BY_MONTH_AND_DAY
 from garoa.streaming.hourly import BY_DAY
-from garoa.streaming.maintained import Journal, JournaledTable
+from garoa.streaming.maintained import State, StatefulTable
 
 _LANDINGS = ("daily_landed_at", "hourly_landed_at")
 
@@ -23,14 +23,14 @@ def both_grains(daily: DataFrame, hourly: DataFrame) -> DataFrame:
     return days.unionByName(hours, allowMissingColumns=True)
 
 
-class GrainArrivals(JournaledTable):
+class GrainArrivals(StatefulTable):
     """When each grain first landed per place and date, and whether they came together, apart or alone.
 
     An outer stream-stream join would need a watermark and could not complete a row after emitting it.
     """
 
     schema = struct_of(PLACES, data=DATE, daily_landed_at=INSTANT, hourly_landed_at=INSTANT, pairing=STRING)
-    partitioning = BY_MONTH
+    partitioning = BY_MONTH_AND_DAY
     together_hours = 24
 
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ class GrainArrivals(JournaledTable):
             .groupBy(*PLACE, "data")
             .agg(*[F.min(name).alias(name) for name in _LANDINGS])
         )
-        return first.withColumns(calendar_parts("data")).drop("dia")
+        return first.withColumns(calendar_parts("data"))
 
-    def refresh(self, journal: Journal, touched: set[Partition], batch_id: int) -> None:
+    def refresh(self, state: State, touched: set[Partition], batch_id: int) -> None:
         daily, hourly = map(F.unix_micros, _LANDINGS)
         pairing = (
             F.when(hourly.isNull(), "daily_only")
@@ -49,10 +49,10 @@ class GrainArrivals(JournaledTable):
             .when(F.abs(daily - hourly) <= self.together_hours * 3_600_000_000, "together")
             .otherwise("apart")
         )
-        self.table.replace_partitions(self.reduce(journal.read(touched)).withColumn("pairing", pairing))
+        self.table.replace_partitions(self.reduce(state.read(touched)).withColumn("pairing", pairing))
 
 
-class ServiceHealth(JournaledTable):
+class ServiceHealth(StatefulTable):
     """The weather service's health in ten-minute windows, following a stream of logged calls."""
 
     schema = struct_of(
@@ -72,8 +72,8 @@ class ServiceHealth(JournaledTable):
     def reduce(self, batch: DataFrame) -> DataFrame:
         return _with_utc_day(batch.select(*CALL_KEY, "requested_at", "status", "elapsed_ms").distinct(), "requested_at")
 
-    def refresh(self, journal: Journal, touched: set[Partition], batch_id: int) -> None:
-        self.table.replace_partitions(_with_utc_day(service_health(journal.read(touched)), "window_start"))
+    def refresh(self, state: State, touched: set[Partition], batch_id: int) -> None:
+        self.table.replace_partitions(_with_utc_day(service_health(state.read(touched)), "window_start"))
 
 
 def _with_utc_day(rows: DataFrame, instant: str) -> DataFrame:

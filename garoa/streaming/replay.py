@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,17 @@ from garoa.workspace import side_by_side
 
 
 def in_waves(log: DataFrame, arrival: str, waves: int) -> list[DataFrame]:
-    """Cut a log into consecutive stretches of similar size by its never-null timestamp column ``arrival``."""
+    """Cut a log into consecutive stretches of similar size by its never-null timestamp column ``arrival``.
+
+    The cuts lie between hours and follow from exact counts, so the same log is always cut alike.
+    """
     if waves < 2:
         return [log]
-    fractions = [wave / waves for wave in range(1, waves)]
-    cuts = log.agg(F.percentile_approx(F.unix_micros(arrival), fractions, 100)).first()[0] or [0] * len(fractions)
-    reached = [F.lit(True), *[F.col(arrival) > F.timestamp_micros(F.lit(cut)) for cut in cuts], F.lit(False)]
+    hour = F.floor(F.unix_seconds(arrival) / 3600)
+    hours, counts = zip(*sorted(log.groupBy(hour).count().collect()) or [(0, 0)])
+    totals = list(accumulate(counts))
+    cuts = [hours[bisect_left(totals, totals[-1] * wave / waves)] for wave in range(1, waves)]
+    reached = [F.lit(True), *[hour > cut for cut in cuts], F.lit(False)]
     return [log.where(begun & ~ended) for begun, ended in pairwise(reached)]
 
 
@@ -35,11 +41,12 @@ def replay(
     """Bring a new maintained table up to date with history, and return it.
 
     Each log is delivered to an inbox wave by wave. ``prepare`` turns the inboxes' streams into the one
-    that the table follows; it is started after each wave and resumes from its checkpoint.
+    that the table follows; it is started after each wave and resumes from its checkpoint. Replaying the
+    same logs again delivers only the waves that are missing.
     """
     inboxes = [Table(table.spark, f"{table.folder}/inbox/{number}") for number in range(len(logs))]
     arrivals = prepare(*[stream_files(table.spark, inbox.path, log.schema) for inbox, log in zip(inboxes, logs)])
-    for wave in zip(*[in_waves(log, arrival, waves) for log in logs]):
-        side_by_side(table.spark, *[partial(inbox.append, rows) for inbox, rows in zip(inboxes, wave)])
+    for number, wave in enumerate(zip(*[in_waves(log, arrival, waves) for log in logs])):
+        side_by_side(table.spark, *[partial(inbox.append_once, rows, number) for inbox, rows in zip(inboxes, wave)])
         table.catch_up(arrivals)
     return table.read()

@@ -8,31 +8,38 @@ from pyspark.sql.types import StructType
 
 from garoa.session import table_settings
 from garoa.sources import files
-from garoa.sources.drift import decode_mixed_files
 from garoa.sources.tables import Table
 
-_WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
+# A backlog is taken in as several batches of at most this size, so that a stop costs one of them.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.garoa.batchBytes", 256 * 1024**3
+BATCH_FILES_SETTING, BATCH_FILES = "spark.garoa.batchFiles", 10_000
 
+_FILE_ENTRIES = "path string, modificationTime timestamp, length long, content binary"
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, mixed_layouts: bool = False) -> DataFrame:
+
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of each ``*.parquet`` file that appears anywhere under ``path``, once.
 
-    Unknown columns are ignored and absent ones are null. Retyped columns need ``mixed_layouts``,
-    which is slower; it can be switched on or off between runs without losing the stream's position.
+    Unknown columns are ignored and absent ones are null. For retyped columns see :func:`stream_file_names`.
     """
-    reader = _reader(spark).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
     with table_settings(spark):
-        if mixed_layouts:
-            return decode_mixed_files(reader.load(_awaited(spark, path), "binaryFile", _WHOLE_FILES), schema)
-        return reader.schema(schema).parquet(_awaited(spark, path))
+        return _by_bytes(spark, _parquet_files(spark)).schema(schema).parquet(_awaited(spark, path))
+
+
+def stream_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``length`` of each ``*.parquet`` file that appears under ``path``, once. None is opened."""
+    reader = _parquet_files(spark).option("maxFilesPerTrigger", spark.conf.get(BATCH_FILES_SETTING, str(BATCH_FILES)))
+    with table_settings(spark):
+        return reader.load(_awaited(spark, path), "binaryFile", _FILE_ENTRIES).select("path", "length")
 
 
-def stream_table(table: Table, schema: StructType) -> DataFrame:
-    """The rows that are appended to a table."""
+def stream_table(table: Table, schema: StructType, bounded: bool = True) -> DataFrame:
+    """The rows that are appended to a table, in ``bounded`` batches or all that are new at once."""
     # Spark moves partition columns to the end once it sees them, which may be after the stream has started.
     stored = StructType(sorted(schema, key=lambda field: field.name in table.partition_by))
+    reader = _by_bytes(table.spark, _reader(table.spark)) if bounded else _reader(table.spark)
     with table_settings(table.spark):
-        return _reader(table.spark).schema(stored).parquet(table.path).select(*schema.names)
+        return reader.schema(stored).parquet(table.path).select(*schema.names)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
@@ -52,9 +59,17 @@ def _reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
+def _parquet_files(spark: SparkSession) -> DataStreamReader:
+    return _reader(spark).option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+
+
+def _by_bytes(spark: SparkSession, reader: DataStreamReader) -> DataStreamReader:
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
+
 def _awaited(spark: SparkSession, path: str) -> str:
     """Spark refuses a path that does not exist yet, but waits for a pattern to match."""
-    if files.exists(spark, path):
+    if files.exists(spark, path) or files.matching(spark, path):
         return path
     parent, _, name = files.qualified(spark, path).rpartition("/")
     return f"{files.escape(parent)}/{{{files.escape(name)}}}"
