@@ -52,7 +52,11 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` as a table in the shared folder: computed once, read by column, and of a size that Spark knows."""
+    """``rows`` as a table in the shared folder: computed once, read by column, and of a size that Spark knows.
+
+    Spark broadcasts such a table only if it is small. Otherwise adaptive execution splits the hot keys of a join
+    with it, which it would not do for a join straight onto an aggregate.
+    """
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,8 +6,10 @@
 3. Only the texts of those nodes are shingled again. The pairs of a neighbourhood that survive pruning are verified
    on their exact shingle sets.
 
-Both comparisons run in tiles, so a huge bucket or family of near copies is spread over the cluster with nothing left
-out. Counting the links of a family of n different texts does take n² / 2 comparisons, but no pair is shuffled.
+Both comparisons run in tiles, so a huge bucket or neighbourhood is spread over the cluster with nothing left out,
+and no pair is ever shuffled. A flood of near copies is not compared pair by pair either. In a bucket, those that
+survive against one pivot are already connected. In a large neighbourhood, those near its centre are provably linked
+with each other. Only the remaining texts meet all the others.
 """
 
 from __future__ import annotations
@@ -15,18 +17,21 @@ from __future__ import annotations
 from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa.llm.documents import keyed, per_text, row_key, stored
-from garoa.llm.minhash import VALUE_TYPE, Pruner, Similarity, Sketcher, jaccard, shingle_sets
-from garoa.llm.tiles import Tile, compare_in_tiles, leaders
+from garoa.llm.minhash import VALUE_TYPE, Pruner, Similarity, Sketcher, consensus, is_central, jaccard, shingle_sets
+from garoa.llm.tiles import Comparison, Tile, compare_in_tiles, in_blocks, leaders
 from garoa.operators.components import connected_components
 from garoa.workspace import materialize
 
 BLOCK_TEXTS = 384
 BLOCK_SHINGLES = 500_000
 
+_TEXTS_PER_CENTRE = 7
+
 
 class JaccardJoin:
     """The links between the documents of ``docs``. Its results share their intermediate tables.
@@ -59,9 +64,10 @@ class JaccardJoin:
     def deduplicated(self) -> DataFrame:
         """One row of each class, that with the least id, with all its columns."""
         heads = stored(self._classified.where("key = head").select("key"), "class-heads")
-        kept = keyed(self.docs).join(heads, "key", "left_semi")
-        has_repeated_rows = not self._sketches.groupBy("key").count().where("count > 1").isEmpty()
-        return (kept.dropDuplicates(["key"]) if has_repeated_rows else kept).select("row.*")
+        rows = keyed(self.docs)
+        if not self._sketches.groupBy("key").count().where("count > 1").isEmpty():
+            rows = rows.dropDuplicates(["key"])
+        return rows.join(heads, "key", "left_semi").select("row.*")
 
     def copies(self) -> DataFrame:
         """``doc_id, copy_of`` for every row: the least id among the rows with the same words."""
@@ -71,7 +77,8 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """``doc_a, doc_b, jaccard`` for each link between different texts, which are named as in ``copies``."""
         list_pairs = partial(_linked_pairs, Pruner(self.similarity), self.similarity.threshold)
-        pairs = compare_in_tiles(self._suspects, list_pairs, "a bigint, b bigint, jaccard double")
+        everyone = self._suspects.withColumn("settled", F.lit(False))
+        pairs = self._verify(everyone, list_pairs, "a bigint, b bigint, jaccard double")
         for end in "ab":
             pairs = pairs.join(self._nodes.select(F.col("node").alias(end), F.col("key").alias(f"key_{end}")), end)
         ids = F.array_sort(F.array("key_a.doc_id", "key_b.doc_id"))
@@ -96,7 +103,7 @@ class JaccardJoin:
         return stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
     def _buckets(self) -> DataFrame:
-        """``group, blocks, node, signature`` for the nodes that share a band with another."""
+        """``group, node, signature`` where nodes share a band; ``settled`` if they survive against its ``pivot``."""
         signed = self._nodes.where("shingles > 0").select("node", "signature")
         size = self.similarity.band_values * VALUE_TYPE.itemsize
         bands = [
@@ -104,40 +111,73 @@ class JaccardJoin:
             for band in range(self.similarity.bands)
         ]
         entries = signed.select("node", F.explode(F.array(*bands)).alias("group"))
-        sizes = entries.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        sizes = entries.groupBy("group").agg(
+            F.count("*").alias("size"), F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("members")
+        )
         # Near copies meet in most bands; one bucket is enough for the same members.
-        shared = sizes.where("size > 1").groupBy("size", "members").agg(F.min("group").alias("group"))
-        buckets = stored(shared.select("group", F.ceil(F.col("size") / self.block_texts).alias("blocks")), "buckets")
-        return entries.join(buckets, "group").join(signed, "node")
+        shared = sizes.where("size > 1").groupBy("pivot", "members").agg(F.min("group").alias("group"))
+        buckets = stored(shared.drop("members").join(signed.toDF("pivot", "pivot_signature"), "pivot"), "buckets")
+        settled = _survives(Pruner(self.similarity), "signature", "pivot_signature").alias("settled")
+        members = entries.join(buckets, "group").join(signed, "node")
+        return stored(members.select("group", "node", "signature", "pivot", settled), "bucket-members")
 
     @cached_property
     def _suspects(self) -> DataFrame:
-        """The nodes of all neighbourhoods, with their shingle sets."""
-        connect = partial(_candidate_edges, Pruner(self.similarity))
-        edges = compare_in_tiles(self._buckets(), connect, "a bigint, b bigint").distinct()
-        found = connected_components(materialize(edges.withColumn("graph", F.lit(0).cast("long"))))
+        """The nodes that have a surviving candidate, with their neighbourhood as ``group`` and their texts."""
+        buckets, connect = self._buckets(), partial(_candidate_edges, Pruner(self.similarity))
+        edges = compare_in_tiles(in_blocks(buckets, F.lit(1 / self.block_texts)), connect, "a bigint, b bigint")
+        edges = edges.union(buckets.where("settled AND node != pivot").select("pivot", "node")).distinct()
+        found = connected_components(edges.withColumn("graph", F.lit(0).cast("long")))
         members = found.select("node", F.col("component").alias("group")).join(self._nodes.drop("fingerprint"), "node")
-        blocks = F.ceil(F.greatest(F.count("*") / self.block_texts, F.sum("shingles") / self.block_shingles))
-        sized = members.join(members.groupBy("group").agg(blocks.alias("blocks")), "group")
+        texts = self.docs.select(row_key().alias("key"), "text").join(stored(members, "neighbourhoods"), "key")
+        return stored(texts.drop("key").dropDuplicates(["node"]), "suspects")
 
-        texts = self.docs.select(row_key().alias("key"), "text").join(stored(sized, "neighbourhoods"), "key")
+    def _shingle_set(self) -> Column:
         width = self.similarity.shingle_words
-        sets = per_text(lambda: partial(shingle_sets, width), "binary").alias("set")
-        return texts.dropDuplicates(["node"]).select("group", "blocks", "node", "copies", "signature", sets)
+        return per_text(lambda: partial(shingle_sets, width), "binary")
+
+    def _verify(self, members: DataFrame, compare: Comparison, schema: str) -> DataFrame:
+        load = F.greatest(F.col("shingles") / self.block_shingles, F.lit(1 / self.block_texts))
+        blocks = in_blocks(members, load).withColumn("set", self._shingle_set()).drop("text")
+        return compare_in_tiles(blocks, compare, schema)
+
+    def _cores(self, crowded: DataFrame) -> DataFrame:
+        """``group, node, copies`` of the central texts of the ``crowded`` neighbourhoods."""
+        crowds = self._suspects.join(crowded, "group")
+        rank = F.row_number().over(Window.partitionBy("group").orderBy(F.xxhash64("node")))
+        few = crowds.select("group", "text", rank.alias("rank")).where(F.col("rank") <= _TEXTS_PER_CENTRE)
+        sets = few.withColumn("set", self._shingle_set()).groupBy("group").agg(F.collect_list("set").alias("sets"))
+        centres = stored(sets.select("group", F.arrow_udf(_centres, "binary")("sets").alias("centre")), "centres")
+        measured = self._suspects.join(centres, "group").repartition("node").withColumn("set", self._shingle_set())
+        return stored(measured.where(_central(self.similarity.threshold)).select("group", "node", "copies"), "cores")
+
+    def _links(self) -> DataFrame:
+        """Edges ``a, b`` that span the classes of each neighbourhood, or ``graph``, and add up a's ``links``."""
+        count_links = partial(_link_counts, Pruner(self.similarity), self.similarity.threshold)
+        schema = "graph bigint, a bigint, b bigint, links bigint, whole boolean"
+        sizes = self._suspects.groupBy("group").count()
+        crowded = stored(sizes.where(F.col("count") > self.block_texts).select("group"), "crowds")
+        if crowded.isEmpty():
+            return materialize(self._verify(self._suspects.withColumn("settled", F.lit(False)), count_links, schema))
+
+        cores = self._cores(crowded)
+        members = self._suspects.join(cores.select("node", F.lit(True).alias("settled")), "node", "left")
+        compared = self._verify(members.fillna(False, "settled"), count_links, schema)
+        totals = cores.groupBy("group").agg(F.min("node").alias("leader"), F.sum("copies").alias("total"))
+        proven = cores.join(stored(totals, "core-sizes"), "group")
+        return materialize(compared.union(proven.selectExpr("group", "node", "leader", "total - copies", "false")))
 
     @cached_property
     def _classified(self) -> DataFrame:
         """``fingerprint, key, n_links`` of every node, and the key of its class's first row as ``head``."""
-        count_links = partial(_link_counts, Pruner(self.similarity), self.similarity.threshold)
-        schema = "graph bigint, blocks bigint, a bigint, b bigint, links bigint"
-        found = materialize(compare_in_tiles(self._suspects, count_links, schema))
-        # A neighbourhood in one tile is solved there; only larger ones have pieces left to put together.
-        solved = found.where("blocks = 1").select(F.col("a").alias("node"), F.col("b").alias("component"))
-        pieces = found.where("blocks > 1")
+        found = self._links()
+        # A neighbourhood that lay whole in one tile was solved there; only the others have pieces to put together.
+        solved = found.where("whole").select(F.col("a").alias("node"), F.col("b").alias("component"))
+        pieces = found.where("NOT whole")
         components = solved if pieces.isEmpty() else solved.unionByName(connected_components(pieces).drop("graph"))
         links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         linked = components.join(links, "node").join(self._nodes.select("node", "key"), "node")
-        heads = linked.groupBy("component").agg(_first_key().alias("head"))
+        heads = stored(linked.groupBy("component").agg(_first_key().alias("head")), "heads")
         verdicts = linked.join(heads, "component").select("node", "head", "links")
         return self._nodes.join(verdicts, "node", "left").select(
             "fingerprint",
@@ -152,6 +192,27 @@ def _first_key() -> Column:
     return F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
 
 
+def _survives(pruner: Pruner, *signatures: str) -> Column:
+    @F.arrow_udf("boolean")
+    def survives(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        rows, both = np.arange(len(ours)), pa.concat_arrays([ours, theirs]).to_numpy(zero_copy_only=False)
+        return pa.array(np.isin(rows, pruner.survivors(both, rows, rows + len(rows))[0]))
+
+    return survives(*signatures)
+
+
+def _centres(sets: pa.Array) -> pa.Array:
+    return pa.array([consensus(own.as_py()) for own in sets], pa.binary())
+
+
+def _central(threshold: float) -> Column:
+    @F.arrow_udf("boolean")
+    def central(sets: pa.Array, centres: pa.Array) -> pa.Array:
+        return pa.array([is_central(own.as_py(), centre.as_py(), threshold) for own, centre in zip(sets, centres)])
+
+    return central("set", "centre")
+
+
 def _candidate_edges(pruner: Pruner, tile: Tile, a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
     """At most one edge per node, connecting what the surviving pairs connect."""
     nodes = tile["node"]
@@ -176,4 +237,4 @@ def _link_counts(pruner: Pruner, threshold: float, tile: Tile, a: np.ndarray, b:
     nodes, links = tile["node"], np.zeros(len(tile["node"]), np.int64)
     np.add.at(links, a, tile["copies"][b])
     np.add.at(links, b, tile["copies"][a])
-    return [values[links > 0] for values in (tile["group"], tile["blocks"], nodes, leaders(nodes, a, b), links)]
+    return [values[links > 0] for values in (tile["group"], nodes, leaders(nodes, a, b), links, tile["blocks"] == 1)]

@@ -116,6 +116,24 @@ class Pruner:
         return a, b
 
 
+def consensus(packed_sets: list[bytes]) -> bytes:
+    """The shingles that most of some sets hold."""
+    shingles, holders = np.unique(np.frombuffer(b"".join(packed_sets), np.uint64), return_counts=True)
+    return shingles[2 * holders > len(packed_sets)].tobytes()
+
+
+def is_central(packed_set: bytes, packed_centre: bytes, threshold: float) -> bool:
+    """Whether a set is so near a centre that it surely reaches the threshold with every other such set.
+
+    Two sets that lack m and m' of the centre's c shingles and add e and e' share at least c - m - m', and
+    together hold at most c + e + e'. Each may use up half of the room that this leaves.
+    """
+    own, centre = np.frombuffer(packed_set, np.uint64), np.frombuffer(packed_centre, np.uint64)
+    common = len(np.intersect1d(own, centre, assume_unique=True))
+    missing, extra = len(centre) - common, len(own) - common
+    return len(centre) - 2 * missing > threshold * (len(centre) + 2 * extra)
+
+
 def jaccard(packed_sets: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The exact similarity of the pairs ``a, b``, given as indices into ``packed_sets``.
 

@@ -1,7 +1,8 @@
 """Comparing the members of groups of any size, in tasks of bounded size.
 
 A large group is cut into blocks, and each pair of blocks is a tile that any task can take. Pairs of members exist
-only as indices inside that task, which passes on no more than what it has learnt about each member.
+only as indices inside that task, which passes on no more than what it has learnt about each member. Members that
+are ``settled`` among themselves get no tiles with each other, so a group of mostly such members costs linear work.
 """
 
 from __future__ import annotations
@@ -12,31 +13,52 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from garoa.llm.documents import stored
+from garoa.operators.skew import shuffle_partitions
+
 _OUTPUT_ROWS = 10_000
 
 Tile = dict[str, np.ndarray]
 Comparison = Callable[[Tile, np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
 
+def in_blocks(members: DataFrame, load: Column) -> DataFrame:
+    """Deal stored ``members(group, node, settled, ...)`` into blocks; ``load`` is the share of one that each fills.
+
+    Adds the member's ``block``, its group's number of ``blocks``, and ``partners``: how many of those, from the
+    first, it must meet. Groups of settled members alone are left out.
+    """
+
+    def blocks_for(wanted: Column) -> Column:
+        return F.ceil(F.sum(F.when(wanted, F.least(load, F.lit(1.0))).otherwise(0.0)))
+
+    settled, hashed = F.col("settled"), F.xxhash64("node")
+    sizes = members.groupBy("group").agg(blocks_for(~settled).alias("open"), blocks_for(settled).alias("closed"))
+    blocks = F.col("open") + F.col("closed")
+    placed = members.join(stored(sizes.where("open > 0"), "blocks"), "group").select(
+        *members.columns,
+        F.when(settled, F.col("open") + F.pmod(hashed, "closed")).otherwise(F.pmod(hashed, "open")).alias("block"),
+        blocks.alias("blocks"),
+        F.when(settled, F.col("open")).otherwise(blocks).alias("partners"),
+    )
+    # Spread by member, so that no single task makes all the copies of a large group.
+    return placed.repartition("node")
+
+
 def compare_in_tiles(members: DataFrame, compare: Comparison, schema: str) -> DataFrame:
-    """Let ``compare`` see each pair within a group of ``members(group, blocks, node, ...)`` exactly once.
+    """Let ``compare`` see exactly once each pair within a group of ``in_blocks`` that is not settled at both ends.
 
-    ``blocks`` is the number of blocks to cut the member's group into. ``compare`` gets a tile's columns and the row
-    numbers of both ends of its pairs, and returns the columns of ``schema``.
+    It gets a tile's columns and the row numbers of both ends of its pairs, and returns the columns of ``schema``.
     """
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    # Spread by member first, so that no single task makes all the copies of a large group.
-    copies = members.repartition("node").withColumn("block", block).withColumn("partner", partner)
+    copies = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tile = F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner")
     # A stated count: tiles are costly for their bytes, and adaptive execution would merge them into few tasks.
-    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = copies.withColumn("tile", tile).repartition(partitions, "group", "tile")
+    dealt = copies.withColumn("tile", tile).repartition(shuffle_partitions(members), "group", "tile")
     result = StructType.fromDDL(schema)
     in_order = dealt.sortWithinPartitions("group", "tile", "block", "node")
     return in_order.mapInArrow(partial(_compare_all, compare, to_arrow_schema(result)), result)
