@@ -68,8 +68,9 @@ def test_edited_and_restyled_leaks_among_odd_rows(spark, block_bytes):
 
 
 def test_the_report_covers_every_document(spark, dataset_of):
-    report = jobs.benchmark_contamination(spark, dataset_of([(1, ITEM[:-3]), (2, None)], [(5, ITEM)]))
-    assert sorted(report.collect()) == [(1, True, 1, 2), (2, False, 0, None)]
+    rows = [(1, ITEM[:-3]), (1, ITEM[:-3]), (2, None), (None, ITEM)]
+    report = jobs.benchmark_contamination(spark, dataset_of(rows, [(5, ITEM)]))
+    assert tally(report, "*") == {(1, True, 1, 2): 2, (2, False, 0, None): 1, (None, True, 1, 0): 1}
 
 
 def test_an_empty_benchmark_matches_nothing(spark, dataset_of):
