@@ -49,10 +49,10 @@ def test_what_expressions_demand(expression, terms, labels):
     assert evaluate(parse(expression)) == (TERMS.index(terms), labels)
 
 
-@pytest.mark.parametrize("broken", ["", "mit or", "and mit", "(mit", "()", "(mit) with x", "a with b with c", "a with ("])
-def test_malformed_expressions(broken):
+@pytest.mark.parametrize("text", ["", "mit or", "and mit", "(mit", "()", "(mit) with x", "a with b with c", "a with ("])
+def test_malformed_expressions(text):
     with pytest.raises(ValueError):
-        parse(broken)
+        parse(text)
 
 
 def test_tags_and_notices_decide_a_documents_terms(spark):

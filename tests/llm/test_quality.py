@@ -1,4 +1,4 @@
-"""Text statistics against plain Python, and the label model against known accuracies and human labels."""
+"""Text statistics against plain Python, and the label model against known accuracies and labels."""
 
 import random
 import re
