@@ -19,8 +19,11 @@ def monthly_summary(daily: DataFrame) -> DataFrame:
     """Each location's month: temperatures, hottest day, rain, solar energy and days per temperature class."""
     heat = F.when(F.isnotnull("temp_max_c"), F.struct("temp_max_c", -F.unix_date("data")))
     class_days = weather.class_counts(F.col("temp_max_c"), weather.DAILY_BANDS)
+    # The names force a sorted aggregate. Shuffling first saves its second sort, and deduplication has scattered
+    # a month's days so widely that there is nothing to reduce beforehand.
     return (
-        daily.withColumns(calendar_parts("data"))
+        daily.repartition("codigo_ibge")
+        .withColumns(calendar_parts("data"))
         .groupBy("codigo_ibge", *MONTH)
         .agg(
             F.max_by("municipio", "data").alias("municipio"),
