@@ -21,14 +21,13 @@ def over(name, **replaced):
 
 
 def test_a_continuous_refresh_shows_each_wave(spark, awkward_dir):
-    early = {
-        table: f"FROM main.{table} WHERE landed_at < '2025-11-03 00:00:00+00'" for table in ("raw_diario", "raw_horario")
-    }
+    early = "WHERE landed_at < '2025-11-03 00:00:00+00'"
+    first_wave = over("lake_rows", **{table: f"FROM main.{table} {early}" for table in ("raw_diario", "raw_horario")})
     expected = f"""
         SELECT table_name, ano, mes, split_part(table_name, '.', 1) AS quality,
             count(*) FILTER (NOT final) AS first_wave_rows, count(*) FILTER (final) AS row_count,
             max(ingested_at) FILTER (final) AS last_ingested_at, sum(control) FILTER (final) AS control_total
-        FROM (SELECT *, true AS final FROM {over("lake_rows")} UNION ALL SELECT *, false FROM {over("lake_rows", **early)})
+        FROM (SELECT *, true AS final FROM {over("lake_rows")} UNION ALL SELECT *, false FROM {first_wave})
         GROUP BY ALL"""
     assert_same_rows(layers.refresh_continuous(spark, awkward_dir).toArrow(), run_sql(awkward_dir, expected))
     assert not spark.streams.active
@@ -80,7 +79,8 @@ def test_gaps_are_requested_and_judged_by_what_is_then_stored(spark, awkward_dir
         WHERE grain = 'diario' AND endpoint = 'archive' AND attempt BETWEEN 1 AND 3 AND answered AND NOT uneven
         GROUP BY ALL"""
     added = f"FROM {over('daily_answer_rows')} SEMI JOIN used USING (codigo_ibge, data_referencia, attempt)"
-    stored = over("daily_latest", raw_diario=f"FROM main.raw_diario UNION ALL BY NAME SELECT *, {LANDED_NOW} FROM added")
+    old_and_new = f"FROM main.raw_diario UNION ALL BY NAME SELECT *, {LANDED_NOW} FROM added"
+    stored = over("daily_latest", raw_diario=old_and_new)
     expected = run_sql(
         awkward_dir,
         f"""

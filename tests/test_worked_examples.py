@@ -357,6 +357,6 @@ def test_skipped_request_grid(run):
 def test_replay_failed_daily(run):
     body = '{"daily": {"time": ["2025-11-13"]}}'
     answers = [(1, 5), (1, 6), (2, 8), (3, 9)]
-    calls = [(code, "diario", date(2025, 11, 13), "archive", attempt, LANDED, 5, 200, body) for code, attempt in answers]
+    calls = [(code, "diario", date(2025, 11, 13), "archive", turn, LANDED, 5, 200, body) for code, turn in answers]
     found = run("replay_failed_daily", "codigo_ibge origem", calls=calls, towns=on_the_equator(0, 1, 2))
     assert found == [(1, "incremental"), (2, "replay")]
