@@ -49,20 +49,21 @@ class Table:
     def append_once(self, rows: DataFrame, step: int) -> None:
         """Add rows as the given one of a rising series of steps, such as a stream's batches, however often called.
 
-        The files are written to a hidden folder, the step is marked as taken, and then they are moved into place.
-        A repeated call only moves what is left, and does not compute ``rows``.
+        The files are written to one of two hidden folders, a mark names the step and that folder, and then they are
+        moved into place. A repeated call only moves what is left, and does not compute ``rows``.
         """
-        spark, incoming, mark = self.spark, f"{self.path}/_incoming", f"{self.path}/_appended-"
-        marks = files.matching(spark, f"{files.escape(mark)}*")
-        if not marks or int(marks[0].rpartition("-")[2]) < step:
-            staging = Table(spark, incoming, ("step", *self.partition_by), self.rebalance and bool(self.partition_by))
-            staging.replace(rows.withColumn("step", F.lit(step)))
+        spark, incoming, mark = self.spark, f"{self.path}/_incoming", f"{self.path}/_appended"
+        marks = files.matching(spark, f"{files.escape(mark)}-*")
+        taken, slot = map(int, marks[0].split("-")[-2:]) if marks else (-1, 1)
+        if taken < step:
+            slot = 1 - slot
+            Table(spark, f"{incoming}/{slot}", self.partition_by, self.rebalance).replace(rows)
             if marks:
-                files.rename(spark, marks[0], f"{mark}{step}")
+                files.rename(spark, marks[0], f"{mark}-{step}-{slot}")
             else:
-                files.make_folder(spark, f"{mark}{step}")
+                files.make_folder(spark, f"{mark}-{step}-{slot}")
         depth = len(self.partition_by)
-        for staged in files.matching(spark, f"{files.escape(incoming)}/step={step}/{'*/' * depth}*.parquet"):
+        for staged in files.matching(spark, f"{files.escape(incoming)}/{slot}/{'*/' * depth}*.parquet"):
             *partition, name = staged.split("/")[-depth - 1 :]
             folder = "/".join([self.path, *partition])
             files.make_folder(spark, folder)

@@ -98,7 +98,15 @@ def test_gaps_are_requested_and_judged_by_what_is_then_stored(spark, awkward_dir
     assert_same_rows(collection.repair_daily_gaps(spark, awkward_dir).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", ["bronze_hourly", "drifted_files_to_silver", "stream_daily_upsert"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bronze_hourly",
+        "stream_hourly_dedup",
+        pytest.param("stream_daily_upsert", marks=pytest.mark.exhaustive),
+        pytest.param("drifted_files_to_silver", marks=pytest.mark.exhaustive),
+    ],
+)
 def test_a_rerun_into_the_same_folder_equals_one_run(spark, awkward_dir, tmp_path, name):
     all_jobs()[name](spark, awkward_dir, out=str(tmp_path))
     again = all_jobs()[name](spark, awkward_dir, out=str(tmp_path))
