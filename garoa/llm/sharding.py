@@ -11,13 +11,13 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from garoa.operators.skew import with_position
+from garoa.operators.skew import shuffle_partitions, with_position
 from garoa.workspace import materialize
 
 ROUNDS = 8
 FLOODED_BUCKET_ROWS = 100_000
 
-_BUCKETS_PER_PARTITION = 16
+_BUCKETS_PER_PARTITION = 128
 _MAX_BUCKET_BITS = 20
 _FLOOD_FACTOR = 8
 
@@ -79,8 +79,7 @@ def _numbered(docs: DataFrame, flooded_rows: int) -> tuple[DataFrame, int]:
     A bucket is a range of hashes. One pass over the ids alone tells where each bucket's numbers start, and one
     shuffle numbers the rows within. A bucket flooded by a repeated id is sorted across many tasks instead.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min((partitions * _BUCKETS_PER_PARTITION).bit_length(), _MAX_BUCKET_BITS)
+    bits = min((shuffle_partitions(docs) * _BUCKETS_PER_PARTITION).bit_length(), _MAX_BUCKET_BITS)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.col("doc_id").cast("long")).alias("hash"))
     rows = rows.withColumns(
         {"bucket": F.shiftright("hash", 64 - bits), "content": F.xxhash64(F.col("row").cast("string"))}
