@@ -24,21 +24,21 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_IN_MEMORY)
     are the edges of a smaller graph, which is solved the same way. Pieces are named by their node of least
     hash, with a new hash at each level, so the graph shrinks geometrically whatever its numbering
     (randomised contraction: Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A graph that is down to ``max_edges`` edges is finished by one task, instead of by many more rounds.
     """
     levels = []
     while True:
-        pieces = materialize(_local_pieces(edges, len(levels), max_edges))
-        leaders = pieces.groupBy("graph", "node").agg(
-            F.min_by("piece", F.xxhash64("piece", F.lit(len(levels)))).alias("component"),
-            (F.min("piece") != F.max("piece")).alias("shared"),
-        )
-        leaders = materialize(leaders)
-        levels.append(leaders.drop("shared"))
-        if leaders.where("shared").isEmpty():
+        edges = materialize(edges.select("graph", "a", "b"))
+        if edges.count() <= max_edges:
+            labels = materialize(_local_pieces(edges.coalesce(1), len(levels), max_edges))
+            labels = labels.withColumnRenamed("piece", "component")
             break
-        edges = materialize(_contracted(pieces, levels[-1]))
+        ranges = edges.repartitionByRange("graph", "a", "b").sortWithinPartitions("graph", "a")
+        pieces = materialize(_local_pieces(ranges, len(levels), max_edges))
+        leader = F.min_by("piece", F.xxhash64("piece", F.lit(len(levels))))
+        levels.append(materialize(pieces.groupBy("graph", "node").agg(leader.alias("component"))))
+        edges = _contracted(pieces, levels[-1])
 
-    labels = levels.pop()
     for finer in reversed(levels):
         coarser = labels.toDF("graph", "component", "merged")
         relabelled = finer.join(coarser, ["graph", "component"], "left")
@@ -58,8 +58,7 @@ def _local_pieces(edges: DataFrame, level: int, max_edges: int) -> DataFrame:
         for chunk in _chunks(batches, max_edges):
             yield _merge_edges(chunk)
 
-    ranked = edges.select("graph", "a", "b").repartitionByRange("graph", "a").sortWithinPartitions("graph", "a")
-    ranked = ranked.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in "ab"})
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(level)) for end in "ab"})
     return ranked.mapInArrow(merge, "graph bigint, node bigint, piece bigint")
 
 
