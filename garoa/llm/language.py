@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from garoa.llm.documents import per_text
 from garoa.llm.words import plain_text
+from garoa.workspace import materialize
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 512
@@ -20,6 +21,7 @@ EXCERPT_CHARS = 1024
 MAX_LANGUAGES = 128
 MIN_MARGIN = 0.02
 
+_SPARE_DRAWS = 30
 _LEVEL = 5
 # A long text would soon serve as its own dictionary, so it is compressed block by block.
 _BLOCK_BYTES = 4096
@@ -37,15 +39,20 @@ def fit_dictionaries(
     whatever the rows' order. Rows without a language or a letter teach nothing. More than ``max_languages``
     languages are an error, so the three parameters bound the model's size.
     """
-    labelled = labelled.dropna(subset="lang")
-    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
+    draws = materialize(drawn.drop("text").distinct())
+    languages = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
     if len(languages) > max_languages:
         raise ValueError(f"more than {max_languages} languages; raise max_languages if they are all meant")
+    if not languages:
+        return {}
 
-    drawn = labelled.where(F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("draw"))
-    # Spark applies such a limit in every task before the shuffle, so a dominant language sends no more than others.
+    # Every language is first thinned to about twice its sample, so a dominant one sends no more to the ranking.
+    texts_of = F.create_map(*[F.lit(value) for row in languages for value in row])
+    thinned = draws.where(F.pmod("draw", texts_of[F.col("lang")]) < 2 * sample_rows + _SPARE_DRAWS)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = drawn.drop("text").distinct().withColumn("rank", rank).where(F.col("rank") <= sample_rows)
+    chosen = thinned.withColumn("rank", rank).where(F.col("rank") <= sample_rows)
     start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1).cast("int") + 1
     sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
     sample = sample.select("draw", "lang", F.make_valid_utf8(F.substring("text", start, excerpt_chars))).distinct()
@@ -53,7 +60,7 @@ def fit_dictionaries(
     excerpts = {row.lang: [] for row in languages}
     for _, lang, excerpt in sorted(sample.collect()):
         excerpts[lang].append(excerpt)
-    joined = {lang: pa.array([" ".join(texts)]) for lang, texts in excerpts.items() if texts}
+    joined = {lang: pa.array([" ".join(texts)]) for lang, texts in excerpts.items()}
     return {lang: plain_text(text)[0].as_py().encode() for lang, text in joined.items()}
 
 

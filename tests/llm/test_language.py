@@ -26,7 +26,7 @@ def test_the_model_is_bounded_and_ignores_partitioning(labelled):
     assert all(480 < len(content.decode()) < 505 for content in model.values())
     assert fit_dictionaries(labelled.repartition(5), sample_rows=5, excerpt_chars=100) == model
     with pytest.raises(ValueError, match="languages"):
-        fit_dictionaries(labelled, max_languages=2)
+        fit_dictionaries(labelled, max_languages=1)
 
 
 def test_whole_texts_decide_and_narrow_margins_are_rejected(spark, labelled):
