@@ -187,15 +187,9 @@ class _Merger:
         left_pair = self.rank_of_pairs(np.where(follows_merge, rank, self.token[self.previous[at]]), rank)
         right_pair = self.rank_of_pairs(rank, self.token[beyond])
 
-        urgent = at[np.minimum(left_pair, right_pair) < rank]
-        if len(urgent):
-            # These merges open a pair of a lower rank, which goes before the rest of their pre-token.
-            piece_starts = self.offsets[self.offsets.searchsorted(waiting, "right") - 1]
-            later = urgent.searchsorted(waiting) > urgent.searchsorted(piece_starts)
-            if later.any():
-                self.queue.push(self.pair[waiting[later]], waiting[later])
-                self._merge(rank, waiting[~later])
-                return
+        if min(left_pair.min(), right_pair.min()) < rank:
+            self._merge_in_turn(rank, waiting)
+            return
 
         self.token[absorbed] = self.pair[absorbed] = self.no_token
         self.token[at], self.pair[at] = rank, right_pair
@@ -205,6 +199,27 @@ class _Merger:
         changed = np.concatenate([at, left[~follows_merge]])
         self.queue.push(self.pair[changed], changed)
 
+    def _merge_in_turn(self, rank: int, waiting: np.ndarray) -> None:
+        """Merge one pair after the other, because some open a pair of a lower rank, which goes before the rest.
+
+        That happens in vocabularies that were extended after training. Such a pair can only lie on either side of the
+        newest token, so it is found without the queue.
+        """
+        token, pair, changed = self.token, self.pair, []
+        for at in waiting.tolist():
+            while pair[at] <= rank:
+                left, absorbed = self.previous[at], self.next[at]
+                beyond = self.next[absorbed]
+                token[at] = pair[at]
+                token[absorbed] = pair[absorbed] = self.no_token
+                self.next[at], self.previous[beyond] = beyond, at
+                pair[[left, at]] = self.rank_of_pairs(token[[left, at]], token[[at, beyond]])
+                changed += [left, at]
+                if pair[left] <= pair[at]:
+                    at = left
+        positions = np.unique(changed)
+        self.queue.push(pair[positions], positions)
+
     def _without_overlaps(self, at: np.ndarray) -> np.ndarray:
         """Of a chain of pairs that share tokens, as in ``aaaa``, every other one from the left."""
         overlaps = self.next[at[:-1]] == at[1:]
