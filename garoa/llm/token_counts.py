@@ -1,13 +1,13 @@
 """How many tokens a unigram tokenizer makes of each text, without making them.
 
 An automaton lists the vocabulary's pieces in a word. The Viterbi recurrence carries the best score and that path's
-piece count to every position, so there are no back pointers and no token lists.
+piece count to every position, so there are no back pointers and no token lists. Only as many positions are remembered
+as the longest piece spans, however long the word.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -78,6 +78,7 @@ class TokenCounter:
         self.automaton.make_automaton()
         self.alphabet = frozenset(piece for piece in model.scores if len(piece) == 1)
         self.unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
+        self.longest_piece = max(map(len, model.scores))
         self.by_words = "▁" in self.alphabet and not any("▁" in piece.lstrip("▁") for piece in model.scores)
         self.remembered = lru_cache(_REMEMBERED_WORDS)(self._best_count)
 
@@ -101,14 +102,18 @@ class TokenCounter:
                 if char not in self.alphabet
             )
             arcs = heapq.merge(arcs, unknown, key=itemgetter(0))
-        # The extra last entry, read as index -1, is the empty path before the first character.
-        scores, counts = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1)
-        last_unknown = None
+        # A ring of the latest positions. Position -1 is the empty path before the first character.
+        size = self.longest_piece + 1
+        scores, counts = [0.0] * size, [0] * size
+        reached = last_unknown = None
         for last, (length, score, tokens) in arcs:
-            before = last - length
+            before = (last - length) % size
             total = scores[before] + score
-            if total > scores[last]:
-                if tokens is None:
-                    tokens, last_unknown = int(last_unknown != before), last
-                scores[last], counts[last] = total, counts[before] + tokens
-        return counts[len(word) - 1]
+            if last != reached:
+                reached, here = last, last % size
+            elif total <= scores[here]:
+                continue
+            if tokens is None:
+                tokens, last_unknown = int(last_unknown != last - 1), last
+            scores[here], counts[here] = total, counts[before] + tokens
+        return counts[(len(word) - 1) % size]
