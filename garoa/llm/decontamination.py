@@ -4,6 +4,9 @@ An item that may differ by ``k`` edits is cut into ``k + 1`` pieces, one of whic
 finds all pieces in one pass, and each hit is verified with the bit-parallel edit distance of Myers (1999): first on
 two pieces, then on four, and so on up to the whole item, so that chance hits end early (Navarro and Baeza-Yates,
 "Very fast and simple approximate string matching", 1999). No occurrence within the budget is missed.
+
+A repetitive text can hit an item at every position. Once an item's hits have cost as much as one pass over the whole
+text, that pass is made instead, so the work per item stays linear in the text.
 """
 
 from __future__ import annotations
@@ -112,16 +115,25 @@ class ItemMatcher:
 
     def _search(self, text: str) -> list[tuple]:
         closest: dict[_Item, int] = {}
+        effort: dict[_Item, int] = defaultdict(int)
         confirmed: set[tuple[_Item, int]] = set()
+        settled: set[_Item] = set()
         for last, places in self.automaton.iter(text):
             for item, piece in places:
                 origin = last + 1 - item.cuts[piece + 1]
-                if closest.get(item) == 0 or (item, origin) in confirmed:
+                if item in settled or (item, origin) in confirmed:
                     continue
-                distance = item.verify(text, origin, piece)
+                distance, measured = item.verify(text, origin, piece)
+                if measured:
+                    effort[item] += measured
+                    if distance != 0 and effort[item] > len(text):
+                        distance = item.distance_in(text)
+                        settled.add(item)
                 if distance is not None:
                     confirmed.add((item, origin))
                     closest[item] = min(distance, closest.get(item, distance))
+                    if distance == 0:
+                        settled.add(item)
         return [(item_id, distance, len(item.text)) for item, distance in closest.items() for item_id in item.ids]
 
 
@@ -135,13 +147,15 @@ class _Item:
         self.cuts = _cuts(len(text), self.pieces)
         self.masks: dict[str, int] = {}
 
-    def verify(self, text: str, origin: int, piece: int) -> int | None:
+    def verify(self, text: str, origin: int, piece: int) -> tuple[int | None, int]:
         """The item's distance to ``text`` around ``origin``, where it would start given the hit of ``piece``.
 
+        It is None beyond the budget, and comes with the number of characters that were measured to learn it.
         If some pieces together have fewer edits than pieces, so has one of their halves. An occurrence therefore
         has a piece from which every doubling succeeds, and a hit may be given up at its first failure.
         """
         distance, width, known_start, known_end = 0, 1, self.cuts[piece], self.cuts[piece + 1]
+        measured = 0
         while width < self.pieces:
             width *= 2
             first = piece - piece % width
@@ -151,11 +165,17 @@ class _Item:
             # The pigeonhole argument holds for the added half too, and is far cheaper than measuring.
             added = self.text[start:known_start] or self.text[known_end:end]
             if not any(added[a:b] in window for a, b in pairwise(_cuts(len(added), budget + 1))):
-                return None
+                return None, measured
             distance, known_start, known_end = self._distance(start, end, window), start, end
+            measured += len(window)
             if distance > budget:
-                return None
-        return distance
+                return None, measured
+        return distance, measured
+
+    def distance_in(self, text: str) -> int | None:
+        """The item's distance to the closest stretch of all of ``text``, or None beyond the budget."""
+        distance = self._distance(0, len(self.text), text)
+        return distance if distance < self.pieces else None
 
     def _distance(self, start: int, end: int, window: str) -> int:
         """Myers's least edit distance between ``self.text[start:end]`` and any stretch of ``window``."""

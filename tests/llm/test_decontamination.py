@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from garoa.llm import jobs
+from garoa.llm import decontamination, jobs
 from garoa.llm.decontamination import ItemMatcher, find_leaks, remove_leaks
 from tests.llm.corpus import ODD_ROWS, documents, prose, tally
 from tests.rows import frame
@@ -47,6 +47,19 @@ def test_every_occurrence_within_the_budget_is_found_at_its_distance(alphabet, p
     assert found > 30
 
 
+@pytest.mark.parametrize("ending, distances", [("1 2 3", [3]), ("what is the sum of all these numbers", [])])
+def test_a_text_that_hits_everywhere_is_measured_about_twice(monkeypatch, ending, distances):
+    def counting(item, start, end, window):
+        measured.append(len(window))
+        return measure(item, start, end, window)
+
+    measured, measure, text = [], decontamination._Item._distance, "0 " * 5000
+    monkeypatch.setattr(decontamination._Item, "_distance", counting)
+    (leaks,) = ItemMatcher([(7, "0 " * 45 + ending)], 10, 20)(pa.array([text]))
+    assert [distance for _, distance, _ in leaks] == distances
+    assert sum(measured) < 2.1 * len(text)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 400])
 def test_edited_and_restyled_leaks_among_odd_rows(spark, block_bytes):
     leaked = [
