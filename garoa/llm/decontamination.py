@@ -53,6 +53,28 @@ def find_leaks(
     return _leaks(docs, searches).select("key.doc_id", "item_id", "distance", "item_chars")
 
 
+def list_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_percent: int = ERROR_PERCENT,
+    min_chars: int = MIN_ITEM_CHARS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """``doc_id`` and ``leaks(item_id, distance, item_chars)``, ordered by item, for every row of ``docs``.
+
+    The list holds what ``find_leaks`` finds in the row's own text, also where ids are null or shared, and is empty
+    for a clean one.
+    """
+    blocks = _block_count(benchmark, block_bytes)
+    searches = _searches(benchmark, blocks, error_percent, min_chars)
+    if blocks == 1:
+        return docs.select("doc_id", F.sort_array(next(searches)).alias("leaks"))
+    leak = F.struct("item_id", "distance", "item_chars")
+    found = stored(_leaks(docs, searches).groupBy("key").agg(F.collect_set(leak).alias("leaks")), "leak-lists")
+    listed = docs.select("doc_id", row_key().alias("key")).join(found, "key", "left")
+    return listed.select("doc_id", F.sort_array(F.coalesce("leaks", F.array().cast(_LEAKS))).alias("leaks"))
+
+
 def remove_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -134,7 +156,7 @@ class ItemMatcher:
                     closest[item] = min(distance, closest.get(item, distance))
                     if distance == 0:
                         settled.add(item)
-        return [(item_id, distance, len(item.text)) for item, distance in closest.items() for item_id in item.ids]
+        return list({(item_id, distance, len(item.text)) for item, distance in closest.items() for item_id in item.ids})
 
 
 def _cuts(length: int, pieces: int) -> list[int]:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from garoa.llm import bpe, credentials, decontamination, language, licenses, line_dedup, quality, sharding, token_counts
 from garoa.llm.jaccard_join import JaccardJoin
 from garoa.llm.license_expressions import TERMS
-from garoa.operators.skew import join_on
 
 SHARDS = 24
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -37,18 +36,14 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and how few edits away the closest one is.
-
-    Rows that share an id, or a null id, share their verdict.
-    """
-    docs = read_table(spark, sf_dir)
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark")).distinct()
-    found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.min("distance").alias("edit_distance"))
-    return join_on(docs.select("doc_id"), found, ["doc_id"], "left").select(
+    """Whether each document holds benchmark items, how many, how few edits away the closest one is, and which."""
+    listed = decontamination.list_leaks(read_table(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    return listed.select(
         "doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        "edit_distance",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_min("leaks.distance").alias("edit_distance"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("benchmark_items"),
     )
 
 
