@@ -62,11 +62,14 @@ class JaccardJoin:
         return rows.select("key.doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
 
     def deduplicated(self) -> DataFrame:
-        """One row of each class, that with the least id, with all its columns."""
+        """One row of each class, that with the least id, with all its columns.
+
+        Among rows with that id, hashes of the text and then of all columns decide, whatever the rows' order.
+        """
         heads = stored(self._classified.where("key = head").select("key"), "class-heads")
         rows = keyed(self.docs)
         if not self._sketches.groupBy("key").count().where("count > 1").isEmpty():
-            rows = rows.dropDuplicates(["key"])
+            rows = rows.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
         return rows.join(heads, "key", "left_semi").select("row.*")
 
     def copies(self) -> DataFrame:

@@ -15,7 +15,7 @@ from garoa.llm import jaccard_join, jobs, minhash
 from garoa.llm.jaccard_join import JaccardJoin
 from garoa.llm.tiles import compare_in_tiles
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_documents, tally
-from tests.rows import values
+from tests.rows import frame, values
 
 
 def shingles(text):
@@ -82,6 +82,15 @@ def test_families_chains_shared_passages_and_odd_rows(spark, configure, block_te
     assert tally(join.pairs(), "*") == expected
 
 
+def test_the_row_kept_of_those_with_one_id_and_text_does_not_depend_on_their_order(spark):
+    def kept(rows):
+        return JaccardJoin(frame(spark, "doc_id bigint, text string, source string", rows)).deduplicated().collect()
+
+    rows = [(1, prose(1), source) for source in ("a", "b", None, "d")]
+    (first,) = kept(rows)
+    assert kept(rows[::-1]) == [first]
+
+
 def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
     def counting(members, compare, schema):
         dealt.append(sum(values(members, "partners")))
