@@ -32,9 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that no other run uses, in ``parent`` or else in the shared folder."""
+    return f"{(parent or shared_folder(spark)).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
