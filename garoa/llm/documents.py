@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from garoa.sources import files
 from garoa.workspace import new_folder
 
 SLICE_BYTES = 1 << 20
@@ -51,15 +52,21 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), F.struct("*").alias("row"))
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` as a table in the shared folder: computed once, read by column, and of a size that Spark knows.
+def stored(rows: DataFrame, label: str, folder: str | None = None) -> DataFrame:
+    """``rows`` as a new table in ``folder`` or the shared one: computed once, read by column, and of a known size.
 
     Spark broadcasts such a table only if it is small. Otherwise adaptive execution splits the hot keys of a join
     with it, which it would not do for a join straight onto an aggregate.
     """
-    path = new_folder(rows.sparkSession, label)
+    path = new_folder(rows.sparkSession, label, folder)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape(path))
+
+
+def find_stored(spark: SparkSession, label: str, folder: str) -> DataFrame | None:
+    """A table that ``stored`` has finished under ``label`` in ``folder``. Unfinished attempts are passed over."""
+    marks = files.matching(spark, f"{files.escape(f'{folder}/{label}')}-*/_SUCCESS")
+    return spark.read.parquet(files.escape(min(marks).rpartition("/")[0])) if marks else None
 
 
 def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
