@@ -5,13 +5,16 @@ Every stage takes all that the one before it kept. All but the last return the c
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from garoa.llm import bpe, decontamination, line_dedup, quality
-from garoa.llm.documents import stored
+from garoa.llm.documents import find_stored, stored
 from garoa.llm.jaccard_join import JaccardJoin
 from garoa.llm.jobs import BPE_RANKS, read_table, tokenizer_file
+from garoa.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +59,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to the dataset's documents. Each result is written as Parquet and read again.
+
+    The results go to the shared folder, or to ``out``. A run with the same ``out`` goes on after the last stage that
+    was finished there, so each dataset needs a folder of its own. Nothing in it is overwritten or removed.
+    """
+    docs, remaining = read_table(spark, sf_dir), STAGES
+    for done, (name, _) in enumerate(STAGES, 1):
+        if out and (result := find_stored(spark, name, out)) is not None:
+            docs, remaining = result, STAGES[done:]
+    for name, stage in remaining:
+        docs = stored(stage(spark, docs, sf_dir), name, out)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("dataset", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="where the stages' results go; give it again to resume a stopped run")
+    arguments = parser.parse_args()
+    encoded = run(build_session(), arguments.dataset, arguments.out)
+    documents, tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{documents} documents, {tokens or 0} tokens")
+
+
+if __name__ == "__main__":
+    main()
