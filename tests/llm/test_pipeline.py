@@ -3,6 +3,8 @@
 import hashlib
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from garoa.llm import jobs
@@ -30,6 +32,24 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, dataset_of, tokenizer
     assert all(row.n_tokens == len(row.ids) > 80 for row in result)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, dataset_of, tmp_path, monkeypatch):
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            stops = started == [1, 2]
+            return docs.where(F.raise_error("stopped").isNull() if stops else docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    started, folder, out = [], dataset_of(ROWS[:5]), str(tmp_path / "run [1]")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2), dropping(3)])
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, folder, out)
+    for _ in range(2):
+        assert sorted(values(corpus_pipeline.run(spark, folder, out), "doc_id")) == [4, 5]
+        assert started == [1, 2, 2, 3]
+
+
 @pytest.mark.parametrize("stage, rows_out", list(zip(dict(corpus_pipeline.STAGES).values(), [6, 12, 9, 12, 12])))
 def test_every_stage_takes_odd_rows(spark, dataset_of, tokenizer_dir, stage, rows_out):
     docs = documents(spark, ODD_ROWS)
