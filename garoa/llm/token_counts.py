@@ -1,30 +1,37 @@
 """How many tokens a unigram tokenizer makes of each text, without making them.
 
 An automaton lists the vocabulary's pieces in a word. The Viterbi recurrence carries the best score and that path's
-piece count to every position, so there are no back pointers and no token lists. Only as many positions are remembered
-as the longest piece spans, however long the word.
+piece count to every position, so there are no back pointers and no token lists.
+
+The different words of a few megabytes of text advance side by side, one position at a time. A long word is streamed
+instead, remembering only as many positions as the longest piece spans. Both ways give the same count.
 """
 
 from __future__ import annotations
 
 import heapq
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
+from itertools import chain
 from operator import itemgetter
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from garoa.llm.documents import per_text
+from garoa.llm.words import flat_bytes
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_WORDS = 1 << 18
-_LONGEST_REMEMBERED_WORD = 48
-_WORD = re.compile("▁*[^▁]+|▁+")
+_SLICE_BYTES = 8 << 20
+_LONG_WORD_CHARS = 256
+_LATTICE_CHARS = 1 << 17
+# The first code points that take two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0x80, 0x800, 0x10000)
 
 
 def mark_spaces(text: str) -> str:
@@ -64,56 +71,118 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """
     if not model.scores:
         raise ValueError("the vocabulary is empty")
-    return docs.select("doc_id", per_text(partial(TokenCounter, model), "bigint").alias("n_tokens"))
+    return docs.select("doc_id", per_text(partial(TokenCounter, model), "bigint", _SLICE_BYTES).alias("n_tokens"))
 
 
 class TokenCounter:
-    """Counts word by word and remembers recent words, unless a token can reach from one word into the next."""
+    """Counts each different word once. If a token can reach from one word into the next, a text is one word."""
 
-    def __init__(self, model: UnigramModel):
-        self.model = model
+    def __init__(self, model: UnigramModel, long_word_chars: int = _LONG_WORD_CHARS):
+        self.model, self.long_word_chars = model, long_word_chars
         self.automaton = ahocorasick.Automaton()
-        for piece, score in model.scores.items():
-            self.automaton.add_word(piece, (len(piece), score, 1))
+        for number, piece in enumerate(model.scores):
+            self.automaton.add_word(piece, number)
         self.automaton.make_automaton()
+        # An unknown character is one more piece, after those of the vocabulary.
+        self.unknown = len(model.scores)
+        self.pieces = [(len(piece), score) for piece, score in model.scores.items()]
+        self.pieces.append((1, min(model.scores.values()) - _UNKNOWN_PENALTY))
+        self.lengths, self.scores = map(np.array, zip(*self.pieces))
+        self.longest_piece = int(self.lengths.max())
         self.alphabet = frozenset(piece for piece in model.scores if len(piece) == 1)
-        self.unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        self.longest_piece = max(map(len, model.scores))
         self.by_words = "▁" in self.alphabet and not any("▁" in piece.lstrip("▁") for piece in model.scores)
-        self.remembered = lru_cache(_REMEMBERED_WORDS)(self._best_count)
 
-    def __call__(self, texts: pa.StringArray) -> list[int]:
-        return [self.count(text) for text in texts.to_pylist()]
+    def __call__(self, texts: pa.StringArray) -> pa.Int64Array:
+        normalized = pa.array(map(self.model.normalize, texts.to_pylist()), pa.string(), size=len(texts))
+        words, first_words = _marked_words(normalized) if self.by_words else (normalized, np.arange(len(texts) + 1))
+        coded = words.dictionary_encode()
+        counts = self._count_words(coded.dictionary)[coded.indices.to_numpy()]
+        return pa.array(np.diff(np.r_[0, np.cumsum(counts)][first_words]))
 
     def count(self, text: str) -> int:
         """The number of tokens of one text."""
-        text = self.model.normalize(text)
-        words = _WORD.findall(text) if self.by_words else [text]
-        short, long = self.remembered, self._best_count
-        return sum([short(word) if len(word) <= _LONGEST_REMEMBERED_WORD else long(word) for word in words])
-
-    def _best_count(self, word: str) -> int:
-        # Arcs come ordered by their last character and then longest first, so a strict comparison settles ties.
+        return self._streamed(self.model.normalize(text))
+
+    def _count_words(self, words: pa.StringArray) -> np.ndarray:
+        sizes, counts = pc.utf8_length(words).to_numpy(), np.zeros(len(words), np.int64)
+        for row in np.flatnonzero(sizes >= self.long_word_chars):
+            counts[row] = self._streamed(words[row].as_py())
+        # Words of like length share a lattice, so that few of its steps are nearly empty.
+        short = np.flatnonzero((sizes > 0) & (sizes < self.long_word_chars))
+        short = short[sizes[short].argsort()]
+        for rows in _runs(short, np.cumsum(sizes[short]) // _LATTICE_CHARS):
+            counts[rows] = self._side_by_side(words.take(rows), sizes[rows])
+        return counts
+
+    def _side_by_side(self, words: pa.StringArray, sizes: np.ndarray) -> np.ndarray:
+        """Search the words end to end, as one line. A character's ``depth`` is its place in its own word, from 1."""
+        line, word_ends = flat_bytes(words)[0].tobytes().decode(), np.cumsum(sizes) - 1
+        depth = np.arange(len(line)) - np.repeat(word_ends - sizes, sizes)
+        widths = np.searchsorted(_UTF8_STEPS, np.frombuffer(line.encode("utf-32-le"), "<u4"), "right") + 1
+        lasts, pieces = self._arcs(line)
+        lengths, depths = self.lengths[pieces], depth[lasts]
+        # One more position, -1, is the empty path before the first character of any word.
+        befores = np.where(lengths == depths, -1, lasts - lengths)
+        scores = np.r_[np.full(len(line), -np.inf), 0.0]
+        counts, ends_unknown = np.zeros(len(scores), np.int32), np.zeros(len(scores), bool)
+
+        # Arcs are taken by depth and then longest first, so a strict comparison settles ties.
+        steps, inside = (depths + 1) * self.longest_piece - lengths, np.flatnonzero(lengths <= depths)
+        order = inside[steps[inside].astype(np.min_scalar_type(steps.max())).argsort(kind="stable")]
+        for arcs in _runs(order, steps[order]):
+            totals = scores[befores[arcs]] + self.scores[pieces[arcs]]
+            better = np.flatnonzero(totals > scores[lasts[arcs]])
+            best = arcs[better]
+            last, before, unknown = lasts[best], befores[best], pieces[best] == self.unknown
+            tokens = np.where(unknown, widths[last] if self.model.byte_fallback else ~ends_unknown[before], 1)
+            scores[last], counts[last], ends_unknown[last] = totals[better], counts[before] + tokens, unknown
+        return counts[word_ends]
+
+    def _arcs(self, line: str) -> tuple[np.ndarray, np.ndarray]:
+        """The last position and the number of each piece in ``line``, unknown characters included."""
+        lasts, pieces = np.fromiter(chain.from_iterable(self.automaton.iter(line)), np.int64).reshape(-1, 2).T
+        unknown = np.delete(np.arange(len(line)), lasts[self.lengths[pieces] == 1])
+        return np.r_[lasts, unknown], np.r_[pieces, np.full(len(unknown), self.unknown)]
+
+    def _streamed(self, word: str) -> int:
+        # The automaton gives arcs by their last character and then longest first.
         arcs = self.automaton.iter(word)
         if not self.alphabet.issuperset(word):
-            unknown = (
-                (last, (1, self.unknown_score, len(char.encode()) if self.model.byte_fallback else None))
-                for last, char in enumerate(word)
-                if char not in self.alphabet
-            )
+            unknown = ((last, self.unknown) for last, char in enumerate(word) if char not in self.alphabet)
             arcs = heapq.merge(arcs, unknown, key=itemgetter(0))
         # A ring of the latest positions. Position -1 is the empty path before the first character.
         size = self.longest_piece + 1
         scores, counts = [0.0] * size, [0] * size
         reached = last_unknown = None
-        for last, (length, score, tokens) in arcs:
+        for last, piece in arcs:
+            length, score = self.pieces[piece]
             before = (last - length) % size
-            total = scores[before] + score
+            total, tokens = scores[before] + score, 1
             if last != reached:
                 reached, here = last, last % size
             elif total <= scores[here]:
                 continue
-            if tokens is None:
-                tokens, last_unknown = int(last_unknown != last - 1), last
+            if piece == self.unknown:
+                tokens = len(word[last].encode()) if self.model.byte_fallback else int(last_unknown != last - 1)
+                last_unknown = last
             scores[here], counts[here] = total, counts[before] + tokens
         return counts[(len(word) - 1) % size]
+
+
+def _marked_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """All ``texts`` cut before each run of ``▁``, and the texts' offsets among these words."""
+    data, offsets = flat_bytes(texts)
+    first, second, third = "▁".encode()
+    marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[marks] = True
+    is_cut[marks + 3] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, cuts.searchsorted(offsets)
+
+
+def _runs(values: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+    """``values`` split wherever ``keys`` change."""
+    return np.split(values, np.flatnonzero(np.diff(keys)) + 1) if len(values) else []
