@@ -8,7 +8,7 @@ once. No pre-token is ever searched for its best pair, so a long one costs no mo
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
 
@@ -25,6 +25,16 @@ from garoa.llm.words import flat_bytes
 # The pre-token pattern that the public GPT-2 style rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Code points that are unassigned in Unicode 16, by which tiktoken splits, but hold letters or digits in later versions.
+_LATER_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EEE 11B0A 11DB0-11DF1 1246F 12475-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD
+    323B0-3FC3F
+"""
+_LATER_CHARACTER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", _LATER_RANGES).split()) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 _SLICE_BYTES = 4 << 20
 
 
@@ -89,9 +99,19 @@ class Vocabulary:
         found = self.pair_keys.searchsorted(keys)
         return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], self.no_token)
 
+    def pre_tokens(self, texts: pa.StringArray) -> Iterator[list[str]]:
+        """The pattern's matches in each text. Letters and digits newer than Unicode 16 count as symbols."""
+        masked = pc.replace_substring_regex(texts, _LATER_CHARACTER, _NEVER_ASSIGNED)
+        for text, seen in zip(texts, masked):
+            if text == seen:
+                yield self.pattern.findall(text.as_py(), concurrent=False)
+            else:
+                original = text.as_py()
+                yield [original[match.start() : match.end()] for match in self.pattern.finditer(seen.as_py())]
+
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
-        split = [pa.array(self.pattern.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
+        split = [pa.array(pieces, pa.string()) for pieces in self.pre_tokens(texts)]
         coded = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
         ids = _Merger(self, coded.dictionary).run().take(coded.indices)
         first_pieces = np.r_[0, np.cumsum([len(pieces) for pieces in split])]
