@@ -36,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the dataset's benchmark. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item, or a passage of one. Null and empty texts hold none."""
     return decontamination.remove_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 

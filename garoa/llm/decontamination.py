@@ -5,12 +5,16 @@ finds all pieces in one pass, and each hit is verified with the bit-parallel edi
 two pieces, then on four, and so on up to the whole item, so that chance hits end early (Navarro and Baeza-Yates,
 "Very fast and simple approximate string matching", 1999). No occurrence within the budget is missed.
 
+Part of an item is a leak too, so every window of consecutive words is searched in the same way, with its own budget.
+
 A repetitive text can hit an item at every position. Once an item's hits have cost as much as one pass over the whole
-text, that pass is made instead, so the work per item stays linear in the text.
+text, that pass is made instead, so the work per item and window stays linear in the text.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -26,10 +30,13 @@ from garoa.llm.words import plain_text
 
 ERROR_PERCENT = 10
 MIN_ITEM_CHARS = 20
+WINDOW_WORDS = 13
 BLOCK_BYTES = 4 << 20
 
 _LEAKS = "array<struct<item_id: bigint, distance: int, item_chars: int>>"
 _ITEM_OVERHEAD_BYTES = 64
+# Without spaces, a word is taken to end after two Han or kana characters, or five of Thai, Lao, Burmese or Khmer.
+_WORD = re.compile(r"\S*?(?:[぀-ヿ㐀-鿿]{2}|[฀-໿က-႟ក-៿]{5})|\S+")
 
 
 def find_leaks(
@@ -38,18 +45,24 @@ def find_leaks(
     error_percent: int = ERROR_PERCENT,
     min_chars: int = MIN_ITEM_CHARS,
     block_bytes: int = BLOCK_BYTES,
+    window_words: int = WINDOW_WORDS,
 ) -> DataFrame:
     """``doc_id, item_id, distance, item_chars`` for each document and each ``benchmark(item_id, text)`` item in it.
 
-    Case, punctuation and layout are ignored. ``distance`` is the least number of character edits between the item
-    and any stretch of the document, at most ``error_percent`` of ``item_chars``. Items under ``min_chars``, null and
-    empty ones included, would match by chance and match nothing. Null texts hold no item, null ids are passed on,
-    repeated items count once, and repeated documents are each reported. Other columns are ignored.
+    A document holds an item if it holds all of it, or any ``window_words`` consecutive words of it, with at most
+    ``error_percent`` of those characters edited. Case, punctuation and layout are ignored. ``distance`` is the least
+    number of edits for the whole item if that is within its budget, and otherwise for the closest window found.
+    ``item_chars`` is always the length of the whole item.
+
+    Items under ``min_chars``, null and empty ones included, would match by chance and match nothing; a window that
+    short takes in further words. Null texts hold no item, null ids are passed on, repeated items count once, and
+    repeated documents are each reported. Other columns are ignored.
 
-    The benchmark is measured and sent to the tasks in blocks of about ``block_bytes``. The documents are read once
-    per block and never shuffled.
+    The benchmark is measured and sent to the tasks in blocks of about ``block_bytes``, windows included. The
+    documents are read once per block and never shuffled.
     """
-    searches = _searches(benchmark, _block_count(benchmark, block_bytes), error_percent, min_chars)
+    blocks = _block_count(benchmark, block_bytes, window_words)
+    searches = _searches(benchmark, blocks, error_percent, min_chars, window_words)
     return _leaks(docs, searches).select("key.doc_id", "item_id", "distance", "item_chars")
 
 
@@ -59,14 +72,15 @@ def list_leaks(
     error_percent: int = ERROR_PERCENT,
     min_chars: int = MIN_ITEM_CHARS,
     block_bytes: int = BLOCK_BYTES,
+    window_words: int = WINDOW_WORDS,
 ) -> DataFrame:
     """``doc_id`` and ``leaks(item_id, distance, item_chars)``, ordered by item, for every row of ``docs``.
 
     The list holds what ``find_leaks`` finds in the row's own text, also where ids are null or shared, and is empty
     for a clean one.
     """
-    blocks = _block_count(benchmark, block_bytes)
-    searches = _searches(benchmark, blocks, error_percent, min_chars)
+    blocks = _block_count(benchmark, block_bytes, window_words)
+    searches = _searches(benchmark, blocks, error_percent, min_chars, window_words)
     if blocks == 1:
         return docs.select("doc_id", F.sort_array(next(searches)).alias("leaks"))
     leak = F.struct("item_id", "distance", "item_chars")
@@ -81,10 +95,11 @@ def remove_leaks(
     error_percent: int = ERROR_PERCENT,
     min_chars: int = MIN_ITEM_CHARS,
     block_bytes: int = BLOCK_BYTES,
+    window_words: int = WINDOW_WORDS,
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
-    blocks = _block_count(benchmark, block_bytes)
-    searches = _searches(benchmark, blocks, error_percent, min_chars)
+    blocks = _block_count(benchmark, block_bytes, window_words)
+    searches = _searches(benchmark, blocks, error_percent, min_chars, window_words)
     if blocks == 1:
         return docs.where(F.size(next(searches)) == 0)
     return keyed(docs).join(_leaks(docs, searches).select("key").distinct(), "key", "left_anti").select("row.*")
@@ -94,18 +109,25 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
 
 
-def _block_count(benchmark: DataFrame, block_bytes: int) -> int:
-    size = _items(benchmark).agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
+def _block_count(benchmark: DataFrame, block_bytes: int, window_words: int) -> int:
+    if window_words < 1:
+        raise ValueError("window_words must be at least 1")
+    # A word is indexed with its item and with every window that it lies in.
+    indexed = F.octet_length("text").cast("long") * (1 + window_words)
+    size = _items(benchmark).agg(F.sum(indexed + _ITEM_OVERHEAD_BYTES)).first()[0] or 1
     return -(-size // block_bytes)
 
 
-def _searches(benchmark: DataFrame, blocks: int, error_percent: int, min_chars: int) -> Iterator[Column]:
+def _searches(
+    benchmark: DataFrame, blocks: int, error_percent: int, min_chars: int, window_words: int
+) -> Iterator[Column]:
     """For one block of items after the other, the column that lists those found in ``text``."""
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
     for block in range(blocks):
         rows = _items(benchmark).where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield per_text(partial(ItemMatcher, [tuple(row) for row in rows], error_percent, min_chars), _LEAKS)
+        items = [tuple(row) for row in rows]
+        yield per_text(partial(ItemMatcher, items, error_percent, min_chars, window_words), _LEAKS)
 
 
 def _leaks(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
@@ -114,9 +136,11 @@ def _leaks(docs: DataFrame, searches: Iterator[Column]) -> DataFrame:
 
 
 class ItemMatcher:
-    """Finds the items of one block in texts."""
+    """Finds the items of one block in texts, whole or in part."""
 
-    def __init__(self, items: list[tuple[int | None, str]], error_percent: int, min_chars: int):
+    def __init__(
+        self, items: list[tuple[int | None, str]], error_percent: int, min_chars: int, window_words: int = WINDOW_WORDS
+    ):
         plain = plain_text(pa.array([text for _, text in items], pa.string())).to_pylist()
         ids = defaultdict(set)
         for (item_id, _), text in zip(items, plain):
@@ -124,12 +148,15 @@ class ItemMatcher:
                 ids[text].add(item_id)
         sources = defaultdict(list)
         for text, item_ids in ids.items():
-            item = _Item(text, item_ids, len(text) * error_percent // 100)
-            for piece, (start, end) in enumerate(pairwise(item.cuts)):
-                sources[text[start:end]].append((item, piece))
+            whole = _Item(text, item_ids, error_percent)
+            windows = [_Item(part, item_ids, error_percent, whole) for part in _windows(text, window_words, min_chars)]
+            for item in (whole, *windows):
+                for piece, (start, end) in enumerate(pairwise(item.cuts)):
+                    sources[item.text[start:end]].append((item, piece, *item.clues(piece)))
         self.automaton = ahocorasick.Automaton()
-        for piece_text, places in sources.items():
-            self.automaton.add_word(piece_text, places)
+        # In sorted order, states with a common prefix lie close together in memory.
+        for piece_text in sorted(sources):
+            self.automaton.add_word(piece_text, tuple(sources[piece_text]))
         self.automaton.make_automaton()
 
     def __call__(self, texts: pa.StringArray) -> list[list[tuple]]:
@@ -137,14 +164,23 @@ class ItemMatcher:
 
     def _search(self, text: str) -> list[tuple]:
         closest: dict[_Item, int] = {}
+        closest_window: dict[_Item, int] = {}
         effort: dict[_Item, int] = defaultdict(int)
         confirmed: set[tuple[_Item, int]] = set()
         settled: set[_Item] = set()
         for last, places in self.automaton.iter(text):
-            for item, piece in places:
+            for item, piece, low, high, clues in places:
+                beside = text[last + low if last + low > 0 else 0 : last + high]
+                for clue in clues:
+                    if clue in beside:
+                        break
+                else:
+                    continue
                 origin = last + 1 - item.cuts[piece + 1]
                 if item in settled or (item, origin) in confirmed:
                     continue
+                if item.part_of in closest or closest_window.get(item.part_of) == 0:
+                    continue
                 distance, measured = item.verify(text, origin, piece)
                 if measured:
                     effort[item] += measured
@@ -153,10 +189,20 @@ class ItemMatcher:
                         settled.add(item)
                 if distance is not None:
                     confirmed.add((item, origin))
-                    closest[item] = min(distance, closest.get(item, distance))
+                    best, whole = (closest_window, item.part_of) if item.part_of else (closest, item)
+                    best[whole] = min(distance, best.get(whole, distance))
                     if distance == 0:
                         settled.add(item)
-        return list({(item_id, distance, len(item.text)) for item, distance in closest.items() for item_id in item.ids})
+        found = closest_window | closest
+        return list({(item_id, distance, len(item.text)) for item, distance in found.items() for item_id in item.ids})
+
+
+def _windows(text: str, words: int, min_chars: int) -> list[str]:
+    """The distinct runs of ``words`` words, or of as many more as ``min_chars`` takes, other than all of ``text``."""
+    starts, ends = zip(*(word.span() for word in _WORD.finditer(text)))
+    lasts = (max(first + words - 1, bisect_left(ends, start + min_chars)) for first, start in enumerate(starts))
+    windows = dict.fromkeys(text[start : ends[last]] for start, last in zip(starts, lasts) if last < len(ends))
+    return [window for window in windows if window != text]
 
 
 def _cuts(length: int, pieces: int) -> list[int]:
@@ -164,11 +210,30 @@ def _cuts(length: int, pieces: int) -> list[int]:
 
 
 class _Item:
-    def __init__(self, text: str, ids: set[int | None], budget: int):
-        self.text, self.ids, self.pieces = text, ids, budget + 1
+    """A text to search for: a whole item, or a window that is ``part_of`` one."""
+
+    def __init__(self, text: str, ids: set[int | None], error_percent: int, part_of: _Item | None = None):
+        self.text, self.ids, self.part_of = text, ids, part_of
+        self.pieces = len(text) * error_percent // 100 + 1
         self.cuts = _cuts(len(text), self.pieces)
         self.masks: dict[str, int] = {}
 
+    def clues(self, piece: int) -> tuple[int, int, tuple[str, ...]]:
+        """A stretch, counted from the last character of a hit of ``piece``, and strings one of which must lie in it.
+
+        This is the pigeonhole test of the first doubling in ``verify``. Most hits end there, so it is prepared once.
+        """
+        width = 1
+        while width < self.pieces:
+            width *= 2
+            first = piece - piece % width
+            if budget := min(width, self.pieces - first) - 1:
+                low, high = (first, piece) if first < piece else (piece + 1, first + budget + 1)
+                start, end, last = self.cuts[low], self.cuts[high], self.cuts[piece + 1] - 1
+                parts = tuple(self.text[start + a : start + b] for a, b in pairwise(_cuts(end - start, budget + 1)))
+                return start - budget - last, end + budget - last, parts
+        return 0, 0, ("",)
+
     def verify(self, text: str, origin: int, piece: int) -> tuple[int | None, int]:
         """The item's distance to ``text`` around ``origin``, where it would start given the hit of ``piece``.
 

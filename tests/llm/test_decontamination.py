@@ -48,15 +48,52 @@ def test_every_occurrence_within_the_budget_is_found_at_its_distance(alphabet, p
     assert found > 30
 
 
-@pytest.mark.parametrize("ending, distances", [("1 2 3", [3]), ("what is the sum of all these numbers", [])])
-def test_a_text_that_hits_everywhere_is_measured_about_twice(monkeypatch, ending, distances):
+@pytest.mark.parametrize("percent", [0, 10, 25])
+def test_every_window_within_its_own_budget_is_found(percent):
+    draw, partly = random.Random(percent), 0
+    for _ in range(100):
+        words = ["".join(draw.choices("abcé", k=draw.randint(1, 4))) for _ in range(draw.randint(12, 26))]
+        first = draw.randint(0, len(words) - 12)
+        item, text = " ".join(words), " ".join(words[first : first + draw.randint(11, 22)])
+        for _ in range(draw.randint(0, len(text) * percent // 100 + 1)):
+            at = draw.randint(0, len(text))
+            text = text[:at] + draw.choice(["", "a", " "]) + text[at + draw.randint(0, 1) :]
+        text = " ".join(f"{draw.choice(['', 'cab '])}{text}{draw.choice(['', ' bac'])}".split())
+
+        def within_budget(passages):
+            return [edits for part in passages if (edits := least_edits(part, text)) <= len(part) * percent // 100]
+
+        whole = within_budget([item])
+        distances = whole or within_budget(" ".join(words[at : at + 13]) for at in range(len(words) - 12))
+        expected = [(7, min(distances), len(item))] if distances else []
+        assert ItemMatcher([(7, item)], percent, 20)(pa.array([text])) == [expected]
+        partly += bool(distances) and not whole
+    assert partly > 15
+
+
+@pytest.mark.parametrize("item", [prose(6, 90), "".join(map(chr, range(0x4E00, 0x5000)))], ids=["spaced", "unspaced"])
+@pytest.mark.parametrize("min_chars", [20, 120])
+def test_a_long_excerpt_is_a_leak_and_a_short_one_is_not(item, min_chars):
+    texts = pa.array([item[100:260], item[100 : 100 + min_chars * 3 // 4]])
+    assert ItemMatcher([(7, item)], 10, min_chars)(texts) == [[(7, 0, len(item))], []]
+
+
+@pytest.mark.parametrize(
+    "unit, ending, distances",
+    [
+        ("0 ", "1 2 3", [3]),
+        ("0 ", "what is the sum of all these numbers", [0]),
+        ("00", "what is the sum of all these numbers", []),
+    ],
+)
+def test_a_text_that_hits_everywhere_is_measured_about_twice(monkeypatch, unit, ending, distances):
     def counting(item, start, end, window):
         measured.append(len(window))
         return measure(item, start, end, window)
 
-    measured, measure, text = [], decontamination._Item._distance, "0 " * 5000
+    measured, measure, text = [], decontamination._Item._distance, unit * 5000
     monkeypatch.setattr(decontamination._Item, "_distance", counting)
-    (leaks,) = ItemMatcher([(7, "0 " * 45 + ending)], 10, 20)(pa.array([text]))
+    (leaks,) = ItemMatcher([(7, unit * 45 + ending)], 10, 20)(pa.array([text]))
     assert [distance for _, distance, _ in leaks] == distances
     assert sum(measured) < 2.1 * len(text)
 

@@ -32,6 +32,12 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, dataset_of, tokenizer
     assert all(row.n_tokens == len(row.ids) > 80 for row in result)
 
 
+def test_an_item_that_lost_a_shared_line_is_still_a_leak(spark, dataset_of, tokenizer_dir):
+    item = "\n".join(prose(seed, 16) for seed in (60, 61, 62))
+    rows = [*[(n, f"{prose(n)} {item} {prose(n + 20)}") for n in range(1, 4)], (4, prose(4)), (5, prose(5))]
+    assert sorted(values(corpus_pipeline.run(spark, dataset_of(rows, [(1, item)])), "doc_id")) == [4, 5]
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, dataset_of, tmp_path, monkeypatch):
     def dropping(doc_id):
         def stage(spark, docs, sf_dir):
