@@ -2,7 +2,8 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Some shapes are telling by themselves.
 Others, such as a user name, a URL or a random-looking word, are everywhere, and are reported only where an interval
-join finds a complementary part nearby in the same scope. Scopes never span documents, so nothing is shuffled.
+join finds a complementary part in the same scope. A bare random-looking word has no name to say what it is, so it
+must also lie close to that part. Scopes never span documents, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -77,7 +78,8 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     """``doc_id`` and ``spans(kind, role, start, end, strong, linked_to)`` for every row of ``docs``.
 
     Spans count code points, exclude their end, and are ordered by start, then by detector. ``linked_to`` lists the
-    complementary roles within ``reach`` characters in the same scope; a weak span is reported only if there is one.
+    complementary roles anywhere in the same scope; a weak span is reported only if there is one. Only a link to or
+    from a bare random-looking word is limited to ``reach`` characters.
     Null and empty texts have no spans. Ids are passed on as they are, and other columns are ignored.
     """
     spans = per_text(
@@ -120,15 +122,22 @@ def _looks_random(value: str) -> bool:
 
 
 def _link(text: str, parts: list[_Part], reach: int) -> list[tuple]:
-    """Join every part's surroundings, cut off at its scope's ends, with the parts of the complementary roles."""
+    """Join every part with the complementary ones in its scope, and within ``reach`` if either is a random word."""
     parts = sorted(_without_echoes(parts, len(text)), key=lambda part: part.start)
     by_role = {role: _Intervals([part for part in parts if part.detector.role == role]) for role in COMPLEMENTS}
+    named = [part for part in parts if not part.detector.random]
+    named_by_role = {role: _Intervals([part for part in named if part.detector.role == role]) for role in COMPLEMENTS}
     borders = [0, *(match.end() for match in _SCOPE_END.finditer(text)), len(text)]
     spans = []
     for part in parts:
         detector, scope = part.detector, bisect_right(borders, part.start)
-        low, high = max(part.start - reach, borders[scope - 1]), min(part.end + reach, borders[scope])
-        linked_to = [role for role in COMPLEMENTS[detector.role] if by_role[role].touch(low, high)]
+        first, last = borders[scope - 1], borders[scope]
+        low, high = max(part.start - reach, first), min(part.end + reach, last)
+        linked_to = [
+            role
+            for role in COMPLEMENTS[detector.role]
+            if by_role[role].touch(low, high) or (not detector.random and named_by_role[role].touch(first, last))
+        ]
         if detector.strong or linked_to:
             spans.append((detector.kind, detector.role, part.start, part.end, detector.strong, linked_to))
     return spans
