@@ -24,13 +24,14 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_IN_MEMORY)
     are the edges of a smaller graph, which is solved the same way. Pieces are named by their node of least
     hash, with a new hash at each level, so the graph shrinks geometrically whatever its numbering
     (randomised contraction: Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    A graph that is down to ``max_edges`` edges is finished by one task, instead of by many more rounds.
+    The first contraction always runs over ranges of the edges. Once no more than ``max_edges`` contracted edges
+    remain, each graph's remainder is finished within one task.
     """
     levels = []
     while True:
         edges = materialize(edges.select("graph", "a", "b"))
-        if edges.count() <= max_edges:
-            labels = materialize(_local_pieces(edges.coalesce(1), len(levels), max_edges))
+        if levels and edges.count() <= max_edges:
+            labels = materialize(_local_pieces(edges.repartition("graph"), len(levels), max_edges))
             labels = labels.withColumnRenamed("piece", "component")
             break
         ranges = edges.repartitionByRange("graph", "a", "b").sortWithinPartitions("graph", "a")

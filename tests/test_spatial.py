@@ -5,7 +5,9 @@ from collections import defaultdict
 from math import asin, cos, nan, radians, sin, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
+from garoa.operators import components
 from garoa.operators.components import connected_components
 from garoa.operators.nearest import nearest_locations
 from tests.rows import frame, values
@@ -51,6 +53,21 @@ def test_nearest_locations_equal_brute_force(spark, as_on_a_cluster, layout):
     assert sorted(values(found, "codigo_ibge", "neighbour_no", "neighbour_code")) == expected
 
 
+def test_few_edges_are_still_shared_among_tasks(spark, as_on_a_cluster, monkeypatch):
+    def counting(edges, level, max_edges):
+        loads.append(values(edges.groupBy(F.spark_partition_id()).count(), "count"))
+        return local_pieces(edges, level, max_edges)
+
+    loads, local_pieces = [], components._local_pieces
+    monkeypatch.setattr(components, "_local_pieces", counting)
+    path = random.Random(1).sample(range(200), 200)
+    edges = [(graph, a, b) for graph in range(5) for a, b in zip(path, path[1:])]
+    labels = connected_components(frame(spark, "graph bigint, a bigint, b bigint", edges))
+    assert values(labels.groupBy("graph", "component").count(), "count") == [200] * 5
+    assert sum(loads[0]) == len(edges) and len(loads[-1]) > 1
+    assert max(map(max, loads)) < len(edges) / 3
+
+
 def test_components_equal_brute_force_when_no_task_sees_a_whole_graph(spark):
     rng = random.Random(0)
     shuffled = rng.sample(range(-300, 300), 600)
