@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa.functions import weather
 from garoa.functions.clock import calendar_parts, hour_at, hour_number
-from garoa.operators.runs import PLACE_SERIES, by_place, explode_steps, with_run
+from garoa.operators.runs import PLACE_SERIES, by_place, explode_steps
 from garoa.schemas import MONTH, PLACE
 
 
@@ -51,16 +51,23 @@ def day_period_profile(hourly: DataFrame) -> DataFrame:
 
 def stuck_temperature_runs(hourly: DataFrame, min_hours: int = 6) -> DataFrame:
     """Stretches of at least ``min_hours`` consecutive hours with one temperature: a frozen source."""
-    series = (*PLACE_SERIES, "temperatura_c")
+    in_order = Window.partitionBy(*PLACE_SERIES).orderBy("data_hora")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def same_at(offset: int) -> Column:
+        hour, temperature = (F.lead(name, offset).over(in_order) for name in ("hour_no", "temperatura_c"))
+        return hour.eqNullSafe(F.col("hour_no") + offset) & temperature.eqNullSafe(F.col("temperatura_c"))
+
+    # Nearly every reading is a run of its own, so a run is read off its last row and none is held as a group.
     return (
-        with_run(by_place(hourly.dropna(subset="temperatura_c")), series, hour_number("data_hora"))
-        .groupBy(*series, "run")
-        .agg(
-            F.min("data_hora").alias("first_hour"),
-            F.max("data_hora").alias("last_hour"),
-            F.count("*").alias("hour_count"),
-        )
-        .where(F.col("hour_count") >= min_hours)
+        by_place(hourly.dropna(subset="temperatura_c"))
+        .withColumn("hour_no", hour_number("data_hora"))
+        .withColumns({"begins": ~same_at(-1), "ends": ~same_at(1)})
+        .withColumn("first_hour", F.max(F.when(F.col("begins"), F.col("data_hora"))).over(so_far))
+        .withColumn("hour_count", (F.col("hour_no") - hour_number("first_hour") + 1).cast("long"))
+        .where(F.col("ends") & (F.col("hour_count") >= min_hours))
+        # Adding zero turns -0.0 into 0.0.
+        .withColumns({"last_hour": F.col("data_hora"), "temperatura_c": F.col("temperatura_c") + 0.0})
         .select(*PLACE, "first_hour", "last_hour", "hour_count", "temperatura_c")
     )
 

@@ -42,7 +42,8 @@ def peak_intensity(hourly: DataFrame, durations: Sequence[int] = (1, 3, 6, 24))
 def alerts(hourly: DataFrame, limit_mm: float = HEAVY_RAIN_MM) -> DataFrame:
     """The 24-hour windows, starting every six hours, in which a place got more than ``limit_mm``.
 
-    Readings are first totalled per six-hour pane, and only the panes are copied into their four windows.
+    Readings are first totalled per six-hour pane, and only the panes are copied into their four windows,
+    after the last shuffle.
     """
     hour_no = hour_number("data_hora")
     panes = hourly.groupBy(*PLACE, (hour_no - F.pmod(hour_no, ALERT_SLIDE_HOURS)).alias("pane")).agg(
@@ -52,14 +53,16 @@ def alerts(hourly: DataFrame, limit_mm: float = HEAVY_RAIN_MM) -> DataFrame:
     )
     starts = [hour_at(F.col("pane") - back) for back in range(0, ALERT_WINDOW_HOURS, ALERT_SLIDE_HOURS)]
     return (
-        panes.withColumn("window_start", F.explode(F.array(*starts)))
-        .groupBy(*PLACE, "window_start")
+        by_place(panes)
+        .withColumn("window_start", F.explode(F.array(*starts)))
+        .groupBy(*PLACE_SERIES, "window_start")
         .agg(
             _rounded(F.sum("total_mm")).alias("total_mm"),
             F.sum("hour_count").alias("hour_count"),
             F.max("peak_hour_mm").alias("peak_hour_mm"),
         )
         .where(F.col("total_mm") > limit_mm)
+        .drop("place_hash")
     )
 
 

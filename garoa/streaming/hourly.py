@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,10 +13,9 @@ from garoa import schemas
 from garoa.functions.clock import clock_time, hour_number
 from garoa.operators import latest, rainfall
 from garoa.operators.hourly import state_windows
-from garoa.operators.skew import join_on
 from garoa.schemas import DATE, DOUBLE, HOURLY_COLUMNS, LOCAL_TIME, LONG, PLACES, STRING, struct_of
 from garoa.sources.tables import Partition, Table
-from garoa.streaming.maintained import MaintainedTable, State, StatefulTable
+from garoa.streaming.maintained import MaintainedTable, State, StatefulTable, fold_in_ranges
 from garoa.workspace import materialize
 
 BY_DAY = struct_of(data=DATE)
@@ -35,16 +34,39 @@ class DistinctReadings(MaintainedTable):
 
     schema = StructType([schemas.SILVER_HOURLY[name] for name in HOURLY_COLUMNS])
     partitioning = BY_DAY
+    rebalance = False
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        readings = materialize(
-            _with_day(batch.dropna(subset="data_hora").select(*HOURLY_COLUMNS).distinct(), "data_hora")
-        )
-        seen = self.table.read_partitions(self.table.partitions_in(readings), self.schema)
-        self.table.append_once(join_on(readings, seen.hint("merge"), HOURLY_COLUMNS, "left_anti"), batch_id)
+        def marked(rows: DataFrame, seen: bool) -> DataFrame:
+            return _with_day(rows.select(*HOURLY_COLUMNS), "data_hora").withColumn("seen", F.lit(seen))
 
+        def stored(days: set[Partition]) -> DataFrame:
+            return marked(self.table.read_partitions(days, self.schema), True)
 
-class StateWindows(StatefulTable):
+        def distinct(rows: DataFrame) -> DataFrame:
+            groups = _with_place_hash(rows).groupBy("data", "place_hash", *HOURLY_COLUMNS)
+            return groups.agg(F.bool_or("seen").alias("seen")).select(*rows.columns)
+
+        arrived = marked(batch.dropna(subset="data_hora"), False)
+        _, readings = fold_in_ranges(arrived, self.partitioning.names, stored, distinct, _day_and_place())
+        self.table.append_once(readings.where("NOT seen").drop("seen"), batch_id)
+
+
+class NewestHours(StatefulTable):
+    """A table whose state is the newest temperature and precipitation per place and whole hour."""
+
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return _with_day(batch.where(latest.is_whole_hour()).select(*schemas.HOURLY_KEY, *_RAIN_VERSION), "data_hora")
+
+    def order(self) -> Sequence[str | Column]:
+        return _day_and_place()
+
+    def fold(self, entries: DataFrame) -> DataFrame:
+        key = ("place_hash", "data", *schemas.HOURLY_KEY)
+        return latest.greatest_per_key(_with_place_hash(entries), key, _RAIN_VERSION).drop("place_hash")
+
+
+class StateWindows(NewestHours):
     """Six-hour figures per state. Readings that land too late go to a side table and change nothing."""
 
     schema = struct_of(
@@ -65,22 +87,16 @@ class StateWindows(StatefulTable):
         Table(self.spark, f"{self.folder}/late").append_once(readings.where(is_late), batch_id)
         super().update(readings.where(~is_late), batch_id)
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return _with_day(latest.hourly_values(batch, _RAIN_VERSION), "data_hora")
-
     def refresh(self, state: State, touched: set[Partition], batch_id: int) -> None:
         self.table.replace_partitions(_with_day(state_windows(state.read(touched)), "window_start"))
 
 
-class RainAlerts(StatefulTable):
+class RainAlerts(NewestHours):
     """The sliding 24-hour windows with heavy rain. An alert is withdrawn if revisions lower its total."""
 
     schema = struct_of(PLACES, window_start=LOCAL_TIME, total_mm=DOUBLE, hour_count=LONG, peak_hour_mm=DOUBLE)
     partitioning = BY_DAY
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return _with_day(latest.hourly_values(batch, _RAIN_VERSION), "data_hora")
-
     def refresh(self, state: State, touched: set[Partition], batch_id: int) -> None:
         # A window lies on the day it starts and the next.
         stale = _shifted(touched, (-1, 0))
@@ -88,7 +104,7 @@ class RainAlerts(StatefulTable):
         self.table.restate(stale, _on_days(_with_day(alerts, "window_start"), stale))
 
 
-class RainEvents(StatefulTable):
+class RainEvents(NewestHours):
     """Each place's rain events, stored under the day they begin. Late readings join, split or remove them."""
 
     schema = struct_of(
@@ -96,9 +112,6 @@ class RainEvents(StatefulTable):
     )
     partitioning = BY_DAY
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return _with_day(latest.hourly_values(batch, _RAIN_VERSION), "data_hora")
-
     def refresh(self, state: State, touched: set[Partition], batch_id: int) -> None:
         # Events have no greatest length, so the days read are widened until none runs off their edge.
         margin = 3
@@ -126,6 +139,14 @@ def _rain(state: State, days: Iterable[Partition]) -> DataFrame:
     return state.read(days).select(*schemas.HOURLY_KEY, "precipitacao_mm")
 
 
+def _day_and_place() -> Sequence[str | Column]:
+    return ("data", F.xxhash64(*schemas.PLACE))
+
+
+def _with_place_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("place_hash", F.xxhash64(*schemas.PLACE))
+
+
 def _with_day(rows: DataFrame, local_time: str) -> DataFrame:
     return rows.withColumn("data", F.to_date(local_time))
 

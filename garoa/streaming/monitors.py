@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +35,14 @@ class GrainArrivals(StatefulTable):
     partitioning = BY_MONTH_AND_DAY
     together_hours = 24
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        first = (
-            batch.dropna(subset="data")
-            .groupBy(*PLACE, "data")
-            .agg(*[F.min(name).alias(name) for name in _LANDINGS])
-        )
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return batch.dropna(subset="data").select(*PLACE, "data", *_LANDINGS).withColumns(calendar_parts("data"))
+
+    def order(self) -> Sequence[str]:
+        return ("data", "municipio", "uf")
+
+    def fold(self, entries: DataFrame) -> DataFrame:
+        first = entries.groupBy(*PLACE, "data").agg(*[F.min(name).alias(name) for name in _LANDINGS])
         return first.withColumns(calendar_parts("data"))
 
     def refresh(self, state: State, touched: set[Partition], batch_id: int) -> None:
@@ -49,7 +53,7 @@ class GrainArrivals(StatefulTable):
             .when(F.abs(daily - hourly) <= self.together_hours * 3_600_000_000, "together")
             .otherwise("apart")
         )
-        self.table.replace_partitions(self.reduce(state.read(touched)).withColumn("pairing", pairing))
+        self.table.replace_partitions(self.fold(state.read(touched)).withColumn("pairing", pairing))
 
 
 class ServiceHealth(StatefulTable):
@@ -69,8 +73,14 @@ class ServiceHealth(StatefulTable):
     )
     partitioning = BY_DAY
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return _with_utc_day(batch.select(*CALL_KEY, "requested_at", "status", "elapsed_ms").distinct(), "requested_at")
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return _with_utc_day(batch.select(*CALL_KEY, "requested_at", "status", "elapsed_ms"), "requested_at")
+
+    def order(self) -> Sequence[str]:
+        return ("data", "requested_at", "codigo_ibge")
+
+    def fold(self, entries: DataFrame) -> DataFrame:
+        return entries.distinct()
 
     def refresh(self, state: State, touched: set[Partition], batch_id: int) -> None:
         self.table.replace_partitions(_with_utc_day(service_health(state.read(touched)), "window_start"))
