@@ -4,14 +4,21 @@ import re
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from garoa.operators import skew
+from garoa import schemas
+from garoa.operators import runs, skew
 from garoa.operators.refine import silver_daily
 from garoa.operators.trends import daily_trends
+from garoa.plans.registry import all_jobs
+from garoa.session import SPLIT_BYTES_SETTING
 from garoa.sources.catalog import Namespace
 from garoa.streaming.lake_reports import differences
-from tests.rows import frame, raw_daily, values
+from tests import awkward
+from tests.rows import LANDED, frame, raw_daily, values
 
 
 @pytest.fixture
@@ -50,3 +57,36 @@ def test_trends_take_as_many_tasks_as_their_rows_need(spark, cores, monkeypatch)
     trends = daily_trends(silver_daily(raw_daily(spark, *[{"codigo_ibge": code} for code in range(30 * cores)])))
     assert trends.rdd.getNumPartitions() > 3 * cores
     assert sorted(values(trends, "codigo_ibge")) == list(range(30 * cores))
+
+
+@pytest.fixture
+def towns(cores):
+    return 3 * max(cores, 8)
+
+
+@pytest.fixture
+def many_files(tmp_path, towns, configure):
+    """A made-up dataset with one raw file per town and grain, each of which fills a split."""
+    folder, day = tmp_path / "many", date(2025, 10, 31)
+    folder.mkdir()
+    awkward.write_empty_dataset(tmp_path)
+    for name in ("estados.parquet", "raw_diario_drift.parquet"):
+        pq.write_table(pq.read_table(tmp_path / name), folder / name)
+    landing = {"data_referencia": day, "landed_at": LANDED, "origem": "incremental"}
+    days = [{"data": str(day), "nome_uf": "Pará", "temp_max_c": 30.0}]
+    hours = [{"data_hora": f"{day}T0{hour}:00", "temperatura_c": 20.0, "precipitacao_mm": 1.0} for hour in range(6)]
+    for name, schema, rows in (("raw_diario", schemas.RAW_DAILY, days), ("raw_horario", schemas.RAW_HOURLY, hours)):
+        (folder / f"{name}.parquet").mkdir()
+        for town in range(towns):
+            own = [{**landing, **row, "codigo_ibge": town, "latitude": float(town)} for row in rows]
+            table = pa.Table.from_pylist(own, to_arrow_schema(schema))
+            pq.write_table(table, folder / f"{name}.parquet/{town}.parquet")
+    configure(SPLIT_BYTES_SETTING, "5k")
+    return str(folder)
+
+
+def test_stuck_runs_are_found_in_bounded_tasks(spark, many_files, towns, monkeypatch):
+    monkeypatch.setattr(runs, "_STORED_BYTES_PER_TASK", 3000)
+    stuck = all_jobs()["stuck_temperature_runs"](spark, many_files)
+    assert stuck.rdd.getNumPartitions() >= towns
+    assert values(stuck, "hour_count", "temperatura_c") == [(6, 20.0)] * towns
