@@ -1,7 +1,9 @@
 """More input makes more tasks rather than larger ones, and rows are moved and stored as sparingly as they can be."""
 
 import re
+from collections import Counter
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -10,15 +12,17 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from garoa import schemas
+from garoa.grains import DAILY
 from garoa.operators import runs, skew
 from garoa.operators.refine import silver_daily
 from garoa.operators.trends import daily_trends
 from garoa.plans.registry import all_jobs
 from garoa.session import SPLIT_BYTES_SETTING
 from garoa.sources.catalog import Namespace
+from garoa.sources.raw_zone import RawZone
 from garoa.streaming.lake_reports import differences
 from tests import awkward
-from tests.rows import LANDED, frame, raw_daily, values
+from tests.rows import LANDED, frame, later, raw_daily, values
 
 
 @pytest.fixture
@@ -90,3 +94,26 @@ def test_stuck_runs_are_found_in_bounded_tasks(spark, many_files, towns, monkeyp
     stuck = all_jobs()["stuck_temperature_runs"](spark, many_files)
     assert stuck.rdd.getNumPartitions() >= towns
     assert values(stuck, "hour_count", "temperatura_c") == [(6, 20.0)] * towns
+
+
+@pytest.mark.parametrize("missing", [(), ("landed_at",)])
+def test_a_load_keeps_every_row_whether_or_not_it_has_a_landing_time(spark, tmp_path, missing):
+    rows = raw_daily(spark, {}, {}, {"landed_at": later(99)}, {"landed_at": None}, {"data_referencia": None})
+    zone = RawZone(spark, str(tmp_path), DAILY)
+    zone.load(rows.drop(*missing))
+    assert Counter(values(zone.read(), "data_referencia")) == {date(2025, 10, 31): 4, None: 1}
+
+
+def test_late_rows_in_every_task_do_not_make_a_load_shuffle_the_rest(spark, tmp_path):
+    # Each of 24 tasks holds 88 rows of its own day and one late row of each of the 12 days.
+    numbers = spark.range(0, 2400, 1, 24).selectExpr("id", "id % 100 < 12 AS late")
+    log = numbers.selectExpr(
+        "id AS codigo_ibge",
+        "date_add(DATE'2025-10-01', int(if(late, id % 100, id div 200))) AS data_referencia",
+        "if(late, TIMESTAMP'2025-11-20', TIMESTAMP'2025-11-01') AS landed_at",
+    )
+    zone = RawZone(spark, str(tmp_path), DAILY)
+    zone.load(log)
+    sizes = Counter(pq.read_metadata(path).num_rows for path in Path(zone.path).glob("date=*/*.parquet"))
+    assert sizes == {88: 24, 24: 12}
+    assert sorted(values(zone.read(), "codigo_ibge")) == list(range(2400))
