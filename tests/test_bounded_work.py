@@ -14,12 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from garoa import schemas
 from garoa.grains import DAILY
 from garoa.operators import runs, skew
-from garoa.operators.refine import silver_daily
+from garoa.operators.refine import silver_daily, type_daily
 from garoa.operators.trends import daily_trends
 from garoa.plans.registry import all_jobs
 from garoa.session import SPLIT_BYTES_SETTING
 from garoa.sources.catalog import Namespace
 from garoa.sources.raw_zone import RawZone
+from garoa.streaming.daily import CurrentTrends
 from garoa.streaming.lake_reports import differences
 from tests import awkward
 from tests.rows import LANDED, frame, later, raw_daily, values
@@ -117,3 +118,9 @@ def test_late_rows_in_every_task_do_not_make_a_load_shuffle_the_rest(spark, tmp_
     sizes = Counter(pq.read_metadata(path).num_rows for path in Path(zone.path).glob("date=*/*.parquet"))
     assert sizes == {88: 24, 24: 12}
     assert sorted(values(zone.read(), "codigo_ibge")) == list(range(2400))
+
+
+def test_a_locations_days_enter_the_trends_state_side_by_side(spark, tmp_path):
+    rows = [{"codigo_ibge": code, "data": f"2025-10-0{day}"} for day in (1, 2) for code in (1, 2, 3)]
+    entries = CurrentTrends(spark, str(tmp_path)).entries(type_daily(raw_daily(spark, *rows).coalesce(1)))
+    assert values(entries, "codigo_ibge") == [1, 1, 2, 2, 3, 3]
