@@ -23,7 +23,7 @@ from garoa.sources.raw_zone import RawZone
 from garoa.streaming.daily import CurrentTrends
 from garoa.streaming.lake_reports import differences
 from tests import awkward
-from tests.rows import LANDED, frame, later, raw_daily, values
+from tests.rows import LANDED, frame, later, raw_daily, raw_hourly, values
 
 
 @pytest.fixture
@@ -124,3 +124,15 @@ def test_a_locations_days_enter_the_trends_state_side_by_side(spark, tmp_path):
     rows = [{"codigo_ibge": code, "data": f"2025-10-0{day}"} for day in (1, 2) for code in (1, 2, 3)]
     entries = CurrentTrends(spark, str(tmp_path)).entries(type_daily(raw_daily(spark, *rows).coalesce(1)))
     assert values(entries, "codigo_ibge") == [1, 1, 2, 2, 3, 3]
+
+
+def codecs(folder):
+    return {path.suffixes[-2] for path in folder.rglob("*.parquet")}
+
+
+def test_a_continuous_lake_and_its_inboxes_are_stored_compactly(spark, own_catalog, tmp_path):
+    awkward.write_empty_dataset(tmp_path)
+    pq.write_table(raw_hourly(spark, {}).toArrow(), tmp_path / "raw_horario.parquet")
+    report = all_jobs()["refresh_continuous"](spark, str(tmp_path), out=str(tmp_path / "lake"))
+    assert values(report, "row_count") == [1, 1, 1]
+    assert codecs(tmp_path / "lake") == {".zstd"}
