@@ -1,7 +1,7 @@
 """More input makes more tasks rather than larger ones, and rows are moved and stored as sparingly as they can be."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,14 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from garoa import schemas
 from garoa.grains import DAILY
 from garoa.operators import runs, skew
-from garoa.operators.refine import silver_daily, type_daily
+from garoa.operators.refine import silver_daily, type_daily, type_hourly
 from garoa.operators.trends import daily_trends
 from garoa.plans.registry import all_jobs
 from garoa.session import SPLIT_BYTES_SETTING
 from garoa.sources.catalog import Namespace
 from garoa.sources.raw_zone import RawZone
+from garoa.sources.tables import Table
 from garoa.streaming import maintained
 from garoa.streaming.daily import CurrentTrends
+from garoa.streaming.hourly import DistinctReadings
 from garoa.streaming.lake_reports import differences
 from tests import awkward
 from tests.rows import LANDED, frame, later, raw_daily, raw_hourly, values
@@ -153,3 +155,30 @@ def test_only_the_slice_of_a_flooded_key_is_folded_twice(spark, monkeypatch):
     assert touched == {(None,)}
     assert 400 <= folded[0] < 450
     assert dict(values(totals, "code", "total")) == {None: 400, **dict.fromkeys(range(400, 1000), 1)}
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The frames that were written, with any shuffle that the write adds, by the name of their folder."""
+    frames, save = defaultdict(list), Table._save
+
+    def recording(table, rows, *arguments, **options):
+        rebalanced = table.partition_by and table.rebalance
+        frames[Path(table.path).name].append(rows.hint("rebalance", *table.partition_by) if rebalanced else rows)
+        save(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "_save", recording)
+    return frames
+
+
+def downpours(spark, places, version=0):
+    reading = {"precipitacao_mm": 30.0 + version, "landed_at": later(version)}
+    return type_hourly(raw_hourly(spark, *[{**reading, "latitude": float(place)} for place in range(places)]))
+
+
+def test_one_days_readings_are_deduplicated_in_bounded_tasks(spark, tmp_path, towns, monkeypatch):
+    monkeypatch.setattr(maintained, "ROWS_PER_TASK", 5)
+    table = DistinctReadings(spark, str(tmp_path))
+    table.update(downpours(spark, 5 * towns), 0)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("table/data=*/*.parquet")]
+    assert sum(sizes) == 5 * towns and max(sizes) <= 10
