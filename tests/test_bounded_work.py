@@ -24,7 +24,7 @@ from garoa.sources.raw_zone import RawZone
 from garoa.sources.tables import Table
 from garoa.streaming import maintained
 from garoa.streaming.daily import CurrentTrends
-from garoa.streaming.hourly import DistinctReadings
+from garoa.streaming.hourly import DistinctReadings, RainAlerts
 from garoa.streaming.lake_reports import differences
 from tests import awkward
 from tests.rows import LANDED, frame, later, raw_daily, raw_hourly, values
@@ -182,3 +182,11 @@ def test_one_days_readings_are_deduplicated_in_bounded_tasks(spark, tmp_path, to
     table.update(downpours(spark, 5 * towns), 0)
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("table/data=*/*.parquet")]
     assert sum(sizes) == 5 * towns and max(sizes) <= 10
+
+
+def test_rain_alerts_fold_a_batch_into_their_state_with_one_shuffle(spark, tmp_path, writes, shuffled):
+    table = RainAlerts(spark, str(tmp_path))
+    for version in range(2):
+        table.update(downpours(spark, 2, version), version)
+    assert [len(shuffled(rows)) for rows in writes["state"]] == [1, 1]
+    assert values(table.read(), "total_mm") == [31.0] * 8
