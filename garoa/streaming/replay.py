@@ -44,7 +44,7 @@ def replay(
     that the table follows; it is started after each wave and resumes from its checkpoint. Replaying the
     same logs again delivers only the waves that are missing.
     """
-    inboxes = [Table(table.spark, f"{table.folder}/inbox/{number}") for number in range(len(logs))]
+    inboxes = [Table(table.spark, f"{table.folder}/inbox/{number}", compression="zstd") for number in range(len(logs))]
     arrivals = prepare(*[stream_files(table.spark, inbox.path, log.schema) for inbox, log in zip(inboxes, logs)])
     for number, wave in enumerate(zip(*[in_waves(log, arrival, waves) for log in logs])):
         side_by_side(table.spark, *[partial(inbox.append_once, rows, number) for inbox, rows in zip(inboxes, wave)])

@@ -23,9 +23,10 @@ from garoa.sources.catalog import Namespace
 from garoa.sources.raw_zone import RawZone
 from garoa.sources.tables import Table
 from garoa.streaming import maintained
-from garoa.streaming.daily import CurrentTrends
+from garoa.streaming.daily import CurrentObservations, CurrentTrends
 from garoa.streaming.hourly import DistinctReadings, RainAlerts
 from garoa.streaming.lake_reports import differences
+from garoa.streaming.replay import replay
 from tests import awkward
 from tests.rows import LANDED, frame, later, raw_daily, raw_hourly, values
 
@@ -190,3 +191,11 @@ def test_rain_alerts_fold_a_batch_into_their_state_with_one_shuffle(spark, tmp_p
         table.update(downpours(spark, 2, version), version)
     assert [len(shuffled(rows)) for rows in writes["state"]] == [1, 1]
     assert values(table.read(), "total_mm") == [31.0] * 8
+
+
+def test_an_upsert_stores_compactly_and_shuffles_each_batch_once(spark, tmp_path, writes, shuffled):
+    log = raw_daily(spark, {"temp_max_c": 20.0}, {"temp_max_c": 21.0, "landed_at": later(5)})
+    current = replay(CurrentObservations(spark, str(tmp_path)), [log], type_daily, waves=2)
+    assert values(current, "temp_max_c", "rows_received") == [(21.0, 2)]
+    assert [len(shuffled(rows)) for rows in writes["state"] + writes["table"]] == [1, 1, 0, 0]
+    assert codecs(tmp_path) == {".zstd"}
