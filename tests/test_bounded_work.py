@@ -199,3 +199,13 @@ def test_an_upsert_stores_compactly_and_shuffles_each_batch_once(spark, tmp_path
     assert values(current, "temp_max_c", "rows_received") == [(21.0, 2)]
     assert [len(shuffled(rows)) for rows in writes["state"] + writes["table"]] == [1, 1, 0, 0]
     assert codecs(tmp_path) == {".zstd"}
+
+
+def rows_per_file(folder):
+    return [pq.read_metadata(path).num_rows for path in folder.glob("*/ano=*/mes=*/*.parquet")]
+
+
+def test_the_silver_behind_the_extremes_is_written_a_split_at_a_time(spark, own_catalog, tmp_path, many_files, towns):
+    holders = all_jobs()["gold_daily_extremes"](spark, many_files, out=str(tmp_path / "lake"))
+    assert holders.count() == 6 * towns
+    assert rows_per_file(tmp_path / "lake/silver") == [1] * towns
