@@ -214,3 +214,8 @@ def test_the_silver_behind_the_extremes_is_written_a_split_at_a_time(spark, own_
 def test_daily_silver_is_written_a_split_at_a_time(spark, own_catalog, tmp_path, many_files, towns):
     all_jobs()["silver_daily"](spark, many_files, out=str(tmp_path / "lake"))
     assert rows_per_file(tmp_path / "lake/silver") == [1] * towns
+
+
+def test_silver_over_raw_folders_is_written_a_split_at_a_time(spark, own_catalog, tmp_path, many_files, towns):
+    all_jobs()["drifted_files_to_silver"](spark, many_files, out=str(tmp_path / "lake"))
+    assert rows_per_file(tmp_path / "lake/silver") == [1] * towns
