@@ -219,3 +219,10 @@ def test_daily_silver_is_written_a_split_at_a_time(spark, own_catalog, tmp_path,
 def test_silver_over_raw_folders_is_written_a_split_at_a_time(spark, own_catalog, tmp_path, many_files, towns):
     all_jobs()["drifted_files_to_silver"](spark, many_files, out=str(tmp_path / "lake"))
     assert rows_per_file(tmp_path / "lake/silver") == [1] * towns
+
+
+def test_rain_peaks_are_found_in_bounded_tasks(spark, many_files, towns, monkeypatch):
+    monkeypatch.setattr(runs, "_STORED_BYTES_PER_TASK", 3000)
+    peaks = all_jobs()["peak_rain_intensity"](spark, many_files)
+    assert peaks.rdd.getNumPartitions() >= towns
+    assert sorted(values(peaks, "duration_h", "peak_mm")) == sorted([(1, 1.0), (3, 3.0), (6, 6.0), (24, 6.0)] * towns)
