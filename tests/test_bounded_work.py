@@ -226,3 +226,8 @@ def test_rain_peaks_are_found_in_bounded_tasks(spark, many_files, towns, monkeyp
     peaks = all_jobs()["peak_rain_intensity"](spark, many_files)
     assert peaks.rdd.getNumPartitions() >= towns
     assert sorted(values(peaks, "duration_h", "peak_mm")) == sorted([(1, 1.0), (3, 3.0), (6, 6.0), (24, 6.0)] * towns)
+
+
+def test_hourly_silver_is_written_a_split_at_a_time(spark, own_catalog, tmp_path, many_files, towns):
+    all_jobs()["silver_hourly"](spark, many_files, out=str(tmp_path / "lake"))
+    assert rows_per_file(tmp_path / "lake/silver") == [6] * towns
