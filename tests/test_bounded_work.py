@@ -24,7 +24,7 @@ from garoa.sources.raw_zone import RawZone
 from garoa.sources.tables import Table
 from garoa.streaming import maintained
 from garoa.streaming.daily import CurrentObservations, CurrentTrends
-from garoa.streaming.hourly import DistinctReadings, RainAlerts
+from garoa.streaming.hourly import DistinctReadings, RainAlerts, RainEvents
 from garoa.streaming.lake_reports import differences
 from garoa.streaming.replay import replay
 from tests import awkward
@@ -231,3 +231,11 @@ def test_rain_peaks_are_found_in_bounded_tasks(spark, many_files, towns, monkeyp
 def test_hourly_silver_is_written_a_split_at_a_time(spark, own_catalog, tmp_path, many_files, towns):
     all_jobs()["silver_hourly"](spark, many_files, out=str(tmp_path / "lake"))
     assert rows_per_file(tmp_path / "lake/silver") == [6] * towns
+
+
+def test_rain_events_fold_a_batch_into_their_state_with_one_shuffle(spark, tmp_path, writes, shuffled):
+    table = RainEvents(spark, str(tmp_path))
+    for version in range(2):
+        table.update(downpours(spark, 2, version), version)
+    assert [len(shuffled(rows)) for rows in writes["state"]] == [1, 1]
+    assert values(table.read(), "wet_hours", "total_mm") == [(1, 31.0)] * 2
