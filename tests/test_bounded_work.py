@@ -239,3 +239,20 @@ def test_rain_events_fold_a_batch_into_their_state_with_one_shuffle(spark, tmp_p
         table.update(downpours(spark, 2, version), version)
     assert [len(shuffled(rows)) for rows in writes["state"]] == [1, 1]
     assert values(table.read(), "wet_hours", "total_mm") == [(1, 31.0)] * 2
+
+
+def rows_and_widest_stage(spark, name, data_dir):
+    """The number of a job's rows, and the most tasks that one of its stages had."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", data_dir)
+    try:
+        rows = all_jobs()[name](spark, data_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup(data_dir) for stage in tracker.getJobInfo(job).stageIds]
+    return len(rows), max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+def test_daily_versions_are_sorted_a_split_at_a_time(spark, many_files, towns):
+    rows, tasks = rows_and_widest_stage(spark, "daily_latest", many_files)
+    assert rows == towns and tasks >= towns
