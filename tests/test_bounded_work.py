@@ -256,3 +256,9 @@ def rows_and_widest_stage(spark, name, data_dir):
 def test_daily_versions_are_sorted_a_split_at_a_time(spark, many_files, towns):
     rows, tasks = rows_and_widest_stage(spark, "daily_latest", many_files)
     assert rows == towns and tasks >= towns
+
+
+def test_the_leaderboard_reads_a_split_at_a_time(spark, many_files, towns):
+    pq.write_table(frame(spark, schemas.STATES, [("Pará", "PA", "Norte")]).toArrow(), f"{many_files}/estados.parquet")
+    rows, tasks = rows_and_widest_stage(spark, "extremes_leaderboard", many_files)
+    assert rows == towns and tasks >= towns
