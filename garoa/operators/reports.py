@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from garoa.functions import weather
 from garoa.functions.clock import calendar_parts
 from garoa.functions.states import look_up
+from garoa.operators.runs import by_series
 from garoa.schemas import MONTH, WEATHER_CODE
 
 WIND_SECTORS = 16
@@ -22,7 +23,7 @@ def monthly_summary(daily: DataFrame) -> DataFrame:
     # The names force a sorted aggregate. Shuffling first saves its second sort, and deduplication has scattered
     # a month's days so widely that there is nothing to reduce beforehand.
     return (
-        daily.repartition("codigo_ibge")
+        by_series(daily, "codigo_ibge")
         .withColumns(calendar_parts("data"))
         .groupBy("codigo_ibge", *MONTH)
         .agg(

@@ -21,14 +21,21 @@ def by_place(rows: DataFrame) -> DataFrame:
     """Shuffle once for all following windows and groupings over ``PLACE_SERIES``.
 
     Spark does not reuse a partitioning on floating-point keys, so the rows go by a hash of the place.
-    A place's readings compress so well that adaptive execution would merge many millions into one task. So where
+    """
+    return by_series(rows.withColumn("place_hash", F.xxhash64(*PLACE)), "place_hash")
+
+
+def by_series(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by ``key`` into tasks of bounded size, for rows that would be costly to count.
+
+    A series compresses so well that adaptive execution would merge many millions of rows into one task. So where
     the files behind ``rows`` fill more tasks than there are cores, their size states the count.
     """
-    spark, hashed = rows.sparkSession, rows.withColumn("place_hash", F.xxhash64(*PLACE))
+    spark = rows.sparkSession
     tasks = sum(files.length(spark, uri) for uri in rows.inputFiles()) // _STORED_BYTES_PER_TASK
     if tasks > spark.sparkContext.defaultParallelism:
-        return hashed.repartition(tasks, "place_hash")
-    return hashed.repartition("place_hash")
+        return rows.repartition(tasks, key)
+    return rows.repartition(key)
 
 
 def with_run(rows: DataFrame, series: Sequence[str], step: Column, max_gap: int = 1) -> DataFrame:

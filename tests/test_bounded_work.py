@@ -262,3 +262,15 @@ def test_the_leaderboard_reads_a_split_at_a_time(spark, many_files, towns):
     pq.write_table(frame(spark, schemas.STATES, [("Pará", "PA", "Norte")]).toArrow(), f"{many_files}/estados.parquet")
     rows, tasks = rows_and_widest_stage(spark, "extremes_leaderboard", many_files)
     assert rows == towns and tasks >= towns
+
+
+def test_monthly_summaries_read_a_split_at_a_time(spark, many_files, towns):
+    rows, tasks = rows_and_widest_stage(spark, "monthly_location_summary", many_files)
+    assert rows == towns and tasks >= towns
+
+
+def test_monthly_summaries_are_aggregated_in_bounded_tasks(spark, many_files, towns, monkeypatch):
+    monkeypatch.setattr(runs, "_STORED_BYTES_PER_TASK", 3000)
+    months = all_jobs()["monthly_location_summary"](spark, many_files)
+    assert months.rdd.getNumPartitions() >= towns
+    assert values(months, "day_count", "temp_max_c") == [(1, 30.0)] * towns
