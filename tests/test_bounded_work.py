@@ -14,12 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from garoa import schemas
 from garoa.grains import DAILY
-from garoa.operators import runs, skew
+from garoa.operators import runs, skew, versions
 from garoa.operators.refine import silver_daily, type_daily, type_hourly
 from garoa.operators.trends import daily_trends
 from garoa.plans.registry import all_jobs
 from garoa.session import SPLIT_BYTES_SETTING
 from garoa.sources.catalog import Namespace
+from garoa.sources.daily_store import DailyStore
 from garoa.sources.raw_zone import RawZone
 from garoa.sources.tables import Table
 from garoa.streaming import maintained
@@ -274,3 +275,19 @@ def test_monthly_summaries_are_aggregated_in_bounded_tasks(spark, many_files, to
     months = all_jobs()["monthly_location_summary"](spark, many_files)
     assert months.rdd.getNumPartitions() >= towns
     assert values(months, "day_count", "temp_max_c") == [(1, 30.0)] * towns
+
+
+def test_a_merge_reads_the_stored_months_a_split_at_a_time(spark, tmp_path, configure, monkeypatch):
+    configure(SPLIT_BYTES_SETTING, "1k")
+    tasks, compare = [], versions.before_and_after
+
+    def recording(current, incoming):
+        tasks.append(current.rdd.getNumPartitions())
+        return compare(current, incoming)
+
+    monkeypatch.setattr(versions, "before_and_after", recording)
+    store = DailyStore(spark, str(tmp_path))
+    store.load(type_daily(raw_daily(spark, {"chuva_mm": 1.0})))
+    changed = store.merge(type_daily(raw_daily(spark, {"chuva_mm": 2.0, "landed_at": later(1)})))
+    assert values(changed, "days_revised", "rain_after_mm") == [(1, 2.0)]
+    assert tasks[0] > 3
