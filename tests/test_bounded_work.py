@@ -24,7 +24,7 @@ from garoa.sources.daily_store import DailyStore
 from garoa.sources.raw_zone import RawZone
 from garoa.sources.tables import Table
 from garoa.streaming import maintained
-from garoa.streaming.daily import CurrentObservations, CurrentTrends
+from garoa.streaming.daily import CurrentExtremes, CurrentObservations, CurrentTrends
 from garoa.streaming.hourly import DistinctReadings, RainAlerts, RainEvents
 from garoa.streaming.lake_reports import differences
 from garoa.streaming.replay import replay
@@ -291,3 +291,13 @@ def test_a_merge_reads_the_stored_months_a_split_at_a_time(spark, tmp_path, conf
     changed = store.merge(type_daily(raw_daily(spark, {"chuva_mm": 2.0, "landed_at": later(1)})))
     assert values(changed, "days_revised", "rain_after_mm") == [(1, 2.0)]
     assert tasks[0] > 3
+
+
+def test_one_days_contenders_are_folded_in_bounded_tasks(spark, tmp_path, towns, monkeypatch):
+    monkeypatch.setattr(maintained, "ROWS_PER_TASK", 5)
+    rows = [{"codigo_ibge": code, "temp_max_c": -float(code)} for code in range(5 * towns)]
+    table = CurrentExtremes(spark, str(tmp_path))
+    table.update(type_daily(raw_daily(spark, *rows)), 0)
+    sizes = [pq.read_metadata(path).num_rows for path in (tmp_path / "state").rglob("*.parquet")]
+    assert sum(sizes) == 5 * towns and max(sizes) <= 10
+    assert values(table.read(), "codigo_ibge") == [0]
