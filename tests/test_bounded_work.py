@@ -301,3 +301,8 @@ def test_one_days_contenders_are_folded_in_bounded_tasks(spark, tmp_path, towns,
     sizes = [pq.read_metadata(path).num_rows for path in (tmp_path / "state").rglob("*.parquet")]
     assert sum(sizes) == 5 * towns and max(sizes) <= 10
     assert values(table.read(), "codigo_ibge") == [0]
+
+
+def test_hourly_versions_are_sorted_a_split_at_a_time(spark, many_files, towns):
+    rows, tasks = rows_and_widest_stage(spark, "hourly_latest", many_files)
+    assert rows == 6 * towns and tasks >= towns
