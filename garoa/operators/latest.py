@@ -7,12 +7,14 @@ bounds every series, and later windows by location are safe however often its ro
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from garoa.functions.clock import calendar_parts
-from garoa.schemas import DAILY_KEY, DAILY_VALUES, HOURLY_KEY, HOURLY_MEASURES, SILVER_DAILY, SILVER_HOURLY
+from garoa.operators.skew import reduce_per_key
+from garoa.schemas import DAILY_KEY, DAILY_VALUES, HOURLY_KEY, HOURLY_MEASURES, PLACE, SILVER_DAILY, SILVER_HOURLY
 
 # Versions compare by these columns in turn, so that ties never depend on the order of arrival.
 DAILY_PRECEDENCE = ("ingested_at", *DAILY_VALUES, "latitude", "longitude", "municipio", "uf")
@@ -52,17 +54,24 @@ def latest_hourly(typed: DataFrame) -> DataFrame:
 
 def daily_values(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of :func:`latest_daily`, reading no more columns than it takes."""
-    return _newest_values(typed.where(has_daily_key()), DAILY_KEY, DAILY_PRECEDENCE, columns)
+    return _newest_values(typed.where(has_daily_key()), DAILY_KEY, DAILY_PRECEDENCE, columns, DAILY_KEY)
 
 
 def hourly_values(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of :func:`latest_hourly`, reading no more columns than it takes."""
-    return _newest_values(typed.where(is_whole_hour()), HOURLY_KEY, HOURLY_PRECEDENCE, columns)
+    # Side by side, a place's hours repeat its name and coordinates, which the shuffle then compresses away.
+    place_and_day = (*PLACE, F.to_date("data_hora"))
+    return _newest_values(typed.where(is_whole_hour()), HOURLY_KEY, HOURLY_PRECEDENCE, columns, place_and_day)
 
 
 def _newest_values(
-    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    key: Sequence[str],
+    precedence: Sequence[str],
+    columns: Sequence[str],
+    together: Sequence[str | Column],
 ) -> DataFrame:
     # A tie-break after the last wanted column cannot change a wanted value. Catalyst cannot know that.
     deciding = precedence[: 1 + max(map(precedence.index, columns), default=0)]
-    return greatest_per_key(rows.select(*key, *deciding), key, deciding).select(*key, *columns)
+    newest = partial(greatest_per_key, precedence=deciding)
+    return reduce_per_key(rows.select(*key, *deciding), key, newest, together).select(*key, *columns)

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from garoa.operators.skew import shuffle_partitions
+from garoa.operators.skew import shuffle_partitions, stored_bytes
 from garoa.schemas import PLACE
-from garoa.sources import files
 
 PLACE_SERIES = ("place_hash", *PLACE)
 _CHUNK_STEPS = 10_000
@@ -31,9 +30,8 @@ def by_series(rows: DataFrame, key: str) -> DataFrame:
     A series compresses so well that adaptive execution would merge many millions of rows into one task. So where
     the files behind ``rows`` fill more tasks than there are cores, their size states the count.
     """
-    spark = rows.sparkSession
-    tasks = sum(files.length(spark, uri) for uri in rows.inputFiles()) // _STORED_BYTES_PER_TASK
-    if tasks > spark.sparkContext.defaultParallelism:
+    tasks = stored_bytes(rows) // _STORED_BYTES_PER_TASK
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
         return rows.repartition(tasks, key)
     return rows.repartition(key)
 

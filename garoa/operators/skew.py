@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from garoa.session import split_bytes
+from garoa.sources import files
 from garoa.workspace import materialize
 
 BROADCAST_SETTING = "spark.garoa.broadcastBytes"
@@ -19,6 +21,7 @@ HOT_KEY_SHARE = 0.001
 MAX_GROUP_ROWS = 50_000
 MAX_LISTED_GROUPS = 1000
 ROWS_PER_TASK = 500_000
+_SLICES = 1024
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -98,6 +101,36 @@ def by_key(rows: DataFrame, key: str) -> DataFrame:
     return adjacent.repartition(key)
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``."""
+    return sum(files.length(rows.sparkSession, uri) for uri in rows.inputFiles())
+
+
+def reduce_per_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
+    together: Sequence[str | Column],
+) -> DataFrame:
+    """``reduce(rows, key)`` in tasks of bounded size, however few shuffle partitions the session has.
+
+    The session's partitions serve while each gets at most a split of the files behind ``rows``. Beyond that the rows
+    are counted and dealt by ``together``, which must follow from the key. A slice of them that holds a flooded value
+    is reduced by itself before it is dealt, so reducing a second time must change nothing.
+    """
+    if stored_bytes(rows) <= shuffle_partitions(rows) * split_bytes(rows.sparkSession):
+        return reduce(rows, key)
+    # Spark does not reuse a partitioning on floating-point keys, so the rows go by a hash.
+    hashed, slice_no = rows.withColumn("_hash", F.hash(*together)), F.pmod("_hash", F.lit(_SLICES))
+    sizes = dict(hashed.groupBy(slice_no).count().collect())
+    total = sum(sizes.values())
+    if flooded := [number for number, size in sizes.items() if size - total / _SLICES > ROWS_PER_TASK]:
+        is_flooded = slice_no.isin(flooded)
+        hashed = hashed.where(~is_flooded).unionByName(reduce(hashed.where(is_flooded), key))
+    tasks = max(shuffle_partitions(rows), 1 + total // ROWS_PER_TASK)
+    return reduce(hashed.repartition(tasks, "_hash"), [*key, "_hash"]).drop("_hash")
+
+
 def split_flooded(
     rows: DataFrame,
     keys: Sequence[str],
