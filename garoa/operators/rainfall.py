@@ -42,19 +42,19 @@ def peak_intensity(hourly: DataFrame, durations: Sequence[int] = (1, 3, 6, 24))
 def alerts(hourly: DataFrame, limit_mm: float = HEAVY_RAIN_MM) -> DataFrame:
     """The 24-hour windows, starting every six hours, in which a place got more than ``limit_mm``.
 
-    Readings are first totalled per six-hour pane, and only the panes are copied into their four windows,
-    after the last shuffle.
+    Readings are shuffled once, while a place's hours still lie side by side and compress well. They are then
+    totalled per six-hour pane, and only the panes are copied into their four windows.
     """
     hour_no = hour_number("data_hora")
-    panes = hourly.groupBy(*PLACE, (hour_no - F.pmod(hour_no, ALERT_SLIDE_HOURS)).alias("pane")).agg(
+    pane = (hour_no - F.pmod(hour_no, ALERT_SLIDE_HOURS)).alias("pane")
+    panes = by_place(hourly).groupBy(*PLACE_SERIES, pane).agg(
         F.sum("precipitacao_mm").alias("total_mm"),
         F.count("precipitacao_mm").alias("hour_count"),
         F.max("precipitacao_mm").alias("peak_hour_mm"),
     )
     starts = [hour_at(F.col("pane") - back) for back in range(0, ALERT_WINDOW_HOURS, ALERT_SLIDE_HOURS)]
     return (
-        by_place(panes)
-        .withColumn("window_start", F.explode(F.array(*starts)))
+        panes.withColumn("window_start", F.explode(F.array(*starts)))
         .groupBy(*PLACE_SERIES, "window_start")
         .agg(
             _rounded(F.sum("total_mm")).alias("total_mm"),
