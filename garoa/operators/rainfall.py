@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,11 @@ def peak_intensity(hourly: DataFrame, durations: Sequence[int] = (1, 3, 6, 24))
     totals = by_place(readings).withColumns(
         {f"total_{hours}": F.sum("precipitacao_mm").over(by_hour.rangeBetween(1 - hours, 0)) for hours in durations}
     )
+    earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+
+    def sets_record(hours: int) -> Column:
+        total = F.col(f"total_{hours}")
+        return F.coalesce(total > F.max(total).over(earlier), F.lit(True))
 
     def peak(hours: int) -> Column:
         best = F.max(F.struct(_rounded(F.col(f"total_{hours}")).alias("total"), (-F.col("hour_no")).alias("earliness")))
@@ -35,7 +42,9 @@ def peak_intensity(hourly: DataFrame, durations: Sequence[int] = (1, 3, 6, 24))
             hour_at(-best["earliness"]).alias("last_hour"),
         )
 
-    peaks = totals.groupBy(*PLACE_SERIES).agg(F.array(*map(peak, durations)).alias("peaks"))
+    # A peak first ends where a total beats all earlier ones, so only those few readings are sorted again.
+    records = totals.withColumn("record", reduce(or_, map(sets_record, durations))).where("record")
+    peaks = records.groupBy(*PLACE_SERIES).agg(F.array(*map(peak, durations)).alias("peaks"))
     return peaks.select(*PLACE, F.inline("peaks"))
 
 

@@ -354,3 +354,25 @@ def test_alerts_shuffle_their_readings_once(spark, shuffled):
     alerts = rainfall.alerts(downpours(spark, 2))
     assert len(shuffled(alerts)) == 1
     assert values(alerts, "total_mm", "hour_count", "peak_hour_mm") == [(30.0, 1, 30.0)] * 8
+
+
+def test_rain_peaks_deduplicate_in_more_tasks_than_the_session_has(spark, tmp_path, towns, few_partitions):
+    data_dir = dataset_of(tmp_path, "raw_horario", steady_hours(spark, towns))
+    rows, tasks = rows_and_widest_stage(spark, "peak_rain_intensity", data_dir)
+    assert rows == 4 * towns and tasks >= towns
+
+
+def test_only_readings_that_set_a_record_contend_for_the_rain_peaks(spark, monkeypatch):
+    rain = [1.0, 0.0, 4.0, 0.0, 0.0, 4.0000001, 0.0, 3.0, 3.0, 0.0]
+    rows = [{"data_hora": f"2025-10-31T0{hour}:00", "precipitacao_mm": mm} for hour, mm in enumerate(rain)]
+    readings = type_hourly(raw_hourly(spark, *rows))
+    grouped, group = [], type(readings).groupBy
+
+    def recording(contenders, *keys):
+        grouped.append(sorted(values(contenders, "precipitacao_mm")))
+        return group(contenders, *keys)
+
+    monkeypatch.setattr(type(readings), "groupBy", recording)
+    peaks = rainfall.peak_intensity(readings, (1, 2))
+    assert grouped == [[1.0, 3.0, 4.0, 4.0000001]]
+    assert values(peaks, "duration_h", "peak_mm", F.hour("last_hour")) == [(1, 4.0, 2), (2, 6.0, 8)]
