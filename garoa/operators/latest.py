@@ -54,7 +54,8 @@ def latest_hourly(typed: DataFrame) -> DataFrame:
 
 def daily_values(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of :func:`latest_daily`, reading no more columns than it takes."""
-    return _newest_values(typed.where(has_daily_key()), DAILY_KEY, DAILY_PRECEDENCE, columns, DAILY_KEY)
+    location_and_month = ("codigo_ibge", F.trunc("data", "month"))
+    return _newest_values(typed.where(has_daily_key()), DAILY_KEY, DAILY_PRECEDENCE, columns, location_and_month)
 
 
 def hourly_values(typed: DataFrame, columns: Sequence[str]) -> DataFrame:

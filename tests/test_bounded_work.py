@@ -376,3 +376,12 @@ def test_only_readings_that_set_a_record_contend_for_the_rain_peaks(spark, monke
     peaks = rainfall.peak_intensity(readings, (1, 2))
     assert grouped == [[1.0, 3.0, 4.0, 4.0000001]]
     assert values(peaks, "duration_h", "peak_mm", F.hour("last_hour")) == [(1, 4.0, 2), (2, 6.0, 8)]
+
+
+def test_daily_versions_are_dealt_into_bounded_tasks_a_month_at_a_time(spark, tmp_path, towns, few_partitions):
+    days = [{"codigo_ibge": town, "data": f"2025-10-0{day}"} for town in range(towns) for day in (1, 2, 3)]
+    log = [{**day, "temp_max_c": -float(version), "landed_at": later(version)} for day in days for version in (2, 1)]
+    newest = all_jobs()["daily_latest"](spark, dataset_of(tmp_path, "raw_diario", raw_daily(spark, *log)))
+    assert newest.rdd.getNumPartitions() >= towns
+    assert len(set(values(newest, "codigo_ibge", F.spark_partition_id()))) == towns
+    assert values(newest, "temp_max_c") == [-2.0] * len(days)
