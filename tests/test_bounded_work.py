@@ -385,3 +385,11 @@ def test_daily_versions_are_dealt_into_bounded_tasks_a_month_at_a_time(spark, tm
     assert newest.rdd.getNumPartitions() >= towns
     assert len(set(values(newest, "codigo_ibge", F.spark_partition_id()))) == towns
     assert values(newest, "temp_max_c") == [-2.0] * len(days)
+
+
+def test_a_large_raw_file_reaches_silver_in_small_bronze_files(spark, own_catalog, tmp_path, monkeypatch):
+    monkeypatch.setattr("garoa.streaming.lake.ROWS_PER_TASK", 5, raising=False)
+    data_dir = dataset_of(tmp_path, "raw_horario", steady_hours(spark, 2))
+    silver = all_jobs()["silver_hourly"](spark, data_dir, out=str(tmp_path / "lake"))
+    assert sorted(pq.read_metadata(path).num_rows for path in tmp_path.glob("lake/bronze/*/*.parquet")) == [2, 5, 5]
+    assert sorted(values(silver, "latitude")) == [0.0] * 6 + [1.0] * 6
