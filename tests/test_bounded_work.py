@@ -393,3 +393,9 @@ def test_a_large_raw_file_reaches_silver_in_small_bronze_files(spark, own_catalo
     silver = all_jobs()["silver_hourly"](spark, data_dir, out=str(tmp_path / "lake"))
     assert sorted(pq.read_metadata(path).num_rows for path in tmp_path.glob("lake/bronze/*/*.parquet")) == [2, 5, 5]
     assert sorted(values(silver, "latitude")) == [0.0] * 6 + [1.0] * 6
+
+
+def test_the_leaderboard_deduplicates_in_more_tasks_than_the_session_has(spark, tmp_path, towns, few_partitions):
+    log = raw_daily(spark, *[{"codigo_ibge": code, "temp_max_c": float(code % 5)} for code in range(5 * towns)])
+    rows, tasks = rows_and_widest_stage(spark, "extremes_leaderboard", dataset_of(tmp_path, "raw_diario", log))
+    assert rows == towns and tasks >= towns
