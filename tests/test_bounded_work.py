@@ -399,3 +399,15 @@ def test_the_leaderboard_deduplicates_in_more_tasks_than_the_session_has(spark,
     log = raw_daily(spark, *[{"codigo_ibge": code, "temp_max_c": float(code % 5)} for code in range(5 * towns)])
     rows, tasks = rows_and_widest_stage(spark, "extremes_leaderboard", dataset_of(tmp_path, "raw_diario", log))
     assert rows == towns and tasks >= towns
+
+
+def test_dealing_hourly_versions_keeps_equal_places_together(spark, tmp_path, few_partitions):
+    # The two zeros are one place, and so are the two kinds of missing latitude. The last place is flooded.
+    latitudes = [0.0, -0.0, float("nan"), None, *[1.0] * 40]
+    log = [
+        {"municipio": None, "latitude": latitude, "temperatura_c": -float(version), "landed_at": later(version)}
+        for version, latitude in enumerate(latitudes)
+    ]
+    newest = all_jobs()["hourly_latest"](spark, dataset_of(tmp_path, "raw_horario", raw_hourly(spark, *log)))
+    assert newest.rdd.getNumPartitions() == 9
+    assert values(newest.sort("latitude"), "latitude", "temperatura_c") == [(None, -3.0), (0.0, -1.0), (1.0, -43.0)]
