@@ -100,4 +100,6 @@ def _table_defaults(spark: SparkSession) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # The default, INT96, has no statistics to skip row groups by.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # With one open file, a task first sorts all its rows by partition, unpacked. Open files hold them encoded.
+        "spark.sql.maxConcurrentOutputFileWriters": "32",
     }

@@ -411,3 +411,20 @@ def test_dealing_hourly_versions_keeps_equal_places_together(spark, tmp_path, fe
     newest = all_jobs()["hourly_latest"](spark, dataset_of(tmp_path, "raw_horario", raw_hourly(spark, *log)))
     assert newest.rdd.getNumPartitions() == 9
     assert values(newest.sort("latitude"), "latitude", "temperatura_c") == [(None, -3.0), (0.0, -1.0), (1.0, -43.0)]
+
+
+def test_silver_writes_interleaved_months_without_sorting_them(spark, own_catalog, tmp_path):
+    months = [11, 9, 10, 9, 11]
+    data_dir = dataset_of(tmp_path, "raw_diario", raw_daily(spark, *[{"data": f"2025-{m:02}-01"} for m in months]))
+    silver = all_jobs()["silver_daily"](spark, data_dir, out=str(tmp_path / "lake"))
+    # The stream's log lists a task's files in the order in which it opened them.
+    log = (tmp_path / "lake/silver/clima_diario/_spark_metadata/0").read_text()
+    assert re.findall(r"/mes=(\d+)/", log) == ["11", "9", "10"]
+    assert sorted(values(silver, "mes")) == sorted(months)
+
+
+def test_a_task_with_more_partitions_than_open_files_writes_one_file_each(spark, tmp_path):
+    rows = spark.range(0, 80, 1, 1).selectExpr("id", "int(id % 40) AS day")
+    stored = Table(spark, str(tmp_path), ("day",), rebalance=False).store(rows)
+    assert len(stored.inputFiles()) == 40
+    assert sorted(values(stored, "id", "day")) == [(number, number % 40) for number in range(80)]
