@@ -62,7 +62,8 @@ def hourly_values(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of :func:`latest_hourly`, reading no more columns than it takes."""
     # Side by side, a place's hours repeat its name and coordinates, which the shuffle then compresses away.
     place_and_day = (*PLACE, F.to_date("data_hora"))
-    return _newest_values(typed.where(is_whole_hour()), HOURLY_KEY, HOURLY_PRECEDENCE, columns, place_and_day)
+    readings = typed.where(is_whole_hour())
+    return _newest_values(readings, HOURLY_KEY, HOURLY_PRECEDENCE, columns, place_and_day, dense=True)
 
 
 def _newest_values(
@@ -71,8 +72,9 @@ def _newest_values(
     precedence: Sequence[str],
     columns: Sequence[str],
     together: Sequence[str | Column],
+    dense: bool = False,
 ) -> DataFrame:
     # A tie-break after the last wanted column cannot change a wanted value. Catalyst cannot know that.
     deciding = precedence[: 1 + max(map(precedence.index, columns), default=0)]
     newest = partial(greatest_per_key, precedence=deciding)
-    return reduce_per_key(rows.select(*key, *deciding), key, newest, together).select(*key, *columns)
+    return reduce_per_key(rows.select(*key, *deciding), key, newest, together, dense).select(*key, *columns)

@@ -111,14 +111,21 @@ def reduce_per_key(
     key: Sequence[str],
     reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
     together: Sequence[str | Column],
+    dense: bool = False,
 ) -> DataFrame:
     """``reduce(rows, key)`` in tasks of bounded size, however few shuffle partitions the session has.
 
     The session's partitions serve while each gets at most a split of the files behind ``rows``. Beyond that the rows
     are counted and dealt by ``together``, which must follow from the key. A slice of them that holds a flooded value
     is reduced by itself before it is dealt, so reducing a second time must change nothing.
+
+    Rows that are not dealt are sorted where they are read. A full split of ``dense`` rows holds millions, so these
+    are dealt as soon as a core gets more than half a split.
     """
-    if stored_bytes(rows) <= shuffle_partitions(rows) * split_bytes(rows.sparkSession):
+    spark, splits = rows.sparkSession, shuffle_partitions(rows)
+    if dense:
+        splits = min(splits, spark.sparkContext.defaultParallelism / 2)
+    if stored_bytes(rows) <= splits * split_bytes(spark):
         return reduce(rows, key)
     # Spark does not reuse a partitioning on floating-point keys, so the rows go by a hash.
     hashed, slice_no = rows.withColumn("_hash", F.hash(*together)), F.pmod("_hash", F.lit(_SLICES))

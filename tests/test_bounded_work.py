@@ -428,3 +428,16 @@ def test_a_task_with_more_partitions_than_open_files_writes_one_file_each(spark,
     stored = Table(spark, str(tmp_path), ("day",), rebalance=False).store(rows)
     assert len(stored.inputFiles()) == 40
     assert sorted(values(stored, "id", "day")) == [(number, number % 40) for number in range(80)]
+
+
+def test_full_splits_of_readings_are_dealt_before_any_sort(spark, tmp_path, cores, configure, capsys):
+    hours = steady_hours(spark, 2)
+    data_dir = dataset_of(tmp_path, "raw_horario", hours.unionByName(hours))
+    configure(SPLIT_BYTES_SETTING, str((tmp_path / "raw_horario.parquet").stat().st_size // cores))
+    configure("spark.sql.shuffle.partitions", str(4 * cores))
+    newest = all_jobs()["hourly_latest"](spark, data_dir)
+    newest.explain()
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "Sort" in after_shuffle and "Sort" not in before_shuffle
+    expected = [(town, hour) for town in (0.0, 1.0) for hour in range(6)]
+    assert sorted(values(newest, "latitude", F.hour("data_hora"))) == expected
