@@ -441,3 +441,30 @@ def test_full_splits_of_readings_are_dealt_before_any_sort(spark, tmp_path, core
     assert "Sort" in after_shuffle and "Sort" not in before_shuffle
     expected = [(town, hour) for town in (0.0, 1.0) for hour in range(6)]
     assert sorted(values(newest, "latitude", F.hour("data_hora"))) == expected
+
+
+def test_a_flood_of_late_repeats_is_loaded_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("garoa.sources.raw_zone.ROWS_PER_TASK", 10, raising=False)
+    # Each of 12 tasks holds 15 rows of one day and 10 late repeats of another row of that day.
+    log = spark.range(0, 300, 1, 12).selectExpr(
+        "if(id % 25 < 10, -1, id) AS codigo_ibge",
+        "DATE'2025-10-31' AS data_referencia",
+        "if(id % 25 < 10, TIMESTAMP'2025-11-20', TIMESTAMP'2025-11-01') AS landed_at",
+    )
+    zone = RawZone(spark, str(tmp_path), DAILY)
+    zone.load(log)
+    stored = [pq.read_metadata(path) for path in Path(zone.path).glob("date=*/*.parquet")]
+    assert max(file.num_rows for file in stored) <= 20
+    assert {tuple(file.schema.names) for file in stored} == {("codigo_ibge", "landed_at")}
+    assert Counter(values(zone.read(), "codigo_ibge")) == Counter(values(log, "codigo_ibge"))
+
+
+def test_a_scattered_log_is_loaded_in_bounded_tasks_and_few_files(spark, tmp_path, cores, monkeypatch):
+    monkeypatch.setattr("garoa.sources.raw_zone.ROWS_PER_TASK", 24, raising=False)
+    # Each of 12 tasks holds one row of each of eleven days, and nine of the twelfth.
+    day = "date_add(DATE'2025-10-01', int(least(id % 20, 11))) AS data_referencia"
+    zone = RawZone(spark, str(tmp_path), DAILY)
+    zone.load(spark.range(0, 240, 1, 12).selectExpr("id AS codigo_ibge", day))
+    sizes = [pq.read_metadata(path).num_rows for path in Path(zone.path).glob("date=*/*.parquet")]
+    assert max(sizes) <= 36 and len(sizes) < 12 + max(cores, 11)
+    assert sorted(values(zone.read(), "codigo_ibge")) == list(range(240))
